@@ -17,10 +17,17 @@ from pyspark.sql import functions as F
 from claimstar.functions.text import col
 from claimstar.schemas import MONEY
 
-# An optionally signed decimal number: digits with at most one point.
-# \A and \z anchor the whole text (Java's $ would also accept a final newline).
-DECIMAL_TEXT = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
-WHOLE_TEXT = r"\A[+-]?[0-9]+\z"
+# Text is a number when, once separators are removed and surrounding spaces
+# ignored, it holds only these characters and parses: that is an optionally
+# signed decimal number (digits with at most one point). Exponents, inner
+# spaces and other symbols are rejected; the parser rejects misplaced signs
+# and points. Deleting characters with translate is cheaper than a regex.
+NUMBER_CHARS = "0123456789.+-"
+WHOLE_CHARS = "0123456789+-"
+
+
+def _only(s: Column, chars: str) -> Column:
+    return F.translate(s, chars, "") == ""
 
 
 def parse_amount(c: Column | str) -> Column:
@@ -29,7 +36,7 @@ def parse_amount(c: Column | str) -> Column:
     NULL for text that is not a number and for amounts beyond decimal(12,2).
     """
     s = F.trim(F.translate(col(c), "$,", ""))
-    return F.when(s.rlike(DECIMAL_TEXT), s.try_cast(MONEY))
+    return F.when(_only(s, NUMBER_CHARS), s.try_cast(MONEY))
 
 
 def parse_count(c: Column | str) -> Column:
@@ -40,14 +47,14 @@ def parse_count(c: Column | str) -> Column:
     """
     s = F.trim(F.translate(col(c), ",", ""))
     two_places = s.try_cast("decimal(38,2)")
-    return F.when(s.rlike(DECIMAL_TEXT), F.round(two_places, 0).try_cast("int"))
+    return F.when(_only(s, NUMBER_CHARS), F.round(two_places, 0).try_cast("int"))
 
 
 def parse_whole_number(c: Column | str) -> Column:
     """Identifier text such as an NPI to bigint; surrounding spaces ignored,
     NULL when the text is not a whole number."""
     s = F.trim(col(c))
-    return F.when(s.rlike(WHOLE_TEXT), s.try_cast("bigint"))
+    return F.when(_only(s, WHOLE_CHARS), s.try_cast("bigint"))
 
 
 def weighted(amount: Column | str, services: Column | str = "total_services") -> Column:

@@ -21,7 +21,7 @@ from claimstar.plans import analytics, quality, reports
 from claimstar.plans import model as _model
 from claimstar.plans.model import StarSchema, build_model
 from claimstar.schemas import MEASURE_COLUMNS, MODEL_TABLES
-from claimstar.session import materialize, scratch_path
+from claimstar.session import scratch_path, store_table
 from claimstar.sources import tables
 
 log = logging.getLogger(__name__)
@@ -34,8 +34,8 @@ def staging(spark: SparkSession, folder: str) -> tables.Staging:
 def model(spark: SparkSession, folder: str, with_reference_dims: bool = True) -> StarSchema:
     s = staging(spark, folder)
     if with_reference_dims:
-        return build_model(s.medicare, s.hospitals, s.icd10, store=materialize)
-    return build_model(s.medicare, store=materialize)
+        return build_model(s.medicare, s.hospitals, s.icd10, store=store_table)
+    return build_model(s.medicare, store=store_table)
 
 
 def written_model(spark: SparkSession, folder: str) -> StarSchema:
@@ -84,7 +84,8 @@ def clean_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
-    groups = _model.procedure_groups(staging(spark, folder).medicare).select("hcpcs_code", "description")
+    prepared = _model.prepare_lines(staging(spark, folder).medicare)
+    groups = _model.procedure_groups(prepared).select("hcpcs_code", "description")
     return _number(groups, "procedure_id")
 
 
@@ -144,7 +145,7 @@ def build_star_schema(spark: SparkSession, folder: str, target: str | None = Non
     """
     target = target or scratch_path(spark, "star")
     s = staging(spark, folder)
-    star = build_model(s.medicare, s.hospitals, s.icd10, store=materialize)
+    star = build_model(s.medicare, s.hospitals, s.icd10, store=store_table)
     dims = [n for n in MODEL_TABLES if n != "fact_claims"]
     written = tables.write_star_schema(star, target, tables=dims)
     dim_audit = quality.constraint_violations(written, tables=dims)
@@ -169,7 +170,7 @@ def model_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     s = staging(spark, folder)
-    star = build_model(s.medicare, s.hospitals, s.icd10, store=materialize)
+    star = build_model(s.medicare, s.hospitals, s.icd10, store=store_table)
     return quality.constraint_violations(star, s.medicare)
 
 
@@ -205,7 +206,7 @@ def entry_specialty_rates(spark: SparkSession, folder: str) -> DataFrame:
     """From raw service lines alone: clean, build the claims model, then
     answer the specialty collection-rate question."""
     lines = staging(spark, folder).medicare
-    star = build_model(lines, store=materialize)
+    star = build_model(lines, store=store_table)
     return analytics.specialty_collection_rate(star.fact, star.doctors)
 
 

@@ -28,9 +28,11 @@ def unique_lookup(dim: DataFrame, key: Column, id_col: str, what: str) -> DataFr
         F.count(F.lit(1)).alias("_rows"), F.min(id_col).alias(id_col)
     )
     message = F.concat(F.lit(f"{what}: key matches two dimension rows: "), F.col("_lookup_key").cast("string"))
+    # The check sits on the join key, so every join through the lookup runs
+    # it, whichever columns the caller goes on to use.
     return grouped.select(
-        "_lookup_key",
-        F.when(F.col("_rows") > 1, F.raise_error(message)).otherwise(F.col(id_col)).alias(id_col),
+        F.when(F.col("_rows") > 1, F.raise_error(message)).otherwise(F.col("_lookup_key")).alias("_lookup_key"),
+        F.col(id_col),
     )
 
 

@@ -11,6 +11,7 @@ and numbers claims by their position in the staging scan.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,7 @@ from claimstar import rules
 from claimstar.functions import fold, parse_amount, parse_count, parse_whole_number, trim_spaces
 from claimstar.operators.joins import MAX_BROADCAST_ROWS, join_lookup, unique_lookup
 from claimstar.operators.keys import assign_surrogate_keys, number_scan_rows
+from claimstar.session import scan_is_narrow
 from claimstar.schemas import (
     DIM_DEPARTMENTS,
     DIM_DIAGNOSES,
@@ -130,12 +132,24 @@ def dim_hospitals(actions: DataFrame, state: str = rules.HOSPITAL_STATE,
     return _select_schema(assign_surrogate_keys(groups, "hospital_id"), DIM_HOSPITALS)
 
 
-# ---------------------------------------------------------------- doctors
+# ---------------------------------------------------------------- prepared lines
 
 
-def provider_attributes(lines: DataFrame) -> DataFrame:
-    """Per line: the NPI as a number and the provider's cleaned attributes."""
-    return lines.select(
+def prepare_lines(lines: DataFrame, spread: int | None = None) -> DataFrame:
+    """Parse each staging line once into the typed columns the model needs.
+
+    `lines` must be the staging scan itself (a file scan or a checkpoint):
+    claim_id is the line's 1-based position in it (see number_scan_rows).
+    Provider text is trimmed, codes and amounts parsed, and the lookup keys
+    folded; every later step reads these columns instead of the raw text.
+    spread: hash the numbered lines over this many partitions before parsing,
+    for a scan with too few splits (one large row group) to parse in parallel.
+    """
+    numbered = number_scan_rows(lines, "claim_id")
+    if spread:
+        numbered = numbered.repartition(spread, "claim_id")
+    return numbered.select(
+        "claim_id",
         parse_whole_number("npi").alias("npi_number"),
         trim_spaces("first_name").alias("first_name"),
         trim_spaces("last_name").alias("last_name"),
@@ -144,17 +158,42 @@ def provider_attributes(lines: DataFrame) -> DataFrame:
         trim_spaces("city").alias("city"),
         F.col("state"),
         entity_type(F.col("entity_code")).alias("entity_type"),
+        F.col("provider_type"),
+        F.col("hcpcs_code"),
+        trim_spaces("hcpcs_desc").alias("description"),
+        F.col("hcpcs_drug_ind"),
+        parse_count("total_beneficiaries").alias("total_beneficiaries"),
+        parse_count("total_services").alias("total_services"),
+        parse_amount("avg_submitted_charge").alias("billed_amount"),
+        parse_amount("avg_allowed_amount").alias("allowed_amount"),
+        parse_amount("avg_payment_amount").alias("paid_amount"),
+        parse_amount("avg_standardized_amount").alias("standardized_amount"),
+        F.col("place_of_service"),
+        fold("hcpcs_code").alias("_code"),
+        fold(trim_spaces("provider_type")).alias("_spec"),
+    )
+
+
+def line_keys(lines: DataFrame) -> DataFrame:
+    """Staging lines with their lookup keys: NPI number, folded procedure code
+    and folded trimmed specialty."""
+    return lines.select(
+        "*",
+        parse_whole_number("npi").alias("_npi"),
+        fold("hcpcs_code").alias("_code"),
+        fold(trim_spaces("provider_type")).alias("_spec"),
     )
 
 
+# ---------------------------------------------------------------- doctors
+
 _DOCTOR_TEXT = ["first_name", "last_name", "specialty", "credentials", "city", "state"]
 
 
-def doctor_groups(lines: DataFrame) -> DataFrame:
+def doctor_groups(prepared: DataFrame) -> DataFrame:
     """One row per distinct provider description, text compared ignoring case,
     with the number of service lines behind it (used to find hot providers)."""
-    attrs = provider_attributes(lines)
-    return attrs.groupBy(
+    return prepared.groupBy(
         "npi_number", *[fold(c).alias(f"_{c}") for c in _DOCTOR_TEXT], "entity_type"
     ).agg(
         *[F.max(c).alias(c) for c in _DOCTOR_TEXT],
@@ -165,32 +204,28 @@ def doctor_groups(lines: DataFrame) -> DataFrame:
     )
 
 
-def dim_doctors(lines: DataFrame) -> DataFrame:
-    """Provider dimension (declared columns only)."""
-    return _select_schema(number_doctors(doctor_groups(lines)), DIM_DOCTORS)
-
-
 def number_doctors(groups: DataFrame) -> DataFrame:
     return assign_surrogate_keys(groups, "doctor_id", order_by=["npi_number", *_DOCTOR_TEXT, "entity_type"])
 
 
+def dim_doctors(lines: DataFrame) -> DataFrame:
+    """Provider dimension from staging lines (declared columns only)."""
+    return _select_schema(number_doctors(doctor_groups(prepare_lines(lines))), DIM_DOCTORS)
+
+
 # ---------------------------------------------------------------- procedures
 
 
-def procedure_groups(lines: DataFrame) -> DataFrame:
+def procedure_groups(prepared: DataFrame) -> DataFrame:
     """One row per procedure code, trimmed description and drug flag, compared
     ignoring case, with the unweighted mean paid amount per service rounded to
     cents (exact decimal sum divided by the count of valid amounts)."""
-    rows = lines.where(F.col("hcpcs_code").isNotNull()).select(
-        F.col("hcpcs_code"), trim_spaces("hcpcs_desc").alias("description"),
-        F.col("hcpcs_drug_ind"), parse_amount("avg_payment_amount").alias("paid"),
-    )
-    grouped = rows.groupBy(
+    grouped = prepared.where(F.col("hcpcs_code").isNotNull()).groupBy(
         fold("hcpcs_code").alias("_code"), fold("description").alias("_desc"),
         fold("hcpcs_drug_ind").alias("_flag"),
     ).agg(
         F.max("hcpcs_code").alias("hcpcs_code"), F.max("description").alias("description"),
-        F.sum("paid").alias("_paid_sum"), F.count("paid").alias("_paid_n"),
+        F.sum("paid_amount").alias("_paid_sum"), F.count("paid_amount").alias("_paid_n"),
     )
     return grouped.select(
         "hcpcs_code", "description", drug_category(F.col("_flag")).alias("category"),
@@ -198,19 +233,23 @@ def procedure_groups(lines: DataFrame) -> DataFrame:
     )
 
 
+def number_procedures(groups: DataFrame) -> DataFrame:
+    return _select_schema(assign_surrogate_keys(groups, "procedure_id"), DIM_PROCEDURES)
+
+
 def dim_procedures(lines: DataFrame) -> DataFrame:
-    """Procedure dimension (declared columns only)."""
-    return _select_schema(assign_surrogate_keys(procedure_groups(lines), "procedure_id"), DIM_PROCEDURES)
+    """Procedure dimension from staging lines (declared columns only)."""
+    return number_procedures(procedure_groups(prepare_lines(lines)))
 
 
 # ---------------------------------------------------------------- departments
 
 
-def department_groups(lines: DataFrame, rule_list: list[dict] | None = None) -> DataFrame:
+def department_groups(prepared: DataFrame, rule_list: list[dict] | None = None) -> DataFrame:
     """One row per distinct raw specialty ignoring case (padding kept), shown
     as its largest spelling and classified into a department bucket."""
     spec = F.col("provider_type")
-    names = lines.where(spec.isNotNull()).groupBy(fold(spec)).agg(F.max(spec).alias("department_name"))
+    names = prepared.where(spec.isNotNull()).groupBy(fold(spec)).agg(F.max(spec).alias("department_name"))
     return names.select(
         "department_name",
         department_bucket(F.col("department_name"), rule_list).alias("department_type"),
@@ -218,25 +257,16 @@ def department_groups(lines: DataFrame, rule_list: list[dict] | None = None) ->
     )
 
 
-def dim_departments(lines: DataFrame, rule_list: list[dict] | None = None) -> DataFrame:
-    """Department dimension (declared columns only)."""
-    return _select_schema(
-        assign_surrogate_keys(department_groups(lines, rule_list), "department_id"), DIM_DEPARTMENTS
-    )
+def number_departments(groups: DataFrame) -> DataFrame:
+    return _select_schema(assign_surrogate_keys(groups, "department_id"), DIM_DEPARTMENTS)
 
 
-# ---------------------------------------------------------------- fact
+def dim_departments(lines: DataFrame, rule_list: list[dict] | None = None) -> DataFrame:
+    """Department dimension from staging lines (declared columns only)."""
+    return number_departments(department_groups(prepare_lines(lines), rule_list))
 
 
-def line_keys(lines: DataFrame) -> DataFrame:
-    """The lookup keys of each service line: NPI number, folded procedure code
-    and folded trimmed specialty."""
-    return lines.select(
-        "*",
-        parse_whole_number("npi").alias("_npi"),
-        fold("hcpcs_code").alias("_code"),
-        fold(trim_spaces("provider_type")).alias("_spec"),
-    )
+# ---------------------------------------------------------------- fact
 
 
 def hot_provider_keys(doctors_with_lines: DataFrame, share: float) -> Callable[[], DataFrame]:
@@ -250,32 +280,24 @@ def hot_provider_keys(doctors_with_lines: DataFrame, share: float) -> Callable[[
     return hot
 
 
-def fact_claims(
-    lines: DataFrame,
+def fact_from_prepared(
+    prepared: DataFrame,
     doctors: DataFrame,
     procedures: DataFrame,
     departments: DataFrame,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
     hot_doctors: Callable[[], DataFrame] | None = None,
 ) -> DataFrame:
-    """Claims fact: one row per service line whose provider, procedure and
-    specialty each resolve to exactly one dimension row.
+    """Claims fact from prepared lines: one row per line whose provider,
+    procedure and specialty each resolve to exactly one dimension row.
 
-    `lines` must be the staging scan itself (a file scan or a checkpoint):
-    claim_id is the line's 1-based position in it. A line matching two
-    doctors or two procedures fails the job. Counts and amounts are cleaned;
-    no line is filtered on its amounts.
+    A line matching two doctors or two procedures fails the job. No line is
+    filtered on its amounts.
     """
-    numbered = number_scan_rows(lines, "claim_id")
-    keyed = line_keys(numbered).select(
-        "claim_id", "_npi", "_code", "_spec",
-        parse_count("total_beneficiaries").alias("total_beneficiaries"),
-        parse_count("total_services").alias("total_services"),
-        parse_amount("avg_submitted_charge").alias("billed_amount"),
-        parse_amount("avg_allowed_amount").alias("allowed_amount"),
-        parse_amount("avg_payment_amount").alias("paid_amount"),
-        parse_amount("avg_standardized_amount").alias("standardized_amount"),
-        "place_of_service",
+    keyed = prepared.select(
+        "claim_id", F.col("npi_number").alias("_npi"), "_code", "_spec",
+        "total_beneficiaries", "total_services", "billed_amount", "allowed_amount",
+        "paid_amount", "standardized_amount", "place_of_service",
     )
     dept = unique_lookup(departments, fold("department_name"), "department_id", "dim_departments.department_name")
     proc = unique_lookup(procedures, fold("hcpcs_code"), "procedure_id", "dim_procedures.hcpcs_code")
@@ -286,6 +308,13 @@ def fact_claims(
     return _select_schema(joined.withColumn("hospital_id", F.lit(None).cast("long")), FACT_CLAIMS)
 
 
+def fact_claims(lines: DataFrame, doctors: DataFrame, procedures: DataFrame, departments: DataFrame,
+                max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Claims fact from staging lines (the staging scan itself) and the three
+    claims dimensions; claim_id is the line's position in the scan."""
+    return fact_from_prepared(prepare_lines(lines), doctors, procedures, departments, max_broadcast_rows)
+
+
 # ---------------------------------------------------------------- the whole model
 
 
@@ -321,20 +350,39 @@ def build_model(
 ) -> StarSchema:
     """Build the star schema from staging.
 
-    store: materialises each numbered claims dimension once (a checkpoint or a
-    written table) so the fact lookups and later questions reuse it instead of
-    re-aggregating the staging lines; None keeps everything lazy.
+    `lines` must be the staging scan itself (claim ids are scan positions).
+    store: a function (df, name, spread_by=None) -> DataFrame that
+    materialises the prepared lines and each numbered claims dimension once,
+    such as `session.store_table`, so the raw text is parsed once and the
+    fact lookups and later questions reuse the stored copies; None keeps
+    everything lazy.
     hot_share: providers above this share of all lines are joined by broadcast
     when the provider lookup is too large to broadcast whole.
     The hospital and diagnosis dimensions stay lazy; they do not feed the fact.
     """
-    keep = store or (lambda df: df)
-    doctors_full = keep(number_doctors(doctor_groups(lines)))
+    if store is not None:
+        # A narrow scan (a single large row group) is spread over the
+        # session's cores once, so parsing and every later step run in
+        # parallel; a scan with enough splits is parsed where it is read.
+        spread = lines.sparkSession.sparkContext.defaultParallelism if scan_is_narrow(lines) else None
+        prepared = store(prepare_lines(lines, spread), "prepared_lines")
+        # The three dimensions are independent jobs over the stored lines;
+        # submitting them together lets Spark fill idle cores.
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            futures = [
+                pool.submit(store, number_doctors(doctor_groups(prepared)), "dim_doctors"),
+                pool.submit(store, number_procedures(procedure_groups(prepared)), "dim_procedures"),
+                pool.submit(store, number_departments(department_groups(prepared)), "dim_departments"),
+            ]
+            doctors_full, procedures, departments = [f.result() for f in futures]
+    else:
+        prepared = prepare_lines(lines)
+        doctors_full = number_doctors(doctor_groups(prepared))
+        procedures = number_procedures(procedure_groups(prepared))
+        departments = number_departments(department_groups(prepared))
     doctors = _select_schema(doctors_full, DIM_DOCTORS)
-    procedures = keep(dim_procedures(lines))
-    departments = keep(dim_departments(lines))
-    fact = fact_claims(
-        lines, doctors, procedures, departments, max_broadcast_rows,
+    fact = fact_from_prepared(
+        prepared, doctors, procedures, departments, max_broadcast_rows,
         hot_doctors=hot_provider_keys(doctors_full, hot_share),
     )
     spark = lines.sparkSession

@@ -39,3 +39,27 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into the checkpoint folder and return the stored copy."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store_table(df: DataFrame, name: str = "table", spread_by: str | None = None,
+                partitions: int | None = None) -> DataFrame:
+    """Write `df` once as Parquet in a new folder under the checkpoint folder
+    and return the written table, which later steps read column-pruned.
+
+    spread_by: hash-partition on this column into `partitions` (default: the
+    session's parallelism) before writing. Use it when the input came from too
+    few scan splits (one large row group) for later steps to run in parallel.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    out = df
+    if spread_by is not None:
+        out = df.repartition(partitions or spark.sparkContext.defaultParallelism, spread_by)
+    out.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def scan_is_narrow(df: DataFrame) -> bool:
+    """True when a file scan has fewer splits than the session's parallelism."""
+    spark = df.sparkSession
+    return df.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
