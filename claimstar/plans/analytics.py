@@ -16,8 +16,16 @@ from claimstar.functions import dollars_text, fold, percent, percent_text, ratio
 from claimstar.operators.ranking import top_n_with_ties
 from claimstar.schemas import TOTAL
 
-PAID = weighted("paid_amount")
-BILLED = weighted("billed_amount")
+
+
+def paid_dollars():
+    """A line's paid dollars: paid per service times services."""
+    return weighted("paid_amount")
+
+
+def billed_dollars():
+    """A line's billed dollars: billed per service times services."""
+    return weighted("billed_amount")
 
 
 def totals_by(fact: DataFrame, *keys: str) -> DataFrame:
@@ -25,8 +33,8 @@ def totals_by(fact: DataFrame, *keys: str) -> DataFrame:
     return fact.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("claims"),
         F.sum("total_services").alias("services"),
-        F.sum(BILLED).alias("billed"),
-        F.sum(PAID).alias("paid"),
+        F.sum(billed_dollars()).alias("billed"),
+        F.sum(paid_dollars()).alias("paid"),
     )
 
 
@@ -70,7 +78,7 @@ def specialty_collection_rate(fact: DataFrame, doctors: DataFrame, min_claims: i
 
 def provider_totals(fact: DataFrame, doctors: DataFrame) -> DataFrame:
     """Per doctor with fact rows: paid total with the doctor's attributes."""
-    per_doctor = fact.groupBy("doctor_id").agg(F.sum(PAID).alias("total_paid"))
+    per_doctor = fact.groupBy("doctor_id").agg(F.sum(paid_dollars()).alias("total_paid"))
     return per_doctor.join(
         doctors.select("doctor_id", "npi_number", "first_name", "last_name", "specialty", "city"),
         "doctor_id",
@@ -148,7 +156,7 @@ def department_concentration(fact: DataFrame, doctors: DataFrame, departments: D
     per-provider totals; the top providers (ties kept) are found by joining
     back on the bucket, whose number is bounded by the bucket list.
     """
-    per_pair = fact.groupBy("department_id", "doctor_id").agg(F.sum(PAID).alias("paid"))
+    per_pair = fact.groupBy("department_id", "doctor_id").agg(F.sum(paid_dollars()).alias("paid"))
     typed = per_pair.join(departments.select("department_id", "department_type"), "department_id")
     per_provider = typed.groupBy("department_type", "doctor_id").agg(F.sum("paid").alias("provider_paid"))
     buckets = per_provider.groupBy("department_type").agg(
@@ -172,7 +180,7 @@ def headline_financials(fact: DataFrame) -> DataFrame:
     t = fact.agg(
         F.count(F.lit(1)).alias("total_claims"),
         F.sum("total_services").alias("total_services_performed"),
-        F.sum(BILLED).alias("billed"), F.sum(PAID).alias("paid"),
+        F.sum(billed_dollars()).alias("billed"), F.sum(paid_dollars()).alias("paid"),
     )
     return t.select(
         F.col("total_claims").cast("long").alias("total_claims"),

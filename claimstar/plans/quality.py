@@ -237,20 +237,34 @@ def clean_counts(lines: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- amount rules
 
-PAID_GT_BILLED = F.col("paid_amount") > F.col("billed_amount")
-ALLOWED_GT_BILLED = F.col("allowed_amount") > F.col("billed_amount")
-PAID_GT_ALLOWED = F.col("paid_amount") > F.col("allowed_amount")
-BILLED_ZERO = F.col("billed_amount") == 0
-AMOUNT_RULES = {"paid_gt_billed": PAID_GT_BILLED, "allowed_gt_billed": ALLOWED_GT_BILLED}
+
+
+def paid_gt_billed():
+    return F.col("paid_amount") > F.col("billed_amount")
+
+
+def allowed_gt_billed():
+    return F.col("allowed_amount") > F.col("billed_amount")
+
+
+def paid_gt_allowed():
+    return F.col("paid_amount") > F.col("allowed_amount")
+
+
+def billed_zero():
+    return F.col("billed_amount") == 0
+
+
+AMOUNT_RULES = {"paid_gt_billed": paid_gt_billed, "allowed_gt_billed": allowed_gt_billed}
 
 
 def rule_violation_counts(fact: DataFrame) -> DataFrame:
     """Rows breaking each per-service amount rule; NULL comparisons don't count."""
     return fact.agg(
-        F.count_if(PAID_GT_BILLED).cast("long").alias("paid_gt_billed"),
-        F.count_if(ALLOWED_GT_BILLED).cast("long").alias("allowed_gt_billed"),
-        F.count_if(PAID_GT_ALLOWED).cast("long").alias("paid_gt_allowed"),
-        F.count_if(BILLED_ZERO).cast("long").alias("billed_zero"),
+        F.count_if(paid_gt_billed()).cast("long").alias("paid_gt_billed"),
+        F.count_if(allowed_gt_billed()).cast("long").alias("allowed_gt_billed"),
+        F.count_if(paid_gt_allowed()).cast("long").alias("paid_gt_allowed"),
+        F.count_if(billed_zero()).cast("long").alias("billed_zero"),
     )
 
 
@@ -271,7 +285,7 @@ def with_natural_keys(rows: DataFrame, doctors: DataFrame, procedures: DataFrame
 def violation_rows(fact: DataFrame, doctors: DataFrame, procedures: DataFrame,
                    rule: str = "paid_gt_billed", limit: int | None = None) -> DataFrame:
     """Fact rows breaking one rule, with NPI and procedure code."""
-    broken = fact.where(AMOUNT_RULES[rule])
+    broken = fact.where(AMOUNT_RULES[rule]())
     if limit is not None:
         broken = broken.limit(limit)
     return with_natural_keys(broken, doctors, procedures).select("npi_number", "hcpcs_code", *_LINE_DETAIL)
@@ -279,7 +293,7 @@ def violation_rows(fact: DataFrame, doctors: DataFrame, procedures: DataFrame,
 
 def outcome() -> "F.Column":
     """'removed' when a rule is broken, 'kept' when both hold, else 'undecidable'."""
-    broken = PAID_GT_BILLED | ALLOWED_GT_BILLED
+    broken = paid_gt_billed() | allowed_gt_billed()
     return (F.when(broken, "removed")
             .when((F.col("paid_amount") <= F.col("billed_amount"))
                   & (F.col("allowed_amount") <= F.col("billed_amount")), "kept")
@@ -292,8 +306,8 @@ def cleaning_reconciliation(fact: DataFrame) -> DataFrame:
     return fact.agg(
         F.count(F.lit(1)).cast("long").alias("original"),
         F.count_if(o == "kept").cast("long").alias("kept"),
-        F.count_if(PAID_GT_BILLED).cast("long").alias("paid_gt_billed"),
-        F.count_if(ALLOWED_GT_BILLED).cast("long").alias("allowed_gt_billed"),
+        F.count_if(paid_gt_billed()).cast("long").alias("paid_gt_billed"),
+        F.count_if(allowed_gt_billed()).cast("long").alias("allowed_gt_billed"),
         F.count_if(o == "removed").cast("long").alias("removed"),
         F.count_if(o == "undecidable").cast("long").alias("undecidable"),
     )
@@ -314,7 +328,7 @@ def quarantine_invalid_claims(fact: DataFrame, doctors: DataFrame, procedures: D
     flagged = labelled.where(F.col("outcome") != "kept")
     return with_natural_keys(flagged, doctors, procedures).select(
         "npi_number", "hcpcs_code", *_LINE_DETAIL, "outcome",
-        PAID_GT_BILLED.alias("paid_over_billed"), ALLOWED_GT_BILLED.alias("allowed_over_billed"),
+        paid_gt_billed().alias("paid_over_billed"), allowed_gt_billed().alias("allowed_over_billed"),
     )
 
 

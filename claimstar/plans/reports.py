@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from claimstar.functions import fold, ratio
 from claimstar.operators.joins import broadcast_if_small
 from claimstar.operators.ranking import top_n_with_ties
-from claimstar.plans.analytics import BILLED, PAID, city_totals, provider_totals, specialty_rates, totals_by
+from claimstar.plans.analytics import billed_dollars, city_totals, paid_dollars, provider_totals, specialty_rates, totals_by
 from claimstar.schemas import TOTAL
 
 
 def kpi_summary(fact: DataFrame) -> DataFrame:
     """One row: total paid, total billed, claim count and weighted rate."""
-    t = fact.agg(F.sum(PAID).alias("paid"), F.sum(BILLED).alias("billed"), F.count(F.lit(1)).alias("n"))
+    t = fact.agg(F.sum(paid_dollars()).alias("paid"), F.sum(billed_dollars()).alias("billed"), F.count(F.lit(1)).alias("n"))
     return t.select(
         F.col("paid").cast(TOTAL).alias("total_paid"),
         F.col("billed").cast(TOTAL).alias("total_billed"),

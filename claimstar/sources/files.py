@@ -72,11 +72,11 @@ def read_text_csv(
     names = [f.name for f in schema.fields]
     table = raw.select(*[_field(F.col(n), windows_1252).alias(n) for n in names])
     bad_text = F.col(CORRUPT)
-    # The first parsed field rides along: Spark refuses a CSV query that reads
-    # nothing but the malformed-line column, and it identifies the line.
+    # The report carries every parsed field: with fewer columns, Spark's CSV
+    # column pruning parses only those and no longer checks the field count.
     malformed = raw.where(bad_text.isNotNull()).select(
         (repair_windows_1252(bad_text) if windows_1252 else bad_text).alias("line"),
-        _field(F.col(names[0]), windows_1252).alias(names[0]),
+        *[_field(F.col(n), windows_1252).alias(n) for n in names],
     )
     return CsvRead(table, malformed)
 

@@ -1,0 +1,17 @@
+"""Each job against its reference SQL, run by DuckDB over the same tables."""
+
+import pytest
+from rowcompare import diff_rows, duckdb_rows
+
+from claimstar import jobs
+from claimstar.plans.oracle import oracle_queries
+
+SQL = oracle_queries()
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_job_matches_reference_sql(spark, sample_dir, name):
+    df = getattr(jobs, name)(spark, sample_dir)
+    cols, want = duckdb_rows(sample_dir, SQL[name])
+    assert list(df.columns) == cols
+    assert diff_rows([tuple(r) for r in df.collect()], want) == []
