@@ -42,6 +42,31 @@ def _field(c: Column, windows_1252: bool) -> Column:
     return repair_windows_1252(value) if windows_1252 else value
 
 
+def csv_options(windows_1252: bool, multiline: bool) -> dict[str, str]:
+    """Reader options for all-text CSV with one header line per file."""
+    return {
+        "header": "true",
+        "enforceSchema": "true",
+        "quote": '"',
+        "escape": '"',
+        "encoding": "ISO-8859-1" if windows_1252 else "UTF-8",
+        "mode": "PERMISSIVE",
+        "columnNameOfCorruptRecord": CORRUPT,
+        "multiLine": str(multiline).lower(),
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    }
+
+
+def with_malformed_column(schema: T.StructType) -> T.StructType:
+    return T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType(), True)])
+
+
+def staging_columns(raw: DataFrame, schema: T.StructType, windows_1252: bool) -> DataFrame:
+    """The staging table from raw CSV fields: '' for empty, NULL for \\N."""
+    return raw.select(*[_field(F.col(f.name), windows_1252).alias(f.name) for f in schema.fields])
+
+
 def read_text_csv(
     spark: SparkSession,
     paths: str | list[str],
@@ -54,23 +79,9 @@ def read_text_csv(
     Fields may be double-quoted, with inner quotes doubled. Line ends may be
     LF or CRLF.
     """
-    with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType(), True)])
-    raw = (
-        spark.read.schema(with_corrupt)
-        .option("header", True)
-        .option("enforceSchema", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("encoding", "ISO-8859-1" if windows_1252 else "UTF-8")
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .option("multiLine", multiline)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(paths)
-    )
+    raw = spark.read.schema(with_malformed_column(schema)).options(**csv_options(windows_1252, multiline)).csv(paths)
     names = [f.name for f in schema.fields]
-    table = raw.select(*[_field(F.col(n), windows_1252).alias(n) for n in names])
+    table = staging_columns(raw, schema, windows_1252)
     bad_text = F.col(CORRUPT)
     # The report carries every parsed field: with fewer columns, Spark's CSV
     # column pruning parses only those and no longer checks the field count.
