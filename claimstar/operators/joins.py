@@ -9,6 +9,8 @@ bounded by construction.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,15 +43,16 @@ def join_lookup(
     line_key: str,
     lookup: DataFrame,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-    hot_keys: DataFrame | None = None,
+    hot_keys: DataFrame | Callable[[], DataFrame] | None = None,
 ) -> DataFrame:
     """Inner-join `lines` to a (`_lookup_key`, id) lookup on `line_key`.
 
     The lookup is broadcast when its checked row count is within
     `max_broadcast_rows`. Otherwise it is shuffle-joined, and when `hot_keys`
-    (a bounded one-column DataFrame of `_lookup_key` values) is given, lines
-    with those keys take a broadcast join against just the hot part of the
-    lookup so that no single task receives a hot key's lines.
+    (a bounded one-column DataFrame of `_lookup_key` values, or a function
+    computing it only when needed) is given, lines with those keys take a
+    broadcast join against just the hot part of the lookup so that no single
+    task receives a hot key's lines.
     """
     cond_cols = [line_key]
     renamed = lookup.withColumnRenamed("_lookup_key", line_key)
@@ -57,7 +60,8 @@ def join_lookup(
         return lines.join(F.broadcast(renamed), cond_cols, "inner")
     if hot_keys is None:
         return lines.join(renamed, cond_cols, "inner")
-    hot = hot_keys.select(F.col("_lookup_key").alias(line_key))
+    hot_frame = hot_keys() if callable(hot_keys) else hot_keys
+    hot = hot_frame.select(F.col("_lookup_key").alias(line_key))
     hot_lookup = renamed.join(F.broadcast(hot), cond_cols, "left_semi")
     hot_lines = lines.join(F.broadcast(hot), cond_cols, "left_semi")
     cold_lines = lines.join(F.broadcast(hot), cond_cols, "left_anti")
