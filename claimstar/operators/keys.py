@@ -54,7 +54,9 @@ def assign_surrogate_keys(
     tagged = df.withColumn(_BUCKET, F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(n_buckets)))
     in_bucket = Window.partitionBy(_BUCKET).orderBy(*[o.asc_nulls_first() for o in order])
     numbered = tagged.withColumn(_POS, F.row_number().over(in_bucket))
-    sizes = tagged.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias(_SIZE))
+    # Bucket sizes come from the numbered rows themselves (the largest
+    # position), so both uses share one shuffle of the input.
+    sizes = numbered.groupBy(_BUCKET).agg(F.max(_POS).alias(_SIZE))
     offsets = _offsets(sizes, _BUCKET)
     return numbered.join(F.broadcast(offsets), _BUCKET).select(
         *[F.col(c) for c in cols],

@@ -121,13 +121,18 @@ def dim_hospitals(actions: DataFrame, state: str = rules.HOSPITAL_STATE,
         trim_spaces("hosp_name").alias("name"), trim_spaces("hosp_address").alias("address"),
         trim_spaces("city").alias("city"), F.col("state"), fold("action").alias("action_key"),
     )
-    groups = kept.groupBy(fold("name"), fold("address"), fold("city"), fold("state")).agg(
+    folded = [fold(c).alias(f"_{c}") for c in ["name", "address", "city", "state"]]
+    # Distinct spellings with their action counts first (a hash aggregate),
+    # then the largest spelling per case-folded facility over those rows.
+    spellings = kept.groupBy(*folded, "name", "address", "city", "state", "action_key").agg(
+        F.count(F.lit(1)).alias("_n"))
+    groups = spellings.groupBy("_name", "_address", "_city", "_state").agg(
         F.max("name").alias("hospital_name"), F.max("address").alias("address"),
         F.max("city").alias("city"), F.max("state").alias("state"),
-        F.max("action_key").alias("status_key"),
+        F.max("action_key").alias("status_key"), F.sum("_n").alias("actions"),
     ).select(
         "hospital_name", "address", "city", "state",
-        canonical[F.col("status_key")].alias("compliance_status"),
+        canonical[F.col("status_key")].alias("compliance_status"), "actions",
     )
     return _select_schema(assign_surrogate_keys(groups, "hospital_id"), DIM_HOSPITALS)
 
@@ -192,12 +197,18 @@ _DOCTOR_TEXT = ["first_name", "last_name", "specialty", "credentials", "city", "
 
 def doctor_groups(prepared: DataFrame) -> DataFrame:
     """One row per distinct provider description, text compared ignoring case,
-    with the number of service lines behind it (used to find hot providers)."""
-    return prepared.groupBy(
-        "npi_number", *[fold(c).alias(f"_{c}") for c in _DOCTOR_TEXT], "entity_type"
-    ).agg(
+    with the number of service lines behind it (used to find hot providers).
+
+    Lines first collapse to their distinct spellings in a hash aggregate (map-
+    side combine, count only); the largest spelling of each case-folded group
+    is then taken over those few rows, so no step sorts all lines.
+    """
+    folded = [fold(c).alias(f"_{c}") for c in _DOCTOR_TEXT]
+    variants = prepared.groupBy("npi_number", *folded, "entity_type", *_DOCTOR_TEXT).agg(
+        F.count(F.lit(1)).alias("_n"))
+    return variants.groupBy("npi_number", *[f"_{c}" for c in _DOCTOR_TEXT], "entity_type").agg(
         *[F.max(c).alias(c) for c in _DOCTOR_TEXT],
-        F.count(F.lit(1)).alias("service_lines"),
+        F.sum("_n").alias("service_lines"),
     ).select(
         "npi_number", *_DOCTOR_TEXT, F.lit(None).cast("string").alias("gender"),
         "entity_type", "service_lines",
@@ -205,7 +216,7 @@ def doctor_groups(prepared: DataFrame) -> DataFrame:
 
 
 def number_doctors(groups: DataFrame) -> DataFrame:
-    return assign_surrogate_keys(groups, "doctor_id", order_by=["npi_number", *_DOCTOR_TEXT, "entity_type"])
+    return assign_surrogate_keys(groups, "doctor_id")
 
 
 def dim_doctors(lines: DataFrame) -> DataFrame:
@@ -219,13 +230,18 @@ def dim_doctors(lines: DataFrame) -> DataFrame:
 def procedure_groups(prepared: DataFrame) -> DataFrame:
     """One row per procedure code, trimmed description and drug flag, compared
     ignoring case, with the unweighted mean paid amount per service rounded to
-    cents (exact decimal sum divided by the count of valid amounts)."""
-    grouped = prepared.where(F.col("hcpcs_code").isNotNull()).groupBy(
-        fold("hcpcs_code").alias("_code"), fold("description").alias("_desc"),
-        fold("hcpcs_drug_ind").alias("_flag"),
-    ).agg(
+    cents (exact decimal sum divided by the count of valid amounts).
+
+    Distinct spellings are hash-aggregated first (sum and count only), then
+    each case-folded group takes its largest spelling over those rows.
+    """
+    keys = [fold("hcpcs_code").alias("_code"), fold("description").alias("_desc"),
+            fold("hcpcs_drug_ind").alias("_flag")]
+    variants = prepared.where(F.col("hcpcs_code").isNotNull()).groupBy(*keys, "hcpcs_code", "description").agg(
+        F.sum("paid_amount").alias("_paid_sum"), F.count("paid_amount").alias("_paid_n"))
+    grouped = variants.groupBy("_code", "_desc", "_flag").agg(
         F.max("hcpcs_code").alias("hcpcs_code"), F.max("description").alias("description"),
-        F.sum("paid_amount").alias("_paid_sum"), F.count("paid_amount").alias("_paid_n"),
+        F.sum("_paid_sum").alias("_paid_sum"), F.sum("_paid_n").alias("_paid_n"),
     )
     return grouped.select(
         "hcpcs_code", "description", drug_category(F.col("_flag")).alias("category"),
@@ -249,11 +265,16 @@ def department_groups(prepared: DataFrame, rule_list: list[dict] | None = None)
     """One row per distinct raw specialty ignoring case (padding kept), shown
     as its largest spelling and classified into a department bucket."""
     spec = F.col("provider_type")
-    names = prepared.where(spec.isNotNull()).groupBy(fold(spec)).agg(F.max(spec).alias("department_name"))
+    # Distinct spellings with their line counts first (a hash aggregate), then
+    # the largest spelling per case-folded name over those few rows.
+    spellings = prepared.where(spec.isNotNull()).groupBy(fold(spec).alias("_k"), spec).agg(
+        F.count(F.lit(1)).alias("_n"))
+    names = spellings.groupBy("_k").agg(F.max(spec).alias("department_name"), F.sum("_n").alias("service_lines"))
     return names.select(
         "department_name",
         department_bucket(F.col("department_name"), rule_list).alias("department_type"),
         F.lit(None).cast("int").alias("floor"),
+        "service_lines",
     )
 
 
