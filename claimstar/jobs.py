@@ -31,11 +31,26 @@ def staging(spark: SparkSession, folder: str) -> tables.Staging:
     return tables.read_staging(spark, folder)
 
 
+# Built models of this process, one per Spark application, folder and input
+# file list. The prepared lines and claims dimensions behind them are stored
+# in the checkpoint folder, so later jobs on the same input reuse them instead
+# of parsing the raw text again. A rewritten table gets new part files, hence
+# a new key.
+_MODELS: dict[tuple, StarSchema] = {}
+
+
+def _input_key(spark: SparkSession, folder: str, s: tables.Staging) -> tuple:
+    files = tuple(sorted(s.medicare.inputFiles() + s.hospitals.inputFiles() + s.icd10.inputFiles()))
+    return (spark.sparkContext.applicationId, folder, files)
+
+
 def model(spark: SparkSession, folder: str, with_reference_dims: bool = True) -> StarSchema:
+    """The star schema of the raw tables in `folder`, built once per input."""
     s = staging(spark, folder)
-    if with_reference_dims:
-        return build_model(s.medicare, s.hospitals, s.icd10, store=store_table)
-    return build_model(s.medicare, store=store_table)
+    key = _input_key(spark, folder, s)
+    if key not in _MODELS:
+        _MODELS[key] = build_model(s.medicare, s.hospitals, s.icd10, store=store_table)
+    return _MODELS[key]
 
 
 def written_model(spark: SparkSession, folder: str) -> StarSchema:
@@ -139,21 +154,20 @@ def write_star_schema(spark: SparkSession, folder: str) -> DataFrame:
 def build_star_schema(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Build, audit and write the star schema; report each table's rows.
 
-    Dimensions are written first; the provider and procedure key audit runs
-    on them before the fact is built and written. The full audit (including
-    the fact's keys and dropped lines) is then run on the written tables.
+    Dimensions are written first; the constraint audit of the dimensions runs
+    on them and a repeated provider or procedure key stops the job before the
+    fact is written. `constraint_violations` audits the fact as well.
     """
     target = target or scratch_path(spark, "star")
     s = staging(spark, folder)
-    star = build_model(s.medicare, s.hospitals, s.icd10, store=store_table)
+    star = model(spark, folder)
     dims = [n for n in MODEL_TABLES if n != "fact_claims"]
     written = tables.write_star_schema(star, target, tables=dims)
     dim_audit = quality.constraint_violations(written, tables=dims)
     quality.check_blocking_rules(dim_audit)
-    written = tables.write_star_schema(written, target, tables=["fact_claims"])
-    audit = quality.constraint_violations(written, s.medicare).where(F.col("violations") > 0)
-    for r in audit.collect():
+    for r in dim_audit.where(F.col("violations") > 0).collect():
         log.warning("constraint violation %s %s: %s", r["table_name"], r["rule"], r["violations"])
+    written = tables.write_star_schema(written, target, tables=["fact_claims"])
     return quality.model_row_counts(written)
 
 
@@ -170,8 +184,7 @@ def model_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     s = staging(spark, folder)
-    star = build_model(s.medicare, s.hospitals, s.icd10, store=store_table)
-    return quality.constraint_violations(star, s.medicare)
+    return quality.constraint_violations(model(spark, folder), s.medicare)
 
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:

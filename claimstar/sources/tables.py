@@ -8,6 +8,7 @@ written as one Parquet folder per table under a target folder.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,9 +71,11 @@ def write_star_schema(star: StarSchema, target: str, tables: list[str] | None =
     """Write the dimensions, then the fact, each replacing earlier contents of
     its folder under `target`; returns the written tables read back."""
     frames = star.tables()
-    written = {}
-    for name in tables or list(MODEL_TABLES):
-        written[name] = write_table(frames[name], target, name)
+    names = tables or list(MODEL_TABLES)
+    # The tables are independent jobs; writing them together fills idle cores.
+    with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+        futures = {name: pool.submit(write_table, frames[name], target, name) for name in names}
+        written = {name: f.result() for name, f in futures.items()}
     merged = {**frames, **written}
     return StarSchema(
         merged["dim_doctors"], merged["dim_procedures"], merged["dim_departments"],
