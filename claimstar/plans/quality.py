@@ -93,6 +93,21 @@ def _repeats(df: DataFrame, col: str) -> "F.Column":
     return (F.count(c) - F.count_distinct(key)).cast("long")
 
 
+def fact_buildable(star: StarSchema) -> bool:
+    """Whether every key the fact build looks up is held by one dimension row:
+    provider numbers, procedure codes and department names (case ignored).
+    One small aggregation over the three claims dimensions."""
+    checks = [
+        (star.doctors, F.col("npi_number")),
+        (star.procedures, fold("hcpcs_code")),
+        (star.departments, fold("department_name")),
+    ]
+    parts = [df.where(k.isNotNull()).groupBy(k.alias("k")).count().where("count > 1").select(F.lit(1).alias("bad"))
+             for df, k in checks]
+    repeated = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return repeated.limit(1).count() == 0
+
+
 def duplicate_keys(star: StarSchema) -> DataFrame:
     """Non-NULL values minus distinct non-NULL values of each declared unique key."""
     keys = {
@@ -101,8 +116,15 @@ def duplicate_keys(star: StarSchema) -> DataFrame:
         "dim_procedures.hcpcs_code": (star.procedures, "hcpcs_code"),
         "dim_diagnoses.icd10_code": (star.diagnoses, "icd10_code"),
     }
-    parts = [df.agg(_repeats(df, col).alias("duplicates")).select(F.lit(name).alias("key_name"), "duplicates")
-             for name, (df, col) in keys.items()]
+    with_fact = fact_buildable(star)
+    parts = []
+    for name, (df, col) in keys.items():
+        if df is star.fact and not with_fact:
+            # Repeated dimension keys stop the fact build: its count is unknown.
+            parts.append(star.doctors.sparkSession.createDataFrame(
+                [(name, None)], "key_name string, duplicates bigint"))
+            continue
+        parts.append(df.agg(_repeats(df, col).alias("duplicates")).select(F.lit(name).alias("key_name"), "duplicates"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -117,12 +139,17 @@ def constraint_violations(star: StarSchema, lines: DataFrame | None = None,
 
     One row per rule, zero counts included: table_name, rule (KIND:COLUMN),
     violations. Each table is scanned once for its own rules; foreign keys are
-    checked on the fact's distinct key values.
+    checked on the fact's distinct key values. When repeated dimension keys
+    stop the fact build, the fact's rules report NULL (unknown) instead.
     """
     frames = star.tables()
     chosen = tables or list(frames)
+    with_fact = "fact_claims" not in chosen or fact_buildable(star)
     parts = []
     for name in chosen:
+        if name == "fact_claims" and not with_fact:
+            parts.append(_unknown_fact_rules(star, lines is not None))
+            continue
         df = frames[name]
         schema = schemas.MODEL_TABLES[name]
         pk = schema.fields[0].name
@@ -140,7 +167,7 @@ def constraint_violations(star: StarSchema, lines: DataFrame | None = None,
         rows = F.array(*[F.struct(F.lit(r).alias("rule"), F.col(f"r{i}").alias("violations"))
                          for i, (r, _) in enumerate(rules_)])
         parts.append(wide.select(F.lit(name).alias("table_name"), F.inline(rows)))
-    if "fact_claims" in chosen:
+    if "fact_claims" in chosen and with_fact:
         for col, dim_name in schemas.FACT_FOREIGN_KEYS.items():
             keys = star.fact.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
             dim_ids = frames[dim_name].select(F.col(schemas.MODEL_TABLES[dim_name].fields[0].name).alias(col))
@@ -161,6 +188,18 @@ def constraint_violations(star: StarSchema, lines: DataFrame | None = None,
     return out
 
 
+def _unknown_fact_rules(star: StarSchema, with_lines: bool) -> DataFrame:
+    """The fact's rules with NULL counts, for a fact that cannot be built."""
+    fact_schema = schemas.MODEL_TABLES["fact_claims"]
+    rules_ = [("fact_claims", f"primary_key:{fact_schema.fields[0].name}")]
+    rules_ += [("fact_claims", f"width:{c}") for c in schemas.DECLARED_WIDTHS["fact_claims"]]
+    rules_ += [("fact_claims", f"foreign_key:{c}") for c in schemas.FACT_FOREIGN_KEYS]
+    if with_lines:
+        rules_.append(("provider_service_lines", "orphan:line"))
+    return star.doctors.sparkSession.createDataFrame(
+        [(t, r, None) for t, r in rules_], "table_name string, rule string, violations bigint")
+
+
 BLOCKING_RULES = {("dim_doctors", "unique:npi_number"), ("dim_procedures", "unique:hcpcs_code")}
 
 

@@ -88,6 +88,21 @@ def read_modelled_table(spark: SparkSession, target: str, name: str) -> DataFram
     return spark.read.schema(MODEL_TABLES[name]).parquet(os.path.join(target, name))
 
 
+def register_star_schema(spark: SparkSession, target: str, database: str) -> list[str]:
+    """Register the tables written under `target` as external tables of a
+    catalog database (created if missing), so they can be queried by name,
+    as `database.fact_claims`, from SQL or `spark.table`. No data is moved."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    names = []
+    for name in MODEL_TABLES:
+        qualified = f"`{database}`.`{name}`"
+        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        spark.catalog.createTable(f"{database}.{name}", path=os.path.join(target, name), source="parquet",
+                                  schema=MODEL_TABLES[name])
+        names.append(f"{database}.{name}")
+    return names
+
+
 def read_star_schema(spark: SparkSession, target: str) -> StarSchema:
     t = {name: read_modelled_table(spark, target, name) for name in MODEL_TABLES}
     return StarSchema(t["dim_doctors"], t["dim_procedures"], t["dim_departments"],

@@ -57,3 +57,16 @@ def test_star_schema_written_and_read_back(spark, sample_dir):
     fact = jobs.read_modelled_table(spark, sample_dir)
     assert fact.count() == counts["fact_claims"]
     assert fact.select("claim_id").distinct().count() == fact.count()
+
+
+def test_written_tables_register_in_a_catalog_database(spark, sample_dir, tmp_dir):
+    import os
+
+    from claimstar.sources import tables
+
+    target = os.path.join(tmp_dir, "star")
+    tables.write_star_schema(jobs.model(spark, sample_dir), target)
+    names = tables.register_star_schema(spark, target, "claims_test_db")
+    assert "claims_test_db.fact_claims" in names
+    counted = spark.sql("SELECT count(*) FROM claims_test_db.fact_claims").first()[0]
+    assert counted == spark.read.parquet(os.path.join(target, "fact_claims")).count()

@@ -184,3 +184,14 @@ def test_hospital_status_is_greatest_listed_action(spark):
     ])
     got = {r["hospital_name"]: r["compliance_status"] for r in dim_hospitals(actions).collect()}
     assert got == {"Mercy Hospital": "CMP Notice", "Lake Clinic": "Warning Notice"}
+
+
+def test_audit_reports_instead_of_failing_on_repeated_keys(spark):
+    lines = SIX_LINES + [dict(SIX_LINES[0], city="Springfield")]
+    star = build_model(make_lines(spark, lines))
+    audit = {(r[0], r[1]): r[2] for r in quality.constraint_violations(star, make_lines(spark, lines)).collect()}
+    assert audit[("dim_doctors", "unique:npi_number")] == 1
+    assert audit[("fact_claims", "foreign_key:doctor_id")] is None
+    assert audit[("provider_service_lines", "orphan:line")] is None
+    keys = {r[0]: r[1] for r in quality.duplicate_keys(star).collect()}
+    assert keys["fact_claims.claim_id"] is None and keys["dim_doctors.npi_number"] == 1
