@@ -255,6 +255,11 @@ def place_of_service_summary(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.place_of_service_summary(clean_claims(spark, folder))
 
 
+def specialty_place_of_service_rates(spark: SparkSession, folder: str) -> DataFrame:
+    star = _claims(spark, folder)
+    return analytics.specialty_place_of_service_rates(star.fact, star.doctors)
+
+
 def exploratory_report(spark: SparkSession, folder: str) -> DataFrame:
     """The five billing questions over one built model, stacked as
     (question, row_number, answer) with each answer row as JSON."""

@@ -215,3 +215,27 @@ def place_of_service_summary(clean: DataFrame) -> DataFrame:
         F.avg(F.col("paid_amount").cast("double")).alias("avg_paid"),
         F.avg(row_rate()).alias("avg_collection_rate"),
     )
+
+
+def specialty_place_of_service_rates(fact: DataFrame, doctors: DataFrame) -> DataFrame:
+    """Weighted payment-to-charge ratio per specialty and place of service.
+
+    Over every fact row (invalid ones included, as in the specialty question),
+    one row per specialty (case ignored, largest spelling) and non-NULL place
+    of service: claims, billed and paid totals and their unrounded ratio. It
+    shows whether the facility/office gap holds within specialties or comes
+    from their mix.
+    """
+    per_doctor = fact.where(F.col("place_of_service").isNotNull()).groupBy("doctor_id", "place_of_service").agg(
+        F.count(F.lit(1)).alias("claims"), F.sum(billed_dollars()).alias("billed"), F.sum(paid_dollars()).alias("paid"))
+    joined = per_doctor.join(doctors.select("doctor_id", "specialty"), "doctor_id")
+    grouped = joined.groupBy(fold("specialty").alias("_fold"), "place_of_service").agg(
+        F.max("specialty").alias("specialty"), F.sum("claims").alias("claims"),
+        F.sum("billed").alias("total_billed"), F.sum("paid").alias("total_paid"))
+    return grouped.select(
+        "specialty", "place_of_service",
+        F.col("claims").cast("long").alias("claims"),
+        F.col("total_billed").cast(TOTAL).alias("total_billed"),
+        F.col("total_paid").cast(TOTAL).alias("total_paid"),
+        ratio("total_paid", "total_billed").alias("collection_rate"),
+    )
