@@ -44,8 +44,12 @@ def _input_key(spark: SparkSession, folder: str, s: tables.Staging) -> tuple:
     return (spark.sparkContext.applicationId, folder, files)
 
 
-def model(spark: SparkSession, folder: str, with_reference_dims: bool = True) -> StarSchema:
-    """The star schema of the raw tables in `folder`, built once per input."""
+def model(spark: SparkSession, folder: str, with_standalone_dims: bool = True) -> StarSchema:
+    """The star schema of the raw tables in `folder`, built once per input.
+
+    The hospital and diagnosis dimensions stand alone (the fact does not
+    refer to them) and stay lazy, so asking without them costs nothing less.
+    """
     s = staging(spark, folder)
     key = _input_key(spark, folder, s)
     if key not in _MODELS:
@@ -128,7 +132,7 @@ def dim_departments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_claims(spark: SparkSession, folder: str) -> DataFrame:
-    return model(spark, folder, with_reference_dims=False).fact
+    return model(spark, folder, with_standalone_dims=False).fact
 
 
 def provider_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,7 +177,7 @@ def build_star_schema(spark: SparkSession, folder: str, target: str | None = Non
 
 def read_modelled_table(spark: SparkSession, folder: str) -> DataFrame:
     target = scratch_path(spark, "star")
-    tables.write_star_schema(model(spark, folder, with_reference_dims=False), target,
+    tables.write_star_schema(model(spark, folder, with_standalone_dims=False), target,
                              tables=["dim_doctors", "dim_procedures", "dim_departments", "fact_claims"])
     return tables.read_modelled_table(spark, target, "fact_claims")
 
@@ -207,7 +211,7 @@ def compliance_status_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _claims(spark: SparkSession, folder: str) -> StarSchema:
-    return model(spark, folder, with_reference_dims=False)
+    return model(spark, folder, with_standalone_dims=False)
 
 
 def specialty_collection_rate(spark: SparkSession, folder: str) -> DataFrame:

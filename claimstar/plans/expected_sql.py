@@ -1,6 +1,7 @@
-"""Reference SQL for the claims jobs, written for DuckDB over the raw tables
-registered as views under their names (provider_service_lines,
-enforcement_actions, diagnosis_code_lines).
+"""SQL stating the expected result of the claims jobs, written for DuckDB over
+the raw tables registered as views under their names (provider_service_lines,
+enforcement_actions, diagnosis_code_lines). The tests run each job in Spark
+and its SQL in DuckDB and compare the rows.
 
 `sql/star_schema.sql` rebuilds the staging-to-model steps as common table
 expressions; each `sql/<job>.sql` states one job's result over them. Jobs
@@ -28,6 +29,6 @@ def job_sql(name: str) -> str:
     return f"WITH {star_schema_ctes()}\n{body}"
 
 
-def oracle_queries() -> dict[str, str]:
+def expected_queries() -> dict[str, str]:
     names = sorted(p.name[:-4] for p in _SQL.iterdir() if p.name.endswith(".sql") and p.name != "star_schema.sql")
     return {n: job_sql(n) for n in names}

@@ -1,7 +1,7 @@
 """Session helpers: the shared scratch folder and materialisation of
 intermediate results.
 
-Intermediate tables are cut from their lineage with a reliable checkpoint in
+Intermediate tables are cut from their lineage by writing them as Parquet in
 the folder the cluster names in ``spark.checkpoint.dir``, so a lost executor
 does not force a recomputation from the raw files. Where no checkpoint folder
 is configured (a local run or a test), one is created for the session.
@@ -35,12 +35,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(base, f"claimstar-{uuid.uuid4().hex}", name)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once into the checkpoint folder and return the stored copy."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def store_table(df: DataFrame, name: str = "table", spread_by: str | None = None,
                 partitions: int | None = None) -> DataFrame:
     """Write `df` once as Parquet in a new folder under the checkpoint folder

@@ -1,16 +1,16 @@
-"""Each job against its reference SQL, run by DuckDB over the same tables."""
+"""Each job against SQL stating its expected result, run by DuckDB over the same tables."""
 
 import pytest
 from rowcompare import diff_rows, duckdb_rows
 
 from claimstar import jobs
-from claimstar.plans.oracle import oracle_queries
+from claimstar.plans.expected_sql import expected_queries
 
-SQL = oracle_queries()
+SQL = expected_queries()
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_job_matches_reference_sql(spark, sample_dir, name):
+def test_job_matches_expected_sql(spark, sample_dir, name):
     df = getattr(jobs, name)(spark, sample_dir)
     cols, want = duckdb_rows(sample_dir, SQL[name])
     assert list(df.columns) == cols
