@@ -120,15 +120,15 @@ def dim_hospitals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_doctors(spark: SparkSession, folder: str) -> DataFrame:
-    return _model.dim_doctors(staging(spark, folder).medicare)
+    return model(spark, folder).doctors
 
 
 def dim_procedures(spark: SparkSession, folder: str) -> DataFrame:
-    return _model.dim_procedures(staging(spark, folder).medicare)
+    return model(spark, folder).procedures
 
 
 def dim_departments(spark: SparkSession, folder: str) -> DataFrame:
-    return _model.dim_departments(staging(spark, folder).medicare)
+    return model(spark, folder).departments
 
 
 def fact_claims(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,10 +140,8 @@ def provider_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unresolved_service_lines(spark: SparkSession, folder: str) -> DataFrame:
-    lines = staging(spark, folder).medicare
-    return quality.unresolved_service_lines(
-        lines, _model.dim_procedures(lines), _model.dim_departments(lines)
-    )
+    star = model(spark, folder)
+    return quality.unresolved_service_lines(staging(spark, folder).medicare, star.procedures, star.departments)
 
 
 # ---------------------------------------------------------------- star schema as a whole
@@ -229,7 +227,7 @@ def entry_specialty_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_providers_by_specialty(spark: SparkSession, folder: str) -> DataFrame:
     star = _claims(spark, folder)
-    return analytics.top_providers_by_specialty(star.fact, star.doctors)
+    return analytics.top_providers_by_specialty(star.fact, star.doctors, store=store_table)
 
 
 def procedure_write_offs(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,7 +242,7 @@ def city_spend(spark: SparkSession, folder: str) -> DataFrame:
 
 def department_concentration(spark: SparkSession, folder: str) -> DataFrame:
     star = _claims(spark, folder)
-    return analytics.department_concentration(star.fact, star.doctors, star.departments)
+    return analytics.department_concentration(star.fact, star.doctors, star.departments, store=store_table)
 
 
 def headline_financials(spark: SparkSession, folder: str) -> DataFrame:
@@ -270,10 +268,11 @@ def exploratory_report(spark: SparkSession, folder: str) -> DataFrame:
     star = _claims(spark, folder)
     answers = {
         "specialty_collection_rate": analytics.specialty_collection_rate(star.fact, star.doctors),
-        "top_providers_by_specialty": analytics.top_providers_by_specialty(star.fact, star.doctors),
+        "top_providers_by_specialty": analytics.top_providers_by_specialty(star.fact, star.doctors, store=store_table),
         "procedure_write_offs": analytics.procedure_write_offs(star.fact, star.procedures),
         "city_spend": analytics.city_spend(star.fact, star.doctors),
-        "department_concentration": analytics.department_concentration(star.fact, star.doctors, star.departments),
+        "department_concentration": analytics.department_concentration(
+            star.fact, star.doctors, star.departments, store=store_table),
     }
     return stack_answers(answers)
 

@@ -9,6 +9,8 @@ provider never lands whole in one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,9 +89,17 @@ def provider_totals(fact: DataFrame, doctors: DataFrame) -> DataFrame:
     )
 
 
-def top_providers_by_specialty(fact: DataFrame, doctors: DataFrame, n: int = 3) -> DataFrame:
-    """The top `n` providers by amount paid within each specialty, ties kept."""
+def top_providers_by_specialty(fact: DataFrame, doctors: DataFrame, n: int = 3,
+                               store: Callable[..., DataFrame] | None = None) -> DataFrame:
+    """The top `n` providers by amount paid within each specialty, ties kept.
+
+    The per-provider totals feed both the ranking and each specialty's shown
+    spelling; `store` (such as session.store_table) writes them once so the
+    fact is read once.
+    """
     providers = provider_totals(fact, doctors).withColumn("_fold", fold("specialty"))
+    if store is not None:
+        providers = store(providers, "provider_totals")
     shown = providers.groupBy("_fold").agg(F.max("specialty").alias("specialty_shown"))
     top = top_n_with_ties(
         providers, [F.col("total_paid").desc_nulls_last()], n, "rank_in_specialty",
@@ -149,16 +159,21 @@ def city_spend(fact: DataFrame, doctors: DataFrame, min_claims: int = 500, limit
     ).orderBy(F.col("total_paid").desc_nulls_last(), F.col("city").asc_nulls_first()).limit(limit)
 
 
-def department_concentration(fact: DataFrame, doctors: DataFrame, departments: DataFrame) -> DataFrame:
+def department_concentration(fact: DataFrame, doctors: DataFrame, departments: DataFrame,
+                             store: Callable[..., DataFrame] | None = None) -> DataFrame:
     """Each department bucket's top provider by amount paid and its share.
 
     The bucket total and the top amount come from one aggregation over the
     per-provider totals; the top providers (ties kept) are found by joining
-    back on the bucket, whose number is bounded by the bucket list.
+    back on the bucket, whose number is bounded by the bucket list. `store`
+    (such as session.store_table) writes the per-provider totals once so the
+    fact is read once.
     """
     per_pair = fact.groupBy("department_id", "doctor_id").agg(F.sum(paid_dollars()).alias("paid"))
     typed = per_pair.join(departments.select("department_id", "department_type"), "department_id")
     per_provider = typed.groupBy("department_type", "doctor_id").agg(F.sum("paid").alias("provider_paid"))
+    if store is not None:
+        per_provider = store(per_provider, "department_provider_totals")
     buckets = per_provider.groupBy("department_type").agg(
         F.sum("provider_paid").alias("dept_total"), F.max("provider_paid").alias("_top")
     )

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from claimstar import schemas
 from claimstar.functions import fold, parse_amount, parse_count, parse_whole_number, trim_spaces
+from claimstar.operators.joins import broadcast_if_small
 from claimstar.operators.profiling import QUARTILES
 from claimstar.plans.analytics import clean_claims, place_of_service_summary, row_rate
 from claimstar.plans.model import StarSchema, line_keys
@@ -224,7 +225,8 @@ def unresolved_service_lines(lines: DataFrame, procedures: DataFrame, department
     keyed = line_keys(lines)
     codes = procedures.select(fold("hcpcs_code").alias("_code")).distinct().withColumn("_proc_ok", F.lit(True))
     names = departments.select(fold("department_name").alias("_spec")).distinct().withColumn("_spec_ok", F.lit(True))
-    flagged = keyed.join(codes, "_code", "left").join(names, "_spec", "left").select(
+    flagged = keyed.join(broadcast_if_small(codes), "_code", "left").join(
+        broadcast_if_small(names), "_spec", "left").select(
         F.col("_npi").isNull().alias("npi"), F.col("_proc_ok").isNull().alias("procedure"),
         F.col("_spec_ok").isNull().alias("specialty"),
         F.col("npi").alias("v_npi"), F.col("hcpcs_code").alias("v_procedure"),
