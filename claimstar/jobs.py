@@ -392,19 +392,27 @@ def claims_quality_notebook(spark: SparkSession, folder: str) -> DataFrame:
     """Read the written fact back, profile it, check the amount rules, split
     kept, removed and undecidable rows, and summarise cleaned rows by place
     of service. The profile results are logged; the summary is returned."""
-    fact = _written_fact(spark, folder)
+    target = scratch_path(spark, "star")
+    claims = ["dim_doctors", "dim_procedures", "dim_departments", "fact_claims"]
+    tables.write_star_schema(_claims(spark, folder), target, tables=claims)
+    fact = tables.read_modelled_table(spark, target, "fact_claims")
+    doctors = tables.read_modelled_table(spark, target, "dim_doctors")
+    procedures = tables.read_modelled_table(spark, target, "dim_procedures")
+    measures = [c for c in fact.columns if c != "claim_id"]
+    clean = analytics.clean_claims(fact)
     steps = {
         "table_profile": profiling.table_profile(fact),
         "null_counts": profiling.null_counts(fact),
-        "duplicate_rows": profiling.duplicate_rows(fact, [c for c in fact.columns if c != "claim_id"]),
+        "duplicate_rows": profiling.duplicate_rows(fact, measures),
         "describe_numeric": profiling.describe_numeric(fact, MEASURE_COLUMNS),
         "rule_violation_counts": quality.rule_violation_counts(fact),
         "cleaning_reconciliation": quality.cleaning_reconciliation(fact),
+        "rows_by_outcome": fact.groupBy(quality.outcome().alias("outcome")).count(),
+        "collection_rate_profile": quality.collection_rate_profile(clean),
+        # Placeholder-billed rows are counted here; at scale there are too
+        # many to bring to the driver, and sentinel_rows lists them.
+        "sentinel_rows": quality.sentinel_rows(clean, doctors, procedures).agg(F.count(F.lit(1)).alias("rows")),
     }
-    clean = analytics.clean_claims(fact)
-    steps["collection_rate_profile"] = quality.collection_rate_profile(clean)
-    steps["sentinel_rows"] = clean.where(F.col("billed_amount") == F.lit(99999.99).cast("decimal(12,2)")).agg(
-        F.count(F.lit(1)).alias("sentinel_rows"))
     for name, df in steps.items():
         for row in df.collect():
             log.info("%s: %s", name, row.asDict())
