@@ -10,6 +10,7 @@ under the session's checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,8 +41,10 @@ _MODELS: dict[tuple, StarSchema] = {}
 
 
 def _input_key(spark: SparkSession, folder: str, s: tables.Staging) -> tuple:
-    files = tuple(sorted(s.medicare.inputFiles() + s.hospitals.inputFiles() + s.icd10.inputFiles()))
-    return (spark.sparkContext.applicationId, folder, files)
+    # A digest of the file list keeps the key small however many files there are.
+    files = sorted(s.medicare.inputFiles() + s.hospitals.inputFiles() + s.icd10.inputFiles())
+    digest = hashlib.sha256("\n".join(files).encode("utf-8")).hexdigest()
+    return (spark.sparkContext.applicationId, folder, digest)
 
 
 def model(spark: SparkSession, folder: str, with_standalone_dims: bool = True) -> StarSchema:
@@ -57,12 +60,6 @@ def model(spark: SparkSession, folder: str, with_standalone_dims: bool = True) -
     return _MODELS[key]
 
 
-def written_model(spark: SparkSession, folder: str) -> StarSchema:
-    """Build the model and write it to a new scratch folder; return it read back."""
-    target = scratch_path(spark, "star")
-    return tables.write_star_schema(model(spark, folder), target)
-
-
 # ---------------------------------------------------------------- loading checks
 
 
