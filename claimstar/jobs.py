@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimstar.operators import profiling
@@ -275,13 +276,19 @@ def exploratory_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stack_answers(answers: dict[str, DataFrame]) -> DataFrame:
-    """Stack small ordered results into (question, row_number, answer JSON)."""
+    """Stack small ordered results into (question, row_number, answer JSON).
+
+    Each answer is a top-n result of at most a few hundred rows, so numbering
+    its rows in one partition is bounded; the id taken before numbering keeps
+    the answer's own order.
+    """
+    in_order = Window.orderBy("_i")
     parts = []
     for name, df in answers.items():
         ordered = df.withColumn("_i", F.monotonically_increasing_id())
         parts.append(ordered.select(
             F.lit(name).alias("question"),
-            F.row_number().over(_ordered_window()).cast("int").alias("row_number"),
+            F.row_number().over(in_order).cast("int").alias("row_number"),
             F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("answer"),
         ))
     out = parts[0]
@@ -290,13 +297,6 @@ def stack_answers(answers: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _ordered_window():
-    from pyspark.sql import Window
-    # Each answer is at most a few dozen rows (top-n results), so numbering
-    # them in one partition is bounded.
-    return Window.orderBy("_i")
-
-
 # ---------------------------------------------------------------- notebook checks
 
 
@@ -456,8 +456,6 @@ def top_billers(spark: SparkSession, folder: str) -> DataFrame:
 def dashboard_tables_refresh(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Recompute the report tables of both dashboard pages and write each
     under `target` (replacing earlier contents); report rows written."""
-    import os
-
     target = target or scratch_path(spark, "dashboard")
     star = _claims(spark, folder)
     f, d = star.fact, star.doctors
