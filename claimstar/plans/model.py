@@ -121,12 +121,11 @@ def dim_hospitals(actions: DataFrame, state: str = rules.HOSPITAL_STATE,
         trim_spaces("hosp_name").alias("name"), trim_spaces("hosp_address").alias("address"),
         trim_spaces("city").alias("city"), F.col("state"), fold("action").alias("action_key"),
     )
-    folded = [fold(c).alias(f"_{c}") for c in ["name", "address", "city", "state"]]
     # Distinct spellings with their action counts first (a hash aggregate),
     # then the largest spelling per case-folded facility over those rows.
-    spellings = kept.groupBy(*folded, "name", "address", "city", "state", "action_key").agg(
-        F.count(F.lit(1)).alias("_n"))
-    groups = spellings.groupBy("_name", "_address", "_city", "_state").agg(
+    spellings = kept.groupBy("name", "address", "city", "state", "action_key").agg(F.count(F.lit(1)).alias("_n"))
+    folded = [fold(c).alias(f"_{c}") for c in ["name", "address", "city", "state"]]
+    groups = spellings.groupBy(*folded).agg(
         F.max("name").alias("hospital_name"), F.max("address").alias("address"),
         F.max("city").alias("city"), F.max("state").alias("state"),
         F.max("action_key").alias("status_key"), F.sum("_n").alias("actions"),
@@ -203,10 +202,9 @@ def doctor_groups(prepared: DataFrame) -> DataFrame:
     side combine, count only); the largest spelling of each case-folded group
     is then taken over those few rows, so no step sorts all lines.
     """
+    variants = prepared.groupBy("npi_number", "entity_type", *_DOCTOR_TEXT).agg(F.count(F.lit(1)).alias("_n"))
     folded = [fold(c).alias(f"_{c}") for c in _DOCTOR_TEXT]
-    variants = prepared.groupBy("npi_number", *folded, "entity_type", *_DOCTOR_TEXT).agg(
-        F.count(F.lit(1)).alias("_n"))
-    return variants.groupBy("npi_number", *[f"_{c}" for c in _DOCTOR_TEXT], "entity_type").agg(
+    return variants.groupBy("npi_number", *folded, "entity_type").agg(
         *[F.max(c).alias(c) for c in _DOCTOR_TEXT],
         F.sum("_n").alias("service_lines"),
     ).select(
@@ -235,11 +233,12 @@ def procedure_groups(prepared: DataFrame) -> DataFrame:
     Distinct spellings are hash-aggregated first (sum and count only), then
     each case-folded group takes its largest spelling over those rows.
     """
+    variants = prepared.where(F.col("hcpcs_code").isNotNull()).groupBy(
+        "hcpcs_code", "description", "hcpcs_drug_ind"
+    ).agg(F.sum("paid_amount").alias("_paid_sum"), F.count("paid_amount").alias("_paid_n"))
     keys = [fold("hcpcs_code").alias("_code"), fold("description").alias("_desc"),
             fold("hcpcs_drug_ind").alias("_flag")]
-    variants = prepared.where(F.col("hcpcs_code").isNotNull()).groupBy(*keys, "hcpcs_code", "description").agg(
-        F.sum("paid_amount").alias("_paid_sum"), F.count("paid_amount").alias("_paid_n"))
-    grouped = variants.groupBy("_code", "_desc", "_flag").agg(
+    grouped = variants.groupBy(*keys).agg(
         F.max("hcpcs_code").alias("hcpcs_code"), F.max("description").alias("description"),
         F.sum("_paid_sum").alias("_paid_sum"), F.sum("_paid_n").alias("_paid_n"),
     )
@@ -267,9 +266,8 @@ def department_groups(prepared: DataFrame, rule_list: list[dict] | None = None)
     spec = F.col("provider_type")
     # Distinct spellings with their line counts first (a hash aggregate), then
     # the largest spelling per case-folded name over those few rows.
-    spellings = prepared.where(spec.isNotNull()).groupBy(fold(spec).alias("_k"), spec).agg(
-        F.count(F.lit(1)).alias("_n"))
-    names = spellings.groupBy("_k").agg(F.max(spec).alias("department_name"), F.sum("_n").alias("service_lines"))
+    spellings = prepared.where(spec.isNotNull()).groupBy(spec).agg(F.count(F.lit(1)).alias("_n"))
+    names = spellings.groupBy(fold(spec)).agg(F.max(spec).alias("department_name"), F.sum("_n").alias("service_lines"))
     return names.select(
         "department_name",
         department_bucket(F.col("department_name"), rule_list).alias("department_type"),

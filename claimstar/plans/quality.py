@@ -51,8 +51,8 @@ def key_cardinality(lines: DataFrame) -> DataFrame:
 
 def action_distribution(actions: DataFrame) -> DataFrame:
     """Rows per enforcement action (case ignored, all states), most frequent first."""
-    spellings = actions.groupBy(fold("action").alias("_k"), "action").agg(F.count(F.lit(1)).alias("_n"))
-    return spellings.groupBy("_k").agg(
+    spellings = actions.groupBy("action").agg(F.count(F.lit(1)).alias("_n"))
+    return spellings.groupBy(fold("action")).agg(
         F.max("action").alias("action"), F.sum("_n").cast("long").alias("cnt")
     ).select("action", "cnt").orderBy(F.col("cnt").desc(), F.col("action").asc_nulls_first())
 
