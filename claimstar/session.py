@@ -17,13 +17,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a fresh local folder if unset."""
+    """The session's checkpoint folder.
+
+    A local session without one gets a fresh temporary folder. A cluster
+    session must name shared storage in ``spark.checkpoint.dir``: a folder on
+    the driver's disk would not be readable by the executors.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to shared storage (HDFS, object store) for intermediate tables"
+            )
         configured = tempfile.mkdtemp(prefix="claimstar-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
