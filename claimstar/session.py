@@ -59,7 +59,8 @@ def store_table(df: DataFrame, name: str = "table", spread_by: str | None = None
     if spread_by is not None:
         out = df.repartition(partitions or spark.sparkContext.defaultParallelism, spread_by)
     out.write.parquet(path)
-    return spark.read.parquet(path)
+    # The schema is known, so reading back skips discovering it from the files.
+    return spark.read.schema(out.schema).parquet(path)
 
 
 def scan_is_narrow(df: DataFrame) -> bool:
