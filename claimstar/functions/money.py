@@ -30,24 +30,34 @@ def _only(s: Column, chars: str) -> Column:
     return F.translate(s, chars, "") == ""
 
 
-def parse_amount(c: Column | str) -> Column:
+def _strictly(raw: Column, parsed: Column, what: str) -> Column:
+    """`parsed`, but fail the job on text that is present and does not parse."""
+    message = F.concat(F.lit(f"not {what}: '"), raw, F.lit("'"))
+    return F.when(raw.isNotNull() & parsed.isNull(), F.raise_error(message)).otherwise(parsed)
+
+
+def parse_amount(c: Column | str, strict: bool = False) -> Column:
     """Money text to decimal(12,2), rounded half away from zero to cents.
 
-    NULL for text that is not a number and for amounts beyond decimal(12,2).
+    NULL for text that is not a number and for amounts beyond decimal(12,2);
+    with `strict`, such text (empty included) fails the job instead.
     """
     s = F.trim(F.translate(col(c), "$,", ""))
-    return F.when(_only(s, NUMBER_CHARS), s.try_cast(MONEY))
+    parsed = F.when(_only(s, NUMBER_CHARS), s.try_cast(MONEY))
+    return _strictly(col(c), parsed, "an amount") if strict else parsed
 
 
-def parse_count(c: Column | str) -> Column:
+def parse_count(c: Column | str, strict: bool = False) -> Column:
     """Count text to int: rounded half away from zero to two decimals, then to
     a whole number, so ``10.495`` gives 10.50 and then 11.
 
-    NULL for text that is not a number and for results outside the int range.
+    NULL for text that is not a number and for results outside the int range;
+    with `strict`, such text (empty included) fails the job instead.
     """
     s = F.trim(F.translate(col(c), ",", ""))
     two_places = s.try_cast("decimal(38,2)")
-    return F.when(_only(s, NUMBER_CHARS), F.round(two_places, 0).try_cast("int"))
+    parsed = F.when(_only(s, NUMBER_CHARS), F.round(two_places, 0).try_cast("int"))
+    return _strictly(col(c), parsed, "a count") if strict else parsed
 
 
 def parse_whole_number(c: Column | str) -> Column:

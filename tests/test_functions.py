@@ -61,3 +61,25 @@ def test_windows_1252_repair(spark):
     latin1 = bytes([0x43, 0x61, 0x66, 0xE9, 0x20, 0x92, 0x80, 0x81]).decode("latin-1")
     got = _one_col(spark, [latin1], repair_windows_1252)[0]
     assert got == "Café ’€\x81"
+
+
+def test_strict_parsing_fails_on_text_that_is_not_a_number(spark):
+    import pytest
+
+    ok = spark.createDataFrame([("$1.005",), (None,)], "v string")
+    assert [r[0] for r in ok.select(parse_amount("v", strict=True)).collect()] == [Decimal("1.01"), None]
+    for bad in ["", "12x"]:
+        df = spark.createDataFrame([(bad,)], "v string")
+        with pytest.raises(Exception, match="not an amount"):
+            df.select(parse_amount("v", strict=True)).collect()
+    with pytest.raises(Exception, match="not a count"):
+        spark.createDataFrame([("1,2O0",)], "v string").select(parse_count("v", strict=True)).collect()
+
+
+def test_interpolated_quartiles(spark):
+    from claimstar.operators.profiling import describe_numeric
+
+    df = spark.createDataFrame([(1,), (2,), (3,), (10,), (None,)], "x int")
+    row = describe_numeric(df, ["x"]).first()
+    assert (row["count"], row["p25"], row["p50"], row["p75"]) == (4, 1.75, 2.5, 4.75)
+    assert row["mean"] == 4.0 and row["min"] == 1.0 and row["max"] == 10.0
