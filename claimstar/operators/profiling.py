@@ -6,7 +6,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 QUARTILES = [0.25, 0.5, 0.75]
 
@@ -125,13 +124,3 @@ def empty_columns(df: DataFrame) -> list[str]:
         return []
     row = df.agg(*[F.count(F.col(c)).alias(c) for c in df.columns]).first()
     return [c for c in df.columns if row[c] == 0]
-
-
-def schema_rows(spark, tables: dict[str, T.StructType]) -> DataFrame:
-    """One row per column of each schema: tbl, position, column_name, data_type."""
-    rows = [
-        (tbl, i + 1, f.name, f.dataType.simpleString())
-        for tbl, schema in tables.items()
-        for i, f in enumerate(schema.fields)
-    ]
-    return spark.createDataFrame(rows, "tbl string, position int, column_name string, data_type string")

@@ -66,6 +66,9 @@ def test_written_tables_register_in_a_catalog_database(spark, sample_dir, tmp_di
 
     target = os.path.join(tmp_dir, "star")
     tables.write_star_schema(jobs.model(spark, sample_dir), target)
+    back = tables.read_star_schema(spark, target)
+    assert back.fact.count() == jobs.model(spark, sample_dir).fact.count()
+    assert back.doctors.columns[0] == "doctor_id"
     names = tables.register_star_schema(spark, target, "claims_test_db")
     assert "claims_test_db.fact_claims" in names
     counted = spark.sql("SELECT count(*) FROM claims_test_db.fact_claims").first()[0]
