@@ -18,7 +18,7 @@ def _canon(v):
     if isinstance(v, float):
         return (2, "nan") if math.isnan(v) else (2, f"{v:.6e}")
     if isinstance(v, Decimal):
-        return (3, format(v.normalize(), "f") if v == v.to_integral() or True else str(v))
+        return (3, format(v.normalize(), "f"))
     if isinstance(v, int):
         return (3, format(Decimal(v).normalize(), "f"))
     return (4, str(v))
