@@ -7,7 +7,7 @@ claimstar.__main__.main(), with the package shipped by --py-files.
 
 FOLDER holds the raw tables as Parquet (provider_service_lines.parquet,
 enforcement_actions.parquet, diagnosis_code_lines.parquet). The result is
-shown, or written as Parquet to PATH (replacing earlier contents).
+shown, or written as Parquet to PATH, which must not exist yet.
 """
 
 from __future__ import annotations
@@ -33,13 +33,13 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="claimstar", description="Run a claims billing job.")
     parser.add_argument("job", choices=job_names())
     parser.add_argument("folder", help="folder of raw tables (Parquet)")
-    parser.add_argument("--output", help="write the result as Parquet here instead of showing it")
+    parser.add_argument("--output", help="write the result as Parquet to this new path instead of showing it")
     parser.add_argument("--rows", type=int, default=50, help="rows to show (default 50)")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"claimstar-{args.job}").getOrCreate()
     result = getattr(jobs, args.job)(spark, args.folder)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(args.rows, truncate=False)
 

@@ -6,6 +6,8 @@ Each job is one or a few aggregation passes returning a small DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -359,14 +361,16 @@ def quarantine_invalid_claims(fact: DataFrame, doctors: DataFrame, procedures: D
                               target: str | None = None) -> DataFrame:
     """Split the fact into kept, removed and undecidable rows.
 
-    With a `target`, the rows are written once, partitioned by outcome
-    (target/outcome=kept, =removed, =undecidable), replacing earlier contents.
-    Returns the removed and undecidable rows with their rule outcomes.
+    With a `target` folder, the rows are written once under
+    target/claims_by_outcome, partitioned by outcome (outcome=kept, =removed,
+    =undecidable), replacing that table's earlier contents. Returns the removed
+    and undecidable rows with their rule outcomes.
     """
     labelled = fact.withColumn("outcome", outcome())
     if target is not None:
-        labelled.write.mode("overwrite").partitionBy("outcome").parquet(target)
-        labelled = labelled.sparkSession.read.parquet(target)
+        path = os.path.join(target, "claims_by_outcome")
+        labelled.write.mode("overwrite").partitionBy("outcome").parquet(path)
+        labelled = labelled.sparkSession.read.parquet(path)
     flagged = labelled.where(F.col("outcome") != "kept")
     return with_natural_keys(flagged, doctors, procedures).select(
         "npi_number", "hcpcs_code", *_LINE_DETAIL, "outcome",
