@@ -16,7 +16,7 @@ from claimstar import schemas
 from claimstar.functions import fold, parse_amount, parse_count, parse_whole_number, trim_spaces
 from claimstar.operators.joins import broadcast_if_small
 from claimstar.operators.profiling import QUARTILES
-from claimstar.plans.analytics import clean_claims, place_of_service_summary, row_rate
+from claimstar.plans.analytics import place_of_service_summary, row_rate
 from claimstar.plans.model import StarSchema, line_keys
 from claimstar.rules import SENTINEL_BILLED
 
@@ -77,16 +77,19 @@ def _count_per(df: DataFrame, col: str, out: str) -> DataFrame:
 
 
 def entity_type_counts(doctors: DataFrame) -> DataFrame:
+    """Providers per entity type (Individual, Organization, Unknown)."""
     return _count_per(doctors, "entity_type", "providers")
 
 
 def department_type_counts(departments: DataFrame) -> DataFrame:
+    """Raw specialties per department bucket, largest bucket first."""
     return _count_per(departments, "department_type", "specialties").orderBy(
         F.col("specialties").desc(), "department_type"
     )
 
 
 def compliance_status_counts(hospitals: DataFrame) -> DataFrame:
+    """Hospitals per compliance status."""
     return _count_per(hospitals, "compliance_status", "hospitals")
 
 
@@ -313,6 +316,7 @@ def rule_violation_counts(fact: DataFrame) -> DataFrame:
 
 
 def distinct_places_of_service(fact: DataFrame) -> DataFrame:
+    """The distinct place-of-service values of the fact, compared as raw text."""
     return fact.select("place_of_service").distinct()
 
 
@@ -423,9 +427,9 @@ def rate_cross_check(clean: DataFrame, spark: SparkSession | None = None) -> Dat
         WHERE place_of_service IS NOT NULL
         GROUP BY place_of_service
     """)
+    # The query is resolved when it is created, so the view can go now.
+    spark.catalog.dropTempView(view)
     return rate_a.join(rate_b, "place_of_service").select(
         "place_of_service", "rate_a", "rate_b", F.abs(F.col("rate_a") - F.col("rate_b")).alias("difference"),
     )
 
-
-__all__ = [n for n in dir() if not n.startswith("_")] + ["clean_claims"]
