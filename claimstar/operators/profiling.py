@@ -7,6 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimstar.operators.quantiles import exact_quantiles
+
 QUARTILES = [0.25, 0.5, 0.75]
 
 
@@ -73,9 +75,8 @@ def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
     max of each column, as doubles. Quartile q is interpolated at position
     q*(count-1) of the sorted values; NULLs are ignored.
 
-    Exact quartiles hold one (value, count) entry per distinct value of a
-    column; `approx_describe_numeric` bounds memory for columns with very many
-    distinct values.
+    The quartiles are exact and found by distributed selection (see
+    operators.quantiles), so no task holds a whole column.
     """
     d = {c: F.col(c).cast("double") for c in columns}
     prof = _per_column(df, columns, {
@@ -83,14 +84,14 @@ def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
         "mean": [F.avg(d[c]) for c in columns],
         "std": [F.stddev_samp(d[c]) for c in columns],
         "min": [F.min(d[c]) for c in columns],
-        "q": [F.percentile(d[c], F.array(*[F.lit(q) for q in QUARTILES])) for c in columns],
         "max": [F.max(d[c]) for c in columns],
     })
-    return prof.select(
+    quartiles = exact_quantiles(df, columns, QUARTILES).drop("n")
+    return prof.join(quartiles, "column_name", "left").select(
         "column_name",
         F.col("count").cast("long").alias("count"),
         "mean", "std", "min",
-        F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"),
+        F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75"),
         "max",
     )
 

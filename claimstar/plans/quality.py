@@ -16,6 +16,7 @@ from claimstar import schemas
 from claimstar.functions import fold, parse_amount, parse_count, parse_whole_number, trim_spaces
 from claimstar.operators.joins import broadcast_if_small
 from claimstar.operators.profiling import QUARTILES
+from claimstar.operators.quantiles import exact_quantiles
 from claimstar.plans.analytics import place_of_service_summary, row_rate
 from claimstar.plans.model import StarSchema, line_keys
 from claimstar.rules import SENTINEL_BILLED
@@ -384,15 +385,17 @@ def quarantine_invalid_claims(fact: DataFrame, doctors: DataFrame, procedures: D
 
 def collection_rate_profile(clean: DataFrame) -> DataFrame:
     """Profile of cleaned rows' paid / billed: count, mean, sample std, min,
-    interpolated quartiles, max, and rows with a rate above one."""
-    rate = row_rate()
-    return clean.select(rate.alias("rate")).agg(
+    exact interpolated quartiles, max, and rows with a rate above one."""
+    rates = clean.select(row_rate().alias("rate"))
+    stats = rates.agg(
         F.count("rate").cast("long").alias("count"),
         F.avg("rate").alias("mean"), F.stddev_samp("rate").alias("std"), F.min("rate").alias("min"),
-        F.percentile("rate", F.array(*[F.lit(q) for q in QUARTILES])).alias("q"),
         F.max("rate").alias("max"), F.count_if(F.col("rate") > 1).cast("long").alias("above_one"),
-    ).select("count", "mean", "std", "min", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"),
-             F.col("q")[2].alias("p75"), "max", "above_one")
+    ).withColumn("column_name", F.lit("rate"))
+    quartiles = exact_quantiles(rates, ["rate"], QUARTILES).drop("n")
+    return stats.join(quartiles, "column_name", "left").select(
+        "count", "mean", "std", "min", F.col("q0").alias("p25"), F.col("q1").alias("p50"),
+        F.col("q2").alias("p75"), "max", "above_one")
 
 
 def sentinel_rows(clean: DataFrame, doctors: DataFrame, procedures: DataFrame,

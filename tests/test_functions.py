@@ -83,3 +83,26 @@ def test_interpolated_quartiles(spark):
     row = describe_numeric(df, ["x"]).first()
     assert (row["count"], row["p25"], row["p50"], row["p75"]) == (4, 1.75, 2.5, 4.75)
     assert row["mean"] == 4.0 and row["min"] == 1.0 and row["max"] == 10.0
+
+
+def test_exact_quantiles_match_brute_force_with_heavy_repeats(spark):
+    import random
+
+    from claimstar.operators.quantiles import exact_quantiles
+
+    random.seed(7)
+    # One value repeated for a third of the rows, the rest spread out.
+    values = [5.0] * 1000 + [round(random.uniform(-50, 50), 3) for _ in range(2000)]
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "x double")
+    qs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
+    got = exact_quantiles(df, ["x"], qs, ranges=8).first()
+    ordered = sorted(values)
+
+    def brute(q):
+        pos = q * (len(ordered) - 1)
+        lo, hi = int(pos // 1), min(int(pos // 1) + 1, len(ordered) - 1)
+        return ordered[lo] + (pos - lo) * (ordered[hi] - ordered[lo])
+
+    assert got["n"] == len(values)
+    for i, q in enumerate(qs):
+        assert abs(got[f"q{i}"] - brute(q)) < 1e-9
