@@ -76,6 +76,7 @@ def test_diagnosis_chapters_and_skipped_lines(spark):
 
 
 def test_staging_checks_on_odd_rows(spark):
+    # Made-up provider numbers and codes for the test.
     lines = make_lines(spark, [dict(npi=v, hcpcs_code=c) for v, c in
                                [("", "A1"), (None, "a1"), ("  ", "B2"), ("PENDING", None), ("1", "b2 ")]])
     assert quality.missing_npi_count(lines).first()[0] == 2

@@ -13,6 +13,7 @@ from claimstar.plans import analytics, quality, reports
 from claimstar.plans.model import build_model, dim_hospitals
 from claimstar.session import store_table
 
+# Made-up providers, codes and amounts for the test.
 SIX_LINES = [
     dict(npi="1000000001", first_name="Ann", last_name="Lee", entity_code="I", city="Peoria",
          provider_type="Cardiology", hcpcs_code="X0001", hcpcs_desc="Office visit", place_of_service="O",

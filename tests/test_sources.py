@@ -26,6 +26,7 @@ def _service_row(**kw):
 
 
 def test_service_lines_csv_keeps_quotes_empties_and_nulls(spark, tmp_dir):
+    # Made-up service lines for the test.
     rows = [
         _service_row(npi="1000000001", last_name='Say "hi", Inc.', city="Peoria ", hcpcs_desc="A, B"),
         _service_row(npi="", last_name="Łukasz Ø’Brien", credentials=None, zip="61602"),
