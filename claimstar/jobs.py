@@ -3,9 +3,9 @@ tables (`provider_service_lines.parquet`, `enforcement_actions.parquet`,
 `diagnosis_code_lines.parquet`) and returns the job's result DataFrame.
 
 They chain the library's steps with default parameters: read staging, build
-the star schema (claims dimensions checkpointed once), and answer one
-question or run one check. Jobs that write tables put them in a new folder
-under the session's checkpoint folder.
+the star schema (prepared lines and claims dimensions stored once in the
+checkpoint folder), and answer one question or run one check. Jobs that write
+tables put them in a new folder under the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -48,11 +48,11 @@ def _input_key(spark: SparkSession, folder: str, s: tables.Staging) -> tuple:
     return (spark.sparkContext.applicationId, folder, digest)
 
 
-def model(spark: SparkSession, folder: str, with_standalone_dims: bool = True) -> StarSchema:
+def model(spark: SparkSession, folder: str) -> StarSchema:
     """The star schema of the raw tables in `folder`, built once per input.
 
     The hospital and diagnosis dimensions stand alone (the fact does not
-    refer to them) and stay lazy, so asking without them costs nothing less.
+    refer to them) and stay lazy until a job reads them.
     """
     s = staging(spark, folder)
     key = _input_key(spark, folder, s)
@@ -130,7 +130,7 @@ def dim_departments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_claims(spark: SparkSession, folder: str) -> DataFrame:
-    return model(spark, folder, with_standalone_dims=False).fact
+    return model(spark, folder).fact
 
 
 def provider_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,7 +173,7 @@ def build_star_schema(spark: SparkSession, folder: str, target: str | None = Non
 
 def read_modelled_table(spark: SparkSession, folder: str) -> DataFrame:
     target = scratch_path(spark, "star")
-    tables.write_star_schema(model(spark, folder, with_standalone_dims=False), target,
+    tables.write_star_schema(model(spark, folder), target,
                              tables=["dim_doctors", "dim_procedures", "dim_departments", "fact_claims"])
     return tables.read_modelled_table(spark, target, "fact_claims")
 
@@ -207,7 +207,7 @@ def compliance_status_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _claims(spark: SparkSession, folder: str) -> StarSchema:
-    return model(spark, folder, with_standalone_dims=False)
+    return model(spark, folder)
 
 
 def specialty_collection_rate(spark: SparkSession, folder: str) -> DataFrame:

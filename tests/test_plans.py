@@ -10,7 +10,7 @@ def _plan(df) -> str:
 
 
 def test_billing_plans_stay_in_the_jvm(spark, sample_dir):
-    star = jobs.model(spark, sample_dir, with_standalone_dims=False)
+    star = jobs.model(spark, sample_dir)
     frames = [
         analytics.specialty_collection_rate(star.fact, star.doctors),
         analytics.top_providers_by_specialty(star.fact, star.doctors),
@@ -24,7 +24,7 @@ def test_billing_plans_stay_in_the_jvm(spark, sample_dir):
 
 
 def test_top_n_is_limited_before_the_shuffle(spark, sample_dir):
-    star = jobs.model(spark, sample_dir, with_standalone_dims=False)
+    star = jobs.model(spark, sample_dir)
     df = analytics.top_providers_by_specialty(star.fact, star.doctors)
     df.explain()
     plan = df._jdf.queryExecution().sparkPlan().toString()
