@@ -8,8 +8,8 @@ and the marker \\N as NULL. Lines with too few or too many fields are kept
 
 Windows-1252 files are decoded through ISO-8859-1, the only single-byte
 charset Spark's readers accept, and then repaired (see functions.charset).
-Reading stays splittable: files are cut into line-aligned splits, unless
-`multiline` is asked for because quoted fields hold line breaks.
+Reading stays splittable: files are cut into line-aligned splits unless a
+quoted field holds a line break, which a first pass over the lines detects.
 """
 
 from __future__ import annotations
@@ -67,37 +67,56 @@ def staging_columns(raw: DataFrame, schema: T.StructType, windows_1252: bool) ->
     return raw.select(*[_field(F.col(f.name), windows_1252).alias(f.name) for f in schema.fields])
 
 
+def has_quoted_line_breaks(spark: SparkSession, paths: str | list[str]) -> bool:
+    """Whether some quoted field spans lines.
+
+    Inside a well-formed line quotes come in pairs (a doubled quote counts
+    two), so a line with an odd number of '"' starts or ends a field that
+    holds a line break. One pass over the lines; the first hit ends it.
+    """
+    line = F.col("value")
+    quotes = F.length(line) - F.length(F.translate(line, '"', ""))
+    return spark.read.text(paths).where(quotes % 2 == 1).limit(1).count() > 0
+
+
 def read_text_csv(
     spark: SparkSession,
     paths: str | list[str],
     schema: T.StructType,
     windows_1252: bool = False,
-    multiline: bool = False,
+    multiline: bool | None = None,
 ) -> CsvRead:
     """Read comma-separated files with one header line into an all-text table.
 
     Fields may be double-quoted, with inner quotes doubled. Line ends may be
-    LF or CRLF.
+    LF or CRLF. multiline: whether quoted fields may hold line breaks; None
+    checks the files first and reads them split into line-aligned pieces
+    unless some field does (multi-line parsing reads each file whole).
     """
+    if multiline is None:
+        multiline = has_quoted_line_breaks(spark, paths)
     raw = spark.read.schema(with_malformed_column(schema)).options(**csv_options(windows_1252, multiline)).csv(paths)
     names = [f.name for f in schema.fields]
     table = staging_columns(raw, schema, windows_1252)
     bad_text = F.col(CORRUPT)
-    # The report carries every parsed field: with fewer columns, Spark's CSV
-    # column pruning parses only those and no longer checks the field count.
-    malformed = raw.where(bad_text.isNotNull()).select(
+    # The report reads every parsed field, even for a bare count: with fewer
+    # columns, Spark's CSV column pruning parses only those, no longer checks
+    # the field count, and refuses a query of the malformed column alone. The
+    # length test is always true; it only makes the filter read every field.
+    every_field = F.length(F.concat_ws("\u0001", *[F.col(n) for n in names])) >= 0
+    malformed = raw.where(bad_text.isNotNull() & every_field).select(
         (repair_windows_1252(bad_text) if windows_1252 else bad_text).alias("line"),
         *[_field(F.col(n), windows_1252).alias(n) for n in names],
     )
     return CsvRead(table, malformed)
 
 
-def read_service_lines_csv(spark: SparkSession, paths: str | list[str], multiline: bool = False) -> CsvRead:
+def read_service_lines_csv(spark: SparkSession, paths: str | list[str], multiline: bool | None = None) -> CsvRead:
     """Service lines from UTF-8 CSV (LF line ends): 28 text columns."""
     return read_text_csv(spark, paths, STAGING_MEDICARE, windows_1252=False, multiline=multiline)
 
 
-def read_enforcement_csv(spark: SparkSession, paths: str | list[str], multiline: bool = False) -> CsvRead:
+def read_enforcement_csv(spark: SparkSession, paths: str | list[str], multiline: bool | None = None) -> CsvRead:
     """Enforcement actions from Windows-1252 CSV (CRLF line ends): 7 text columns."""
     return read_text_csv(spark, paths, STAGING_HOSPITALS, windows_1252=True, multiline=multiline)
 

@@ -25,7 +25,7 @@ def load_raw_sources(
     enforcement_path: str | list[str],
     diagnosis_path: str | list[str],
     target: str,
-    multiline: bool = False,
+    multiline: bool | None = None,
 ) -> LoadResult:
     """Read the three raw sources as all-text tables, write them as staging
     tables under `target` (replacing earlier contents) and count their rows.

@@ -84,3 +84,35 @@ def test_load_raw_sources_counts_staging_rows(spark, tmp_dir):
         fh.write("A00 x\r\nB00 y\r\n\r\n")
     result = load_raw_sources(spark, lines_path, actions_path, codes_path, os.path.join(tmp_dir, "staging"))
     assert sorted(tuple(r) for r in result.counts.collect()) == [("hospitals", 1), ("icd10", 3), ("medicare", 2)]
+
+
+def test_quoted_line_breaks_are_detected_and_kept(spark, tmp_dir):
+    # Made-up service lines for the test; one description spans two lines.
+    rows = [
+        _service_row(npi="1000000001", hcpcs_desc="First part,\nsecond part", city="Peoria"),
+        _service_row(npi="1000000002", hcpcs_desc='Plain "quoted" text', city="Joliet"),
+    ]
+    path = os.path.join(tmp_dir, "multi.csv")
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write(",".join(SERVICE_LINE_COLUMNS) + "\n")
+        for r in rows:
+            fh.write(_csv_line(r) + "\n")
+    read = read_service_lines_csv(spark, path)
+    assert sorted(list(r) for r in read.table.collect()) == sorted(rows)
+    assert read.malformed.count() == 0
+
+
+def test_files_without_quoted_line_breaks_are_read_split(spark, tmp_dir):
+    from claimstar.sources.files import has_quoted_line_breaks
+
+    path = os.path.join(tmp_dir, "flat.csv")
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write('a,b\n1,"x, ""y"""\n2,z\n')
+    assert not has_quoted_line_breaks(spark, path)
+
+
+def test_malformed_lines_can_be_counted(spark, tmp_dir):
+    path = os.path.join(tmp_dir, "short.csv")
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write(",".join(SERVICE_LINE_COLUMNS) + "\n" + _csv_line(_service_row(npi="1")) + "\n1,too,few\n")
+    assert read_service_lines_csv(spark, path).malformed.count() == 1
