@@ -22,10 +22,15 @@ def stage_new_files(
     checkpoint: str,
     windows_1252: bool = False,
     max_files_per_batch: int | None = None,
+    multiline: bool = False,
 ) -> int:
     """Append the CSV files in `landing` not yet staged to the Parquet table
-    at `target`; return the number of rows appended by this run."""
-    reader = spark.readStream.schema(with_malformed_column(schema)).options(**csv_options(windows_1252, False))
+    at `target`; return the number of rows appended by this run.
+
+    multiline: set when quoted fields may hold line breaks (each file is then
+    parsed whole); a stream cannot look at its files ahead of time.
+    """
+    reader = spark.readStream.schema(with_malformed_column(schema)).options(**csv_options(windows_1252, multiline))
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     rows = staging_columns(reader.csv(landing), schema, windows_1252)
