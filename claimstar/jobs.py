@@ -30,6 +30,7 @@ log = logging.getLogger(__name__)
 
 
 def staging(spark: SparkSession, folder: str) -> tables.Staging:
+    """The three all-text staging tables of `folder`."""
     return tables.read_staging(spark, folder)
 
 
@@ -65,23 +66,28 @@ def model(spark: SparkSession, folder: str) -> StarSchema:
 
 
 def staging_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the three staging tables, to confirm every file arrived whole."""
     s = staging(spark, folder)
     return quality.staging_row_counts(s.medicare, s.hospitals, s.icd10)
 
 
 def missing_npi_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Service lines with no provider number (NULL or empty)."""
     return quality.missing_npi_count(staging(spark, folder).medicare)
 
 
 def key_cardinality(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct provider numbers and procedure codes in the raw lines."""
     return quality.key_cardinality(staging(spark, folder).medicare)
 
 
 def action_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each enforcement action occurs, most frequent first."""
     return quality.action_distribution(staging(spark, folder).hospitals)
 
 
 def longest_diagnosis_line(spark: SparkSession, folder: str) -> DataFrame:
+    """Longest raw diagnosis line in bytes, against the declared 600-character width."""
     return quality.longest_diagnosis_line(staging(spark, folder).icd10)
 
 
@@ -89,18 +95,22 @@ def longest_diagnosis_line(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_fixed_width_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Diagnosis lines split into code and description."""
     return _model.parse_fixed_width_lines(staging(spark, folder).icd10).drop("raw_line")
 
 
 def clean_currency(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct money text and the amount it parses to."""
     return quality.clean_currency(staging(spark, folder).medicare)
 
 
 def clean_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct count text and the whole count it parses to."""
     return quality.clean_counts(staging(spark, folder).medicare)
 
 
 def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Dense keys 1..n for the procedure groups, independent of partitioning."""
     prepared = _model.prepare_lines(staging(spark, folder).medicare)
     groups = _model.procedure_groups(prepared).select("hcpcs_code", "description")
     return _number(groups, "procedure_id")
@@ -110,34 +120,42 @@ def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_diagnoses(spark: SparkSession, folder: str) -> DataFrame:
+    """The diagnosis dimension: code, description and chapter."""
     return _model.dim_diagnoses(staging(spark, folder).icd10)
 
 
 def dim_hospitals(spark: SparkSession, folder: str) -> DataFrame:
+    """The hospital dimension: IL facilities with their compliance status."""
     return _model.dim_hospitals(staging(spark, folder).hospitals)
 
 
 def dim_doctors(spark: SparkSession, folder: str) -> DataFrame:
+    """The provider dimension."""
     return model(spark, folder).doctors
 
 
 def dim_procedures(spark: SparkSession, folder: str) -> DataFrame:
+    """The procedure dimension with the mean paid amount per service."""
     return model(spark, folder).procedures
 
 
 def dim_departments(spark: SparkSession, folder: str) -> DataFrame:
+    """The department dimension: raw specialties and their buckets."""
     return model(spark, folder).departments
 
 
 def fact_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """The claims fact: one row per resolvable service line."""
     return model(spark, folder).fact
 
 
 def provider_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Provider numbers whose lines disagree on the provider's description."""
     return quality.provider_attribute_conflicts(staging(spark, folder).medicare)
 
 
 def unresolved_service_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Service lines the fact build drops, per reason."""
     star = model(spark, folder)
     return quality.unresolved_service_lines(staging(spark, folder).medicare, star.procedures, star.departments)
 
@@ -146,6 +164,7 @@ def unresolved_service_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the six tables and report their schemas as read back."""
     target = scratch_path(spark, "star")
     tables.write_star_schema(model(spark, folder), target)
     return tables.written_schemas(spark, target)
@@ -172,6 +191,7 @@ def build_star_schema(spark: SparkSession, folder: str, target: str | None = Non
 
 
 def read_modelled_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The written fact read back under its declared schema."""
     target = scratch_path(spark, "star")
     tables.write_star_schema(model(spark, folder), target,
                              tables=["dim_doctors", "dim_procedures", "dim_departments", "fact_claims"])
@@ -179,27 +199,33 @@ def read_modelled_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the six modelled tables."""
     return quality.model_row_counts(model(spark, folder))
 
 
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit of keys, uniqueness, NOT NULL, foreign keys, widths and dropped lines."""
     s = staging(spark, folder)
     return quality.constraint_violations(model(spark, folder), s.medicare)
 
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeats of the declared unique keys."""
     return quality.duplicate_keys(model(spark, folder))
 
 
 def entity_type_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Providers per entity type."""
     return quality.entity_type_counts(dim_doctors(spark, folder))
 
 
 def department_type_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw specialties per department bucket."""
     return quality.department_type_counts(dim_departments(spark, folder))
 
 
 def compliance_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hospitals per compliance status."""
     return quality.compliance_status_counts(dim_hospitals(spark, folder))
 
 
@@ -211,6 +237,7 @@ def _claims(spark: SparkSession, folder: str) -> StarSchema:
 
 
 def specialty_collection_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Specialties with the lowest payment-to-charge ratio, as display text."""
     star = _claims(spark, folder)
     return analytics.specialty_collection_rate(star.fact, star.doctors)
 
@@ -224,38 +251,46 @@ def entry_specialty_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_providers_by_specialty(spark: SparkSession, folder: str) -> DataFrame:
+    """The top three providers by amount paid in each specialty, ties kept."""
     star = _claims(spark, folder)
     return analytics.top_providers_by_specialty(star.fact, star.doctors, store=store_table)
 
 
 def procedure_write_offs(spark: SparkSession, folder: str) -> DataFrame:
+    """Material procedures leaving the most unpaid."""
     star = _claims(spark, folder)
     return analytics.procedure_write_offs(star.fact, star.procedures)
 
 
 def city_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Cities with the most paid among well-represented ones."""
     star = _claims(spark, folder)
     return analytics.city_spend(star.fact, star.doctors)
 
 
 def department_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Each department bucket's top provider and its share of the bucket."""
     star = _claims(spark, folder)
     return analytics.department_concentration(star.fact, star.doctors, star.departments, store=store_table)
 
 
 def headline_financials(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline totals of the whole fact, as display text."""
     return analytics.headline_financials(_claims(spark, folder).fact)
 
 
 def clean_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows whose paid and allowed amounts do not exceed the billed amount."""
     return analytics.clean_claims(_claims(spark, folder).fact)
 
 
 def place_of_service_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Unweighted means of cleaned rows by place of service."""
     return analytics.place_of_service_summary(clean_claims(spark, folder))
 
 
 def specialty_place_of_service_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Weighted payment-to-charge ratio per specialty and place of service."""
     star = _claims(spark, folder)
     return analytics.specialty_place_of_service_rates(star.fact, star.doctors)
 
@@ -312,10 +347,12 @@ def _written_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns, types and non-NULL counts of the written fact."""
     return profiling.table_profile(_written_fact(spark, folder))
 
 
 def null_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """NULLs per column of the written fact."""
     return profiling.null_counts(_written_fact(spark, folder))
 
 
@@ -333,55 +370,67 @@ def drop_empty_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows repeating another over every column but claim_id."""
     fact = _fact(spark, folder)
     return profiling.duplicate_rows(fact, [c for c in fact.columns if c != "claim_id"])
 
 
 def describe_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, deviation, min, exact quartiles and max of each measure."""
     return profiling.describe_numeric(_fact(spark, folder), MEASURE_COLUMNS)
 
 
 def approx_describe_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact count, mean, min and max with sketch-based quartiles of each measure."""
     return profiling.approx_describe_numeric(_fact(spark, folder), MEASURE_COLUMNS)
 
 
 def distinct_places_of_service(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct place-of-service values of the fact."""
     return quality.distinct_places_of_service(_fact(spark, folder))
 
 
 def rule_violation_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows breaking each per-service amount rule."""
     return quality.rule_violation_counts(_fact(spark, folder))
 
 
 def violation_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows paid above their billed amount, with provider and procedure codes."""
     star = _claims(spark, folder)
     return quality.violation_rows(star.fact, star.doctors, star.procedures)
 
 
 def cleaning_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept, removed and undecidable rows reconciled with the original count."""
     return quality.cleaning_reconciliation(_fact(spark, folder))
 
 
 def quarantine_invalid_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """Write rows by cleaning outcome; return the removed and undecidable ones."""
     star = _claims(spark, folder)
     return quality.quarantine_invalid_claims(star.fact, star.doctors, star.procedures,
                                              target=scratch_path(spark, "quarantine"))
 
 
 def collection_rate_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile of cleaned rows' paid-to-billed ratio."""
     return quality.collection_rate_profile(clean_claims(spark, folder))
 
 
 def sentinel_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned rows billed at the placeholder amount 99,999.99."""
     star = _claims(spark, folder)
     return quality.sentinel_rows(analytics.clean_claims(star.fact), star.doctors, star.procedures)
 
 
 def retained_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """What cleaning keeps on purpose: zero-paid, largest count, placeholder-billed."""
     return quality.retained_anomalies(clean_claims(spark, folder))
 
 
 def rate_cross_check(spark: SparkSession, folder: str) -> DataFrame:
+    """The mean row rate per place of service via the DataFrame API and via SQL."""
     return quality.rate_cross_check(clean_claims(spark, folder))
 
 
@@ -420,35 +469,42 @@ def claims_quality_notebook(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline measures as numbers for the dashboard."""
     return reports.kpi_summary(_fact(spark, folder))
 
 
 def payments_by_department(spark: SparkSession, folder: str) -> DataFrame:
+    """Amount paid per department bucket."""
     star = _claims(spark, folder)
     return reports.payments_by_department(star.fact, star.departments)
 
 
 def department_slice(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows of the Diagnostics bucket."""
     star = _claims(spark, folder)
     return reports.department_slice(star.fact, star.departments)
 
 
 def worst_collection_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifteen specialties with the lowest numeric weighted rate."""
     star = _claims(spark, folder)
     return reports.worst_collection_rates(star.fact, star.doctors)
 
 
 def payments_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Amount paid per provider city."""
     star = _claims(spark, folder)
     return reports.payments_by_city(star.fact, star.doctors)
 
 
 def city_paid_vs_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Paid and weighted rate per city, no threshold."""
     star = _claims(spark, folder)
     return reports.city_paid_vs_rate(star.fact, star.doctors)
 
 
 def top_billers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten providers paid the most overall, ties kept."""
     star = _claims(spark, folder)
     return reports.top_billers(star.fact, star.doctors)
 
