@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import os
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -58,7 +59,13 @@ def model(spark: SparkSession, folder: str) -> StarSchema:
     s = staging(spark, folder)
     key = _input_key(spark, folder, s)
     if key not in _MODELS:
-        _MODELS[key] = build_model(s.medicare, s.hospitals, s.icd10, store=store_table)
+        star = build_model(s.medicare, s.hospitals, s.icd10, store=store_table)
+        # Store the fact once too, so questions scan it instead of repeating
+        # the lookups. With repeated dimension keys it stays lazy: jobs that
+        # need it fail by rule, and the audits can still report the keys.
+        if quality.fact_buildable(star):
+            star = replace(star, fact=store_table(star.fact, "fact_claims"))
+        _MODELS[key] = star
     return _MODELS[key]
 
 
