@@ -182,18 +182,32 @@ def build_star_schema(spark: SparkSession, folder: str, target: str | None = Non
 
     Dimensions are written first; the constraint audit of the dimensions runs
     on them and a repeated provider or procedure key stops the job before the
-    fact is written. `constraint_violations` audits the fact as well.
+    fact is written. `constraint_violations` audits the fact as well. Unless
+    this session already built the model, the procedure and department
+    dimensions and the fact are written straight to `target` (no second copy)
+    and the written tables become the session's model.
     """
     target = target or scratch_path(spark, "star")
     s = staging(spark, folder)
-    star = model(spark, folder)
-    dims = [n for n in MODEL_TABLES if n != "fact_claims"]
+    key = _input_key(spark, folder, s)
+    if key in _MODELS:
+        star, in_target = _MODELS[key], []
+    else:
+        def store_here(df: DataFrame, name: str) -> DataFrame:
+            if name in ("dim_procedures", "dim_departments"):
+                return tables.write_table(df, target, name)
+            return store_table(df, name)
+
+        star = build_model(s.medicare, s.hospitals, s.icd10, store=store_here)
+        in_target = ["dim_procedures", "dim_departments"]
+    dims = [n for n in MODEL_TABLES if n != "fact_claims" and n not in in_target]
     written = tables.write_star_schema(star, target, tables=dims)
-    dim_audit = quality.constraint_violations(written, tables=dims)
+    dim_audit = quality.constraint_violations(written, tables=[n for n in MODEL_TABLES if n != "fact_claims"])
     quality.check_blocking_rules(dim_audit)
     for r in dim_audit.where(F.col("violations") > 0).collect():
         log.warning("constraint violation %s %s: %s", r["table_name"], r["rule"], r["violations"])
     written = tables.write_star_schema(written, target, tables=["fact_claims"])
+    _MODELS.setdefault(key, written)
     return quality.model_row_counts(written)
 
 

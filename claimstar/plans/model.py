@@ -389,7 +389,7 @@ def build_model(
         # submitting them together lets Spark fill idle cores.
         with ThreadPoolExecutor(max_workers=3) as pool:
             futures = [
-                pool.submit(store, number_doctors(doctor_groups(prepared)), "dim_doctors"),
+                pool.submit(store, number_doctors(doctor_groups(prepared)), "doctor_groups"),
                 pool.submit(store, number_procedures(procedure_groups(prepared)), "dim_procedures"),
                 pool.submit(store, number_departments(department_groups(prepared)), "dim_departments"),
             ]
