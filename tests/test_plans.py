@@ -37,3 +37,9 @@ def test_fact_scan_reads_only_needed_columns(spark, sample_dir):
 
     plan = prepare_lines(lines).select("claim_id", "paid_amount")._jdf.queryExecution().executedPlan().toString()
     assert "ruca_desc" not in plan and "street1" not in plan
+
+
+def test_questions_scan_the_stored_fact(spark, sample_dir):
+    star = jobs.model(spark, sample_dir)
+    plan = _plan(analytics.specialty_collection_rate(star.fact, star.doctors))
+    assert "_lookup_key" not in plan and "_sk_part" not in plan
