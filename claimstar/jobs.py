@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimstar.operators import profiling
+from claimstar.operators.joins import MAX_BROADCAST_ROWS
 from claimstar.operators.keys import assign_surrogate_keys as _number
 from claimstar.plans import analytics, quality, reports
 from claimstar.plans import model as _model
@@ -47,7 +48,19 @@ def _input_key(spark: SparkSession, folder: str, s: tables.Staging) -> tuple:
     # A digest of the file list keeps the key small however many files there are.
     files = sorted(s.medicare.inputFiles() + s.hospitals.inputFiles() + s.icd10.inputFiles())
     digest = hashlib.sha256("\n".join(files).encode("utf-8")).hexdigest()
-    return (spark.sparkContext.applicationId, folder, digest)
+    settings = tuple(sorted(model_settings(spark).items()))
+    return (spark.sparkContext.applicationId, folder, digest, settings)
+
+
+def model_settings(spark: SparkSession) -> dict:
+    """Model-build settings from the session configuration:
+    claimstar.lookup.maxBroadcastRows (row limit for broadcasting a dimension
+    lookup) and claimstar.lookup.hotShare (share of all lines above which a
+    provider's lines are joined by broadcast when the lookup is shuffled)."""
+    return {
+        "max_broadcast_rows": int(spark.conf.get("claimstar.lookup.maxBroadcastRows", str(MAX_BROADCAST_ROWS))),
+        "hot_share": float(spark.conf.get("claimstar.lookup.hotShare", "0.001")),
+    }
 
 
 def model(spark: SparkSession, folder: str) -> StarSchema:
@@ -59,7 +72,7 @@ def model(spark: SparkSession, folder: str) -> StarSchema:
     s = staging(spark, folder)
     key = _input_key(spark, folder, s)
     if key not in _MODELS:
-        star = build_model(s.medicare, s.hospitals, s.icd10, store=store_table)
+        star = build_model(s.medicare, s.hospitals, s.icd10, store=store_table, **model_settings(spark))
         # Store the fact once too, so questions scan it instead of repeating
         # the lookups. With repeated dimension keys it stays lazy: jobs that
         # need it fail by rule, and the audits can still report the keys.
@@ -198,7 +211,7 @@ def build_star_schema(spark: SparkSession, folder: str, target: str | None = Non
                 return tables.write_table(df, target, name)
             return store_table(df, name)
 
-        star = build_model(s.medicare, s.hospitals, s.icd10, store=store_here)
+        star = build_model(s.medicare, s.hospitals, s.icd10, store=store_here, **model_settings(spark))
         in_target = ["dim_procedures", "dim_departments"]
     dims = [n for n in MODEL_TABLES if n != "fact_claims" and n not in in_target]
     written = tables.write_star_schema(star, target, tables=dims)

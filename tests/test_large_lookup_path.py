@@ -54,3 +54,21 @@ def test_shuffle_path_matches_broadcast_path(spark, sample_dir):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_session_settings_choose_the_shuffle_path(spark, sample_dir):
+    expected = sorted(tuple(r) for r in jobs.specialty_collection_rate(spark, sample_dir).collect())
+    keys = {"claimstar.lookup.maxBroadcastRows": "0", "claimstar.lookup.hotShare": "0.05",
+            "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k, v in keys.items():
+            spark.conf.set(k, v)
+        got = sorted(tuple(r) for r in jobs.specialty_collection_rate(spark, sample_dir).collect())
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert got == expected
