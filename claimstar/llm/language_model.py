@@ -27,6 +27,8 @@ CLASSES, MEMBERS, HIDDEN = 32, 32, 24
 #: Documents that run side by side, and words between two weight updates of each.
 LANES, WINDOW = 256, 16
 RATE = 0.05
+#: Training reads a longer document as several, side by side.
+PIECE = 1024
 #: Counts of words with at least one in so many of all tokens travel with the
 #: model. There can't be more such words than this; the rest are joined.
 LOOKUP = 1 << 18
@@ -197,6 +199,14 @@ def _tokens(texts: Iterator[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(parts or [np.empty(0, np.uint64)]), np.array([len(p) for p in parts], np.int64)
 
 
+def _pieces(lengths: np.ndarray) -> np.ndarray:
+    """Lengths of consecutive documents after cutting them into pieces."""
+    parts = -(-lengths // PIECE)
+    out = np.full(parts.sum(), PIECE)
+    out[np.cumsum(parts) - 1] = lengths - (parts - 1) * PIECE
+    return out
+
+
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Place of each wanted value in sorted keys, and whether it is there."""
     at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
@@ -224,8 +234,7 @@ class LanguageModel:
     def __init__(self, counts: DataFrame):
         """counts: word and n of all training tokens."""
         self.tokens, self.kinds = (int(x or 0) for x in counts.agg(F.sum("n"), F.count("*")).first())
-        self.rare = F.col("n") * LOOKUP < self.tokens
-        common = counts.filter(~self.rare).toArrow()
+        common = counts.filter(~self.is_rare()).toArrow()
         words = common["word"].to_numpy().view(np.uint64)
         n = common["n"].to_numpy()
         # The end token always leads, also where nothing was counted.
@@ -241,6 +250,10 @@ class LanguageModel:
         self.others = max(1, self.tokens - int(n[frequent].sum()) + self.kinds - len(frequent) + 1)
         self.network = Network.from_counts(n[frequent], self.others)
 
+    def is_rare(self) -> Column:
+        """Whether a counted word is left to the join."""
+        return F.col("n") * LOOKUP < self.tokens
+
     def numbers(self, words: np.ndarray) -> np.ndarray:
         at, known = _find(self.words, words)
         return np.where(known, self.number[at], Network.OTHER)
@@ -249,7 +262,7 @@ class LanguageModel:
         net, squares, n = Network(self.network.weights.copy()), np.zeros(_SIZE, np.float32), 0
         for batch in batches:
             words, lengths = _tokens(column_values(batch, "text"))
-            net.read(self.numbers(words), lengths, squares)
+            net.read(self.numbers(words), _pieces(lengths), squares)
             n += len(words)
         if n:
             yield pa.RecordBatch.from_arrays(
@@ -314,7 +327,7 @@ def score_documents(docs: DataFrame, held_out: Column | None = None) -> DataFram
         rows.mapInArrow(model.score, "doc_id long, held_out boolean, n_tokens long, known long, weight double, logs double, rare array<long>")
         .withColumn("row", F.monotonically_increasing_id()), "scored")
     # A word without a count adds log10(0 + 1), so only words with one matter.
-    rare = (scored.select("row", F.explode("rare").alias("word")).join(counts.filter(model.rare), "word")
+    rare = (scored.select("row", F.explode("rare").alias("word")).join(counts.filter(model.is_rare()), "word")
             .groupBy("row").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1.0)).alias("rare_weight")))
     more = F.coalesce("rare_weight", F.lit(0.0))
     base = F.col("weight") + more - F.col("n_tokens") * F.lit(float(np.log10(model.tokens + model.kinds + 1)))
