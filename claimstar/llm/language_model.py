@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from claimstar.llm.text import column_values, read_documents, text_or_empty, word_hashes
 from claimstar.session import store_table
 
-CLASSES, MEMBERS, HIDDEN = 32, 32, 24
+CLASSES, MEMBERS, HIDDEN = 32, 32, 16
 #: Documents that run side by side, and words between two weight updates of each.
 LANES, WINDOW = 256, 16
 RATE = 0.05
@@ -75,9 +75,19 @@ def side_by_side(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.concatenate([[0], np.cumsum(np.bincount(step))])
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
+def _choose(weights: np.ndarray, states: np.ndarray, chosen: np.ndarray, learn: bool):
+    """Log-probability of each state's chosen output; to learn, also the error of
+    every output. Outputs run down and states across, which sums fastest."""
+    logits = weights.T @ states.T
+    logits -= logits.max(0)
+    at = np.arange(len(chosen))
+    found = logits[chosen, at]
+    np.exp(logits, out=logits)
+    total = logits.sum(0)
+    if learn:
+        logits /= total
+        logits[chosen, at] -= 1
+    return found - np.log(total), logits
 
 
 class Network:
@@ -104,44 +114,51 @@ class Network:
             net.layers["classes"][-1] = np.maximum(np.log(np.append(counts.sum(1), others)), -50)
         return net
 
-    def _forward(self, x: np.ndarray, opens: np.ndarray, steps: np.ndarray, h: np.ndarray):
+    def _forward(self, x: np.ndarray, opens: np.ndarray, steps: np.ndarray, h: np.ndarray, keep: bool):
         """States after each token of a window, and what the way back needs."""
         w, u = self.layers["inputs"][x], self.layers["state"]
         out, trace = np.ones((len(x), HIDDEN + 1), np.float32), []
+        go = (~opens).astype(np.float32)[:, None]
         for a, b in zip(steps[:-1], steps[1:]):
-            h = h[: b - a] * ~opens[a:b, None]
+            h = h[: b - a] * go[a:b]
             own = h @ u
-            gates = 1 / (1 + np.exp(-(w[a:b, : 2 * HIDDEN] + own[:, : 2 * HIDDEN])))
-            z, r = gates[:, :HIDDEN], gates[:, HIDDEN:]
-            new = np.tanh(w[a:b, 2 * HIDDEN :] + r * own[:, 2 * HIDDEN :])
-            trace.append((h, z, r, new, own[:, 2 * HIDDEN :]))
-            h = new + z * (h - new)
+            gates = own[:, : 2 * HIDDEN] + w[a:b, : 2 * HIDDEN]
+            # Beyond 80, the logistic function is 0 in single precision anyway.
+            np.minimum(np.negative(gates, out=gates), 80, out=gates)
+            np.exp(gates, out=gates)
+            gates += 1
+            np.reciprocal(gates, out=gates)
+            z, r, own = gates[:, :HIDDEN], gates[:, HIDDEN:], own[:, 2 * HIDDEN :]
+            new = r * own
+            new += w[a:b, 2 * HIDDEN :]
+            np.tanh(new, out=new)
+            if keep:
+                trace.append((h, z, r, new, own))
+            h = h - new
+            h *= z
+            h += new
             out[a:b, :HIDDEN] = h
         return out, trace, h
 
     def _outputs(self, states: np.ndarray, y: np.ndarray, slopes: dict | None):
         """Log-probability of each next word; with `slopes`, also their slope by state."""
-        kind, rows = y // MEMBERS, np.arange(len(y))
-        logs = _log_softmax(states @ self.layers["classes"])
-        found, back = logs[rows, kind], None
-        if slopes is not None:
-            error = np.exp(logs)
-            error[rows, kind] -= 1
-            slopes["classes"] += states.T @ error
-            back = error @ self.layers["classes"].T
+        kind, learn = y // MEMBERS, slopes is not None
+        found, error = _choose(self.layers["classes"], states, kind, learn)
+        back = None
+        if learn:
+            slopes["classes"] += (error @ states).T
+            back = error.T @ self.layers["classes"].T
         order = np.argsort(kind, kind="stable")
         ends = np.searchsorted(kind[order], np.arange(CLASSES + 1))
         for k in range(CLASSES):
             at = order[ends[k] : ends[k + 1]]
             if len(at):
-                own, member, rows = states[at], y[at] % MEMBERS, np.arange(len(at))
-                logs = _log_softmax(own @ self.layers["members"][k])
-                found[at] += logs[rows, member]
-                if slopes is not None:
-                    error = np.exp(logs)
-                    error[rows, member] -= 1
-                    slopes["members"][k] += own.T @ error
-                    back[at] += error @ self.layers["members"][k].T
+                own, weights = states[at], self.layers["members"][k]
+                logs, error = _choose(weights, own, y[at] % MEMBERS, learn)
+                found[at] += logs
+                if learn:
+                    slopes["members"][k] += (error @ own).T
+                    back[at] += error.T @ weights.T
         return found, back
 
     def _backward(self, x, opens, steps, trace, back, slopes) -> None:
@@ -179,7 +196,7 @@ class Network:
             part = steps[t : t + WINDOW + 1]
             at, part = order[part[0] : part[-1]], part - part[0]
             x, first = before[at], opens[at]
-            states, trace, h = self._forward(x, first, part, h)
+            states, trace, h = self._forward(x, first, part, h, squares is not None)
             if squares is None:
                 out[at], _ = self._outputs(states, words[at], None)
                 continue
