@@ -105,7 +105,7 @@ class LanguageModel:
         for a, b in pairs:
             rows = (own == names[a]) | (own == names[b])
             weights.append(train_machine(vectors[rows], np.where(own[rows] == names[a], 1.0, -1.0)))
-        return names, pairs, np.array(weights, np.float32).reshape(len(pairs), -1)
+        return names, pairs, np.array(weights, np.float32).reshape(len(pairs), SLOTS + 1)
 
     @staticmethod
     def _vote(machines, vector: np.ndarray) -> tuple[str, float]:

@@ -134,7 +134,8 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     count = docs.count()
     runs = max(1, min(most, count // ROWS_PER_RUN))
     cuts = docs.stat.approxQuantile("doc_id", [k / runs for k in range(1, runs)], 0.1 / runs) if runs > 1 else []
-    splits = [-float("inf"), *sorted(set(cuts)), float("inf")]
+    # The zero cut serves tables of one run, as there have to be two ranges.
+    splits = [-float("inf"), *sorted(set(cuts) or {0.0}), float("inf")]
     ranged = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
     ranged = (Bucketizer(splits=splits, inputCol="id", outputCol="range", handleInvalid="keep")
               .transform(ranged.withColumn("id", F.col("doc_id").cast("double")))
