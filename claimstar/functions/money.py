@@ -81,9 +81,16 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return F.try_divide(col(numerator).cast("double"), col(denominator).cast("double"))
 
 
-def percent(numerator: Column | str, denominator: Column | str, places: int = 1) -> Column:
-    """Percentage rounded half away from zero; adding 0.0 turns -0.0 into 0.0."""
-    return F.round(ratio(numerator, denominator) * 100, places) + F.lit(0.0)
+def percent(numerator: Column | str, denominator: Column | str) -> Column:
+    """Percentage of two amounts in whole cents, rounded half away from zero to
+    one decimal; NULL when either is NULL or the denominator is zero.
+
+    Whole-number division keeps exact halves exact: 45 of 10,000 gives 0.5.
+    """
+    over, under = ((F.abs(col(c).cast("decimal(30,2)")) * 100).cast("decimal(32,0)") for c in (numerator, denominator))
+    tenths = F.call_function("div", over * 2000 + under, F.nullif(under * 2, F.lit(0)))
+    sign = F.when((col(numerator) < 0) != (col(denominator) < 0), -1).otherwise(1)
+    return sign * tenths / 10 + F.lit(0.0)
 
 
 def dollars_text(total: Column | str) -> Column:

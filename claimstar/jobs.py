@@ -10,7 +10,6 @@ tables put them in a new folder under the session's checkpoint folder.
 
 from __future__ import annotations
 
-import hashlib
 import logging
 import os
 from dataclasses import replace
@@ -36,20 +35,20 @@ def staging(spark: SparkSession, folder: str) -> tables.Staging:
     return tables.read_staging(spark, folder)
 
 
-# Built models of this process, one per Spark application, folder and input
-# file list. The prepared lines and claims dimensions behind them are stored
-# in the checkpoint folder, so later jobs on the same input reuse them instead
-# of parsing the raw text again. A rewritten table gets new part files, hence
-# a new key.
+# Built models of this process, one per Spark application, folder and state of
+# the input files. The prepared lines and claims dimensions behind them are
+# stored in the checkpoint folder, so later jobs on the same input reuse them
+# instead of parsing the raw text again.
 _MODELS: dict[tuple, StarSchema] = {}
 
 
-def _input_key(spark: SparkSession, folder: str, s: tables.Staging) -> tuple:
-    # A digest of the file list keeps the key small however many files there are.
-    files = sorted(s.medicare.inputFiles() + s.hospitals.inputFiles() + s.icd10.inputFiles())
-    digest = hashlib.sha256("\n".join(files).encode("utf-8")).hexdigest()
-    settings = tuple(sorted(model_settings(spark).items()))
-    return (spark.sparkContext.applicationId, folder, digest, settings)
+def _input_key(spark: SparkSession, folder: str) -> tuple:
+    """What identifies an input: the paths, sizes and times of its files, summed
+    up on the executors without reading their contents."""
+    files = (spark.read.format("binaryFile").load([f"{folder}/{name}.parquet" for name, _ in tables.STAGING_FILES.values()])
+             .select(F.xxhash64("path", "length", "modificationTime").alias("file")))
+    state = tuple(files.agg(F.count("*"), F.bit_xor("file"), F.bit_xor(F.xxhash64("file", F.lit(1)))).first())
+    return (spark.sparkContext.applicationId, folder, state, tuple(sorted(model_settings(spark).items())))
 
 
 def model_settings(spark: SparkSession) -> dict:
@@ -70,7 +69,7 @@ def model(spark: SparkSession, folder: str) -> StarSchema:
     refer to them) and stay lazy until a job reads them.
     """
     s = staging(spark, folder)
-    key = _input_key(spark, folder, s)
+    key = _input_key(spark, folder)
     if key not in _MODELS:
         star = build_model(s.medicare, s.hospitals, s.icd10, store=store_table, **model_settings(spark))
         # Store the fact once too, so questions scan it instead of repeating
@@ -193,34 +192,21 @@ def write_star_schema(spark: SparkSession, folder: str) -> DataFrame:
 def build_star_schema(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Build, audit and write the star schema; report each table's rows.
 
-    Dimensions are written first; the constraint audit of the dimensions runs
-    on them and a repeated provider or procedure key stops the job before the
-    fact is written. `constraint_violations` audits the fact as well. Unless
-    this session already built the model, the procedure and department
-    dimensions and the fact are written straight to `target` (no second copy)
-    and the written tables become the session's model.
+    An earlier fact in `target` is emptied first, as its keys would point into
+    the new dimensions. The dimensions are then written and audited, and a
+    repeated provider or procedure key stops the job before the fact is written.
+    `constraint_violations` audits the fact as well. The session's model stays in
+    its own folder, so `target` can be built again or from other input.
     """
     target = target or scratch_path(spark, "star")
-    s = staging(spark, folder)
-    key = _input_key(spark, folder, s)
-    if key in _MODELS:
-        star, in_target = _MODELS[key], []
-    else:
-        def store_here(df: DataFrame, name: str) -> DataFrame:
-            if name in ("dim_procedures", "dim_departments"):
-                return tables.write_table(df, target, name)
-            return store_table(df, name)
-
-        star = build_model(s.medicare, s.hospitals, s.icd10, store=store_here, **model_settings(spark))
-        in_target = ["dim_procedures", "dim_departments"]
-    dims = [n for n in MODEL_TABLES if n != "fact_claims" and n not in in_target]
-    written = tables.write_star_schema(star, target, tables=dims)
+    star = model(spark, folder)
+    tables.write_table(spark.createDataFrame([], MODEL_TABLES["fact_claims"]), target, "fact_claims")
+    written = tables.write_star_schema(star, target, tables=[n for n in MODEL_TABLES if n != "fact_claims"])
     dim_audit = quality.constraint_violations(written, tables=[n for n in MODEL_TABLES if n != "fact_claims"])
     quality.check_blocking_rules(dim_audit)
     for r in dim_audit.where(F.col("violations") > 0).collect():
         log.warning("constraint violation %s %s: %s", r["table_name"], r["rule"], r["violations"])
     written = tables.write_star_schema(written, target, tables=["fact_claims"])
-    _MODELS.setdefault(key, written)
     return quality.model_row_counts(written)
 
 

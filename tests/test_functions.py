@@ -51,6 +51,12 @@ def test_display_formats(spark):
     assert [tuple(r) for r in rows] == [("$1,235", "7.5%"), ("$-40", "30.0%"), (None, None), ("$0", "0.0%")]
 
 
+def test_percent_rounds_exact_halves_away_from_zero(spark):
+    rows = [(Decimal(a), Decimal(b)) for a, b in (("45", "10000"), ("-45", "10000"), ("1.15", "100"), ("0", "-3"), ("2", "3"))]
+    df = spark.createDataFrame([*rows, (None, Decimal(1))], "a decimal(38,2), b decimal(38,2)")
+    assert [r[0] for r in df.select(percent("a", "b")).collect()] == [0.5, -0.5, 1.2, 0.0, 66.7, None]
+
+
 def test_percent_is_null_on_zero_denominator(spark):
     df = spark.createDataFrame([(Decimal("1.00"), Decimal("0.00")), (Decimal("1.00"), Decimal("3.00"))],
                                "a decimal(12,2), b decimal(12,2)")
