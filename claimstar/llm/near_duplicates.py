@@ -3,8 +3,10 @@
 1. Every text becomes the set of its five-word shingles and a MinHash signature.
    Texts with equal sets are one node from then on.
 2. Nodes that agree in a band of their signatures are candidates. A band's
-   bucket first compares its members with its smallest and largest id. Only
-   members that are still in different components are compared with each other.
+   bucket first compares its members with its smallest and largest id. While
+   members are still in different components, ever more of them, in a random
+   order, are compared with the whole bucket. A large group of near copies soon
+   is one component, so its pairs are never all listed.
 3. Signatures are compared batch by batch. A pair is given up once the posterior
    probability of reaching the threshold is below the chosen miss probability.
 4. The survivors' whole shingle sets decide.
@@ -32,8 +34,10 @@ HASHES = BANDS * BAND_ROWS
 SHARED, OF = 75, 100
 MISS = 1e-6
 BATCH = 16
-#: Members of a bucket that are compared with as many others at a time.
+#: Members of a bucket that one task compares with the bucket's pivots.
 BLOCK = 500
+#: Pivots of a bucket in the first turn, and the growth of their number.
+PIVOTS = 8
 
 _RANDOM = np.random.default_rng(8)
 _FACTORS = _RANDOM.integers(1, 2**32, HASHES, dtype=np.uint32) | np.uint32(1)
@@ -104,14 +108,13 @@ def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.select(["a", "b"]).take(pa.array(keep))
 
 
-def _likely_in_block(rows: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of one bucket's members that lie in different components."""
+def _likely_with_pivots(rows: pd.DataFrame) -> pd.DataFrame:
+    """Pairs of a pivot and a member of one bucket's block that lie in different components."""
     signatures = _signatures(rows["signature"])
-    nodes, component, block = (rows[c].to_numpy() for c in ("node", "component", "block"))
-    first, second = rows["first"].iloc[0], rows["second"].iloc[0]
-    others, found = np.flatnonzero(block == second), []
-    for i in np.flatnonzero(block == first):
-        j = others[(component[others] != component[i]) & ((nodes[others] > nodes[i]) if first == second else True)]
+    nodes, component, pivot = (rows[c].to_numpy() for c in ("node", "component", "pivot"))
+    members, found = np.flatnonzero(~pivot), []
+    for i in np.flatnonzero(pivot):
+        j = members[component[members] != component[i]]
         j = j[may_match(np.broadcast_to(signatures[i], (len(j), HASHES)), signatures[j])]
         found += [(nodes[i], n) for n in nodes[j]]
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
@@ -150,6 +153,33 @@ def _confirm(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return store_table(_with_both(pairs, sets, "shingles").mapInArrow(_linked, "a long, b long"), "links")
 
 
+def _open_buckets(shared: DataFrame, found: DataFrame, done: int) -> DataFrame:
+    """Members of buckets that may still join two components.
+
+    A member's turn is its place in a random order of its bucket. Those before
+    `done` have been compared with the whole bucket. Up to three members were all
+    compared with each other through the smallest and the largest.
+    """
+    place = F.pmod(F.xxhash64("node", F.lit(1)), F.lit(1 << 30)) / (1 << 30)
+    waiting = (shared.filter("members > 3").withColumn("turn", place * F.col("members")).filter(F.col("turn") >= done)
+               .join(found, shared["node"] == found["id"], "left")
+               .select("band", "members", "node", "turn", F.coalesce("component", "node").alias("component")))
+    split = waiting.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
+    return waiting.join(split, "band", "left_semi")
+
+
+def _pivot_pairs(open_rows: DataFrame, nodes: DataFrame, upto: int) -> DataFrame:
+    """Likely pairs between the members whose turn comes before `upto` and their buckets."""
+    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    own = F.array(F.struct(F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block"), F.lit(False).alias("pivot")))
+    every = F.transform(F.sequence(F.lit(0), blocks - 1), lambda b: F.struct(b.alias("block"), F.lit(True).alias("pivot")))
+    dealt = (open_rows.withColumn("to", F.explode(F.when(F.col("turn") < upto, F.concat(own, every)).otherwise(own)))
+             .join(nodes.select("node", "signature"), "node")
+             .select("band", "to.block", "to.pivot", "node", "component", "signature"))
+    return (dealt.groupBy("band", "block").applyInPandas(_likely_with_pivots, "a long, b long")
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents that share at least 75 % of their five-word shingles.
 
@@ -175,22 +205,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
              .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
     links = _confirm(_with_both(pairs, nodes, "signature").mapInArrow(_likely, "a long, b long"), docs)
 
-    # Buckets of three or more may hold links between members that neither end has.
     found = components(links)
-    placed = (shared.filter("members > 2").join(found, shared["node"] == found["id"], "left")
-              .select("band", "members", "node", F.coalesce("component", "node").alias("component")))
-    split = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
-    open_rows = store_table(placed.join(split, "band", "left_semi"), "open_buckets")
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    block = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    paired = (open_rows.join(nodes.select("node", "signature"), "node")
-              .select("band", "node", "component", "signature", block.alias("block"), blocks.alias("blocks"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")}))
-    more = (paired.groupBy("band", "first", "second").applyInPandas(_likely_in_block, "a long, b long")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    if not open_rows.isEmpty():
-        found = components(links.union(_confirm(more, docs)))
+    done, upto = 0, PIVOTS
+    while True:
+        open_rows = store_table(_open_buckets(shared, found, done), "open_buckets")
+        if open_rows.isEmpty():
+            break
+        links = _confirm(_pivot_pairs(open_rows, nodes, upto), docs)
+        if not links.isEmpty():
+            found = components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).union(links))
+        done, upto = upto, upto * PIVOTS
 
     classes = nodes.select("digest", "node").join(found, nodes["node"] == found["id"], "left").select(
         "digest", F.coalesce("component", "node").alias("component"))

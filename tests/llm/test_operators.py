@@ -58,6 +58,22 @@ def test_near_duplicates_link_from_three_quarters(make_docs, prose):
     assert found[9][1] == (5 if shared[5, 9] >= 0.75 else 9)
 
 
+def test_large_group_of_near_copies_links_like_all_pairs(make_docs, prose):
+    # Copies with one changed word mostly link only where the changes are close together.
+    words = prose(13, 64).split()
+    places = [*range(5, 25), *range(35, 59)]
+    texts = {i: words[: places[i % 44]] + [f"new{i}"] + words[places[i % 44] + 1 :] for i in range(1, 180)}
+    least = {i: i for i in texts}
+    for i in texts:
+        for j in texts:
+            if i < j and least[i] != least[j] and _jaccard(texts[i], texts[j]) >= 0.75:
+                low, high = sorted((least[i], least[j]))
+                least = {k: low if v == high else v for k, v in least.items()}
+    assert len(set(least.values())) == 2
+    found = near_duplicates(make_docs([(i, " ".join(t), "a") for i, t in texts.items()])).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == least
+
+
 def _jaccard(a: list[str], b: list[str]) -> float:
     a, b = ({tuple(x[k : k + 5]) for k in range(len(x) - 4)} for x in (a, b))
     return len(a & b) / len(a | b)
