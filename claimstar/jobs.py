@@ -359,27 +359,20 @@ def _fact(spark: SparkSession, folder: str) -> DataFrame:
     return _claims(spark, folder).fact
 
 
-def _written_fact(spark: SparkSession, folder: str) -> DataFrame:
-    target = scratch_path(spark, "star")
-    star = _claims(spark, folder)
-    tables.write_star_schema(star, target, tables=["fact_claims"])
-    return tables.read_modelled_table(spark, target, "fact_claims")
-
-
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Columns, types and non-NULL counts of the written fact."""
-    return profiling.table_profile(_written_fact(spark, folder))
+    """Columns, types and non-NULL counts of the stored fact."""
+    return profiling.table_profile(_fact(spark, folder))
 
 
 def null_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """NULLs per column of the written fact."""
-    return profiling.null_counts(_written_fact(spark, folder))
+    """NULLs per column of the stored fact."""
+    return profiling.null_counts(_fact(spark, folder))
 
 
 def drop_empty_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Columns kept after dropping all-NULL ones, with a five-row preview of
     the narrowed table logged as a side output."""
-    fact = _written_fact(spark, folder)
+    fact = _fact(spark, folder)
     empty = set(profiling.empty_columns(fact)) | {"hospital_id"}
     kept = [c for c in fact.columns if c not in empty]
     narrowed = fact.select(*kept)

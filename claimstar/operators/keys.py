@@ -6,11 +6,6 @@ within each bucket by a window, and shifted by the sizes of the buckets before
 them. Buckets come from the data, not from the physical partitioning, so the
 keys stay dense and unique however the input is partitioned and if a stage is
 recomputed.
-
-`number_scan_rows` numbers the rows of a file scan (or a checkpoint) by their
-position, with no shuffle at all: row position within a scan split plus the
-sizes of the splits before it. It is used for the claims fact, whose size makes
-a shuffle just for numbering too costly.
 """
 
 from __future__ import annotations
@@ -18,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BUCKET, _POS, _OFFSET, _SIZE, _PART = "_sk_bucket", "_sk_pos", "_sk_offset", "_sk_size", "_sk_part"
+_BUCKET, _POS, _OFFSET, _SIZE = "_sk_bucket", "_sk_pos", "_sk_offset", "_sk_size"
 
 
 def _bucket_count(df: DataFrame) -> int:
@@ -28,7 +23,7 @@ def _bucket_count(df: DataFrame) -> int:
 def _offsets(sizes: DataFrame, key: str) -> DataFrame:
     """Cumulative sizes of the groups before each group.
 
-    `sizes` has one row per bucket or split, so this window over all of them
+    `sizes` has one row per bucket, so this window over all of them
     handles a bounded number of rows, never the data itself.
     """
     before = Window.orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
@@ -62,23 +57,3 @@ def assign_surrogate_keys(
         *[F.col(c) for c in cols],
         (F.col(_OFFSET) + F.col(_POS)).cast("long").alias(key_col),
     )
-
-
-def number_scan_rows(df: DataFrame, key_col: str) -> DataFrame:
-    """Append `key_col` = the row's 1-based position in a deterministic scan.
-
-    `df` must be a file scan or a checkpoint, possibly with row-wise
-    projections: its split layout and row order must repeat on every
-    evaluation, which holds for Parquet, CSV and text scans and for
-    checkpoints. Each split's size is counted by a column-free scan; the
-    offsets table has one row per split.
-    """
-    part = F.spark_partition_id()
-    position = F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)
-    tagged = df.withColumn(_PART, part).withColumn(_POS, position)
-    sizes = df.select(part.alias(_PART)).groupBy(_PART).agg(F.count(F.lit(1)).alias(_SIZE))
-    offsets = _offsets(sizes, _PART)
-    return tagged.join(F.broadcast(offsets), _PART).select(
-        *[F.col(c) for c in df.columns],
-        (F.col(_OFFSET) + F.col(_POS) + 1).cast("long").alias(key_col),
-    )

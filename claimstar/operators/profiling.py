@@ -62,10 +62,10 @@ def null_counts(df: DataFrame) -> DataFrame:
 
 
 def duplicate_rows(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
-    """One row: duplicates = rows minus distinct rows over `subset` (NULL
-    equals NULL). Map-side partial counts collapse repeated rows before the
+    """One row: duplicates = rows minus distinct rows over `subset` (default:
+    every column but claim_id; NULL equals NULL). Map-side partial counts collapse repeated rows before the
     shuffle, so a row repeated a billion times moves as one count."""
-    cols = subset or df.columns
+    cols = subset or [c for c in df.columns if c != "claim_id"]
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     return counted.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("duplicates"))
 

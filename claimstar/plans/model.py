@@ -5,7 +5,7 @@ aggregation, so only one row per group and task crosses the shuffle, and a hot
 provider costs no more than any other. Text is grouped case-insensitively and
 shown as each group's largest spelling. The fact swaps the lines' natural keys
 for surrogate keys through size-checked lookups, cleans counts and amounts,
-and numbers claims by their position in the staging scan.
+and gives each line an id of its own.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from claimstar import rules
 from claimstar.functions import fold, parse_amount, parse_count, parse_whole_number, trim_spaces
 from claimstar.operators.joins import MAX_BROADCAST_ROWS, join_lookup, unique_lookup
-from claimstar.operators.keys import assign_surrogate_keys, number_scan_rows
+from claimstar.operators.keys import assign_surrogate_keys
 from claimstar.session import scan_is_narrow
 from claimstar.schemas import (
     DIM_DEPARTMENTS,
@@ -142,14 +142,14 @@ def dim_hospitals(actions: DataFrame, state: str = rules.HOSPITAL_STATE,
 def prepare_lines(lines: DataFrame, spread: int | None = None) -> DataFrame:
     """Parse each staging line once into the typed columns the model needs.
 
-    `lines` must be the staging scan itself (a file scan or a checkpoint):
-    claim_id is the line's 1-based position in it (see number_scan_rows).
+    claim_id is unique, with gaps. It depends on how the scan is split, so store
+    the result where several steps refer to the same ids.
     Provider text is trimmed, codes and amounts parsed, and the lookup keys
     folded; every later step reads these columns instead of the raw text.
     spread: hash the numbered lines over this many partitions before parsing,
     for a scan with too few splits (one large row group) to parse in parallel.
     """
-    numbered = number_scan_rows(lines, "claim_id")
+    numbered = lines.withColumn("claim_id", F.monotonically_increasing_id())
     if spread:
         numbered = numbered.repartition(spread, "claim_id")
     return numbered.select(
@@ -329,8 +329,7 @@ def fact_from_prepared(
 
 def fact_claims(lines: DataFrame, doctors: DataFrame, procedures: DataFrame, departments: DataFrame,
                 max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Claims fact from staging lines (the staging scan itself) and the three
-    claims dimensions; claim_id is the line's position in the scan."""
+    """Claims fact from staging lines and the three claims dimensions."""
     return fact_from_prepared(prepare_lines(lines), doctors, procedures, departments, max_broadcast_rows)
 
 
@@ -369,7 +368,6 @@ def build_model(
 ) -> StarSchema:
     """Build the star schema from staging.
 
-    `lines` must be the staging scan itself (claim ids are scan positions).
     store: a function (df, name, spread_by=None) -> DataFrame that
     materialises the prepared lines and each numbered claims dimension once,
     such as `session.store_table`, so the raw text is parsed once and the

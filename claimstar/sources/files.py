@@ -4,12 +4,12 @@ Payer files arrive as comma-separated text with one header line and as a
 fixed-width code list. Every column is declared as text and bound by
 position; nothing is inferred, trimmed or cast. An empty field reads as ''
 and the marker \\N as NULL. Lines with too few or too many fields are kept
-(missing fields NULL) and reported separately.
+(missing fields read as '') and reported separately.
 
 Windows-1252 files are decoded through ISO-8859-1, the only single-byte
 charset Spark's readers accept, and then repaired (see functions.charset).
-Reading stays splittable: files are cut into line-aligned splits unless a
-quoted field holds a line break, which a first pass over the lines detects.
+Reading stays splittable: a file is cut into line-aligned splits unless one of
+its quoted fields holds a line break, which a first pass over the lines detects.
 """
 
 from __future__ import annotations
@@ -67,16 +67,17 @@ def staging_columns(raw: DataFrame, schema: T.StructType, windows_1252: bool) ->
     return raw.select(*[_field(F.col(f.name), windows_1252).alias(f.name) for f in schema.fields])
 
 
-def has_quoted_line_breaks(spark: SparkSession, paths: str | list[str]) -> bool:
-    """Whether some quoted field spans lines.
+def files_with_quoted_line_breaks(spark: SparkSession, paths: str | list[str]) -> list[str]:
+    """The files in which some quoted field spans lines.
 
     Inside a well-formed line quotes come in pairs (a doubled quote counts
     two), so a line with an odd number of '"' starts or ends a field that
-    holds a line break. One pass over the lines; the first hit ends it.
+    holds a line break.
     """
     line = F.col("value")
     quotes = F.length(line) - F.length(F.translate(line, '"', ""))
-    return spark.read.text(paths).where(quotes % 2 == 1).limit(1).count() > 0
+    found = spark.read.text(paths).where(quotes % 2 == 1).select("_metadata.file_path").distinct()
+    return [r[0] for r in found.collect()]
 
 
 def read_text_csv(
@@ -90,12 +91,17 @@ def read_text_csv(
 
     Fields may be double-quoted, with inner quotes doubled. Line ends may be
     LF or CRLF. multiline: whether quoted fields may hold line breaks; None
-    checks the files first and reads them split into line-aligned pieces
-    unless some field does (multi-line parsing reads each file whole).
+    checks each file first and parses whole only those where some field does;
+    the others are split into line-aligned pieces.
     """
-    if multiline is None:
-        multiline = has_quoted_line_breaks(spark, paths)
-    raw = spark.read.schema(with_malformed_column(schema)).options(**csv_options(windows_1252, multiline)).csv(paths)
+    def parsed(multiline: bool) -> DataFrame:
+        return spark.read.schema(with_malformed_column(schema)).options(**csv_options(windows_1252, multiline)).csv(paths)
+
+    whole = files_with_quoted_line_breaks(spark, paths) if multiline is None else []
+    raw = parsed(bool(multiline))
+    if whole:
+        is_whole = F.col("_metadata.file_path").isin(whole)
+        raw = raw.where(~is_whole).unionByName(parsed(True).where(is_whole))
     names = [f.name for f in schema.fields]
     table = staging_columns(raw, schema, windows_1252)
     bad_text = F.col(CORRUPT)

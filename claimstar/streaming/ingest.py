@@ -8,12 +8,23 @@ landed and stops, so the job can run on a schedule like the batch load.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
 from claimstar.sources.files import csv_options, staging_columns, with_malformed_column
 
 
+def _staged_rows(spark: SparkSession, target: str, schema: T.StructType) -> int:
+    """Rows of the staging table, 0 before its first run."""
+    try:
+        return spark.read.schema(schema).parquet(target).count()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0
+
+
 def stage_new_files(
     spark: SparkSession,
     landing: str,
@@ -34,6 +45,7 @@ def stage_new_files(
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     rows = staging_columns(reader.csv(landing), schema, windows_1252)
+    before = _staged_rows(spark, target, schema)
     query = (
         rows.writeStream.format("parquet")
         .option("path", target)
@@ -43,4 +55,4 @@ def stage_new_files(
         .start()
     )
     query.awaitTermination()
-    return sum(p.get("numInputRows", 0) for p in query.recentProgress)
+    return _staged_rows(spark, target, schema) - before

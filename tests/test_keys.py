@@ -1,10 +1,10 @@
 """Surrogate keys stay dense and unique however the input is partitioned."""
 
-import os
-
 from pyspark.sql import functions as F
 
-from claimstar.operators.keys import assign_surrogate_keys, number_scan_rows
+from claimstar.operators.keys import assign_surrogate_keys
+from claimstar.plans.model import prepare_lines
+from claimstar.schemas import STAGING_MEDICARE
 
 
 def _keys(df, col):
@@ -25,11 +25,7 @@ def test_assign_surrogate_keys_repeatable_for_distinct_rows(spark):
     assert a == b
 
 
-def test_number_scan_rows_follows_scan_order(spark, tmp_dir):
-    path = os.path.join(tmp_dir, "t")
-    spark.range(0, 2000, numPartitions=5).write.parquet(path)
-    scan = spark.read.parquet(path)
-    numbered = number_scan_rows(scan, "n")
-    assert _keys(numbered, "n") == list(range(1, 2001))
-    again = {r["id"]: r["n"] for r in number_scan_rows(spark.read.parquet(path), "n").collect()}
-    assert again == {r["id"]: r["n"] for r in numbered.collect()}
+def test_claim_ids_come_from_one_scan(spark):
+    lines = spark.createDataFrame([], STAGING_MEDICARE)
+    plan = prepare_lines(lines).select("claim_id")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan

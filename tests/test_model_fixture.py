@@ -54,14 +54,16 @@ def rows(df):
 
 def test_model_sizes(star):
     assert (star.doctors.count(), star.procedures.count(), star.departments.count(), star.fact.count()) == (4, 3, 3, 6)
-    services = {r["claim_id"]: r["total_services"] for r in star.fact.collect()}
+    # Claim ids rise with the lines' order and have gaps.
+    services = dict(enumerate((r["total_services"] for r in star.fact.orderBy("claim_id").collect()), 1))
     assert services[2] == 11
 
 
 def test_keys_are_dense(star):
     for df, key in [(star.doctors, "doctor_id"), (star.procedures, "procedure_id"),
-                    (star.departments, "department_id"), (star.fact, "claim_id")]:
+                    (star.departments, "department_id")]:
         assert sorted(r[0] for r in df.select(key).collect()) == list(range(1, df.count() + 1))
+    assert star.fact.select("claim_id").distinct().count() == star.fact.count()
 
 
 def test_procedure_mean_payment(star):

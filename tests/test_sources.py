@@ -2,8 +2,10 @@
 
 import os
 
+from pyspark.sql.types import StructType
+
 from claimstar.schemas import ENFORCEMENT_COLUMNS, SERVICE_LINE_COLUMNS
-from claimstar.sources.files import read_diagnosis_lines, read_enforcement_csv, read_service_lines_csv
+from claimstar.sources.files import read_diagnosis_lines, read_enforcement_csv, read_service_lines_csv, read_text_csv
 from claimstar.sources.loading import load_raw_sources
 
 
@@ -103,12 +105,17 @@ def test_quoted_line_breaks_are_detected_and_kept(spark, tmp_dir):
 
 
 def test_files_without_quoted_line_breaks_are_read_split(spark, tmp_dir):
-    from claimstar.sources.files import has_quoted_line_breaks
+    from claimstar.sources.files import files_with_quoted_line_breaks
 
     path = os.path.join(tmp_dir, "flat.csv")
     with open(path, "w", encoding="utf-8", newline="") as fh:
         fh.write('a,b\n1,"x, ""y"""\n2,z\n')
-    assert not has_quoted_line_breaks(spark, path)
+    other = os.path.join(tmp_dir, "stray.csv")
+    with open(other, "w", encoding="utf-8", newline="") as fh:
+        fh.write('a,b\n1,"x\ny"\n')
+    assert [os.path.basename(f) for f in files_with_quoted_line_breaks(spark, [path, other])] == ["stray.csv"]
+    read = read_text_csv(spark, [path, other], StructType.fromDDL("a string, b string"))
+    assert sorted(tuple(r) for r in read.table.collect()) == [("1", "x\ny"), ("1", 'x, "y"'), ("2", "z")]
 
 
 def test_malformed_lines_can_be_counted(spark, tmp_dir):
