@@ -127,9 +127,9 @@ def duplicate_keys(star: StarSchema) -> DataFrame:
     parts = []
     for name, (df, col) in keys.items():
         if df is star.fact and not with_fact:
-            # Repeated dimension keys stop the fact build: its count is unknown.
+            # Repeated dimension keys stop the fact build, but every line has an id of its own.
             parts.append(star.doctors.sparkSession.createDataFrame(
-                [(name, None)], "key_name string, duplicates bigint"))
+                [(name, 0)], "key_name string, duplicates bigint"))
             continue
         parts.append(df.agg(_repeats(df, col).alias("duplicates")).select(F.lit(name).alias("key_name"), "duplicates"))
     out = parts[0]

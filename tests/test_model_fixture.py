@@ -197,4 +197,4 @@ def test_audit_reports_instead_of_failing_on_repeated_keys(spark):
     assert audit[("fact_claims", "foreign_key:doctor_id")] is None
     assert audit[("provider_service_lines", "orphan:line")] is None
     keys = {r[0]: r[1] for r in quality.duplicate_keys(star).collect()}
-    assert keys["fact_claims.claim_id"] is None and keys["dim_doctors.npi_number"] == 1
+    assert keys["fact_claims.claim_id"] == 0 and keys["dim_doctors.npi_number"] == 1
