@@ -145,15 +145,12 @@ def _search_shard(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def _search_pieces(rows: pd.DataFrame) -> pd.DataFrame:
-    """Open windows of each piece that another piece of the same group holds."""
-    rows = rows.sort_values("window", kind="stable")
-    windows, out = rows["window"].to_numpy(np.int64), []
-    for _, own in rows.groupby("piece"):
-        mine = own["window"].to_numpy(np.int64)
-        among_all = np.searchsorted(windows, mine, "right") - np.searchsorted(windows, mine, "left")
-        among_mine = np.searchsorted(mine, mine, "right") - np.searchsorted(mine, mine, "left")
-        out.append(own[(among_all > among_mine) & ~own["settled"].to_numpy()])
-    return pd.concat(out)[["doc_id", "key", "start", "end"]]
+    """Open windows of all pieces of a group that also start at another place."""
+    # Surroundings overlap, so pieces may hold one and the same window.
+    place = rows.groupby(["doc_id", "key", "start"], dropna=False, sort=False).ngroup()
+    places = place.groupby(rows["window"].to_numpy())
+    several = places.transform("min") != places.transform("max")
+    return rows.loc[several & ~rows["settled"], ["doc_id", "key", "start", "end"]]
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,6 +11,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+from claimstar.llm import repeated_text
 from claimstar.llm.benchmark_leaks import find_leaks
 from claimstar.llm.language import identify_languages
 from claimstar.llm.language_model import score_documents
@@ -89,6 +90,18 @@ def test_repeated_bytes_are_removed_everywhere(make_docs, prose):
         assert found[i]["n_removed"] == len(texts[i]) - len(text)
 
 
+def test_a_run_of_one_word_is_no_repeat_of_the_text_beside_it(make_docs, prose, monkeypatch):
+    # Small shards split the surroundings of the anchors inside the runs.
+    monkeypatch.setattr(repeated_text, "SHARD_ROWS", 20)
+    texts = {i: f"{prose(40 + i, 90)} {'the ' * n}{prose(50 + i, 90)}".encode() for i, n in enumerate((60, 90, 130))}
+    places = Counter(t[k : k + 400] for t in texts.values() for k in range(len(t) - 399))
+    found = {r["doc_id"]: r for r in remove_repeats(make_docs([(i, t.decode(), "a") for i, t in texts.items()])).collect()}
+    for i, text in texts.items():
+        gone = {k + j for k in range(len(text) - 399) if places[text[k : k + 400]] > 1 for j in range(400)}
+        assert found[i]["n_removed"] == len(gone)
+        assert found[i]["kept_sha256"] == hashlib.sha256(bytes(c for k, c in enumerate(text) if k not in gone)).hexdigest()
+
+
 def test_word_counts_and_a_model_that_beats_them(make_docs):
     # Made-up sentences in which each word decides the next.
     rows = [(i, " ".join(["red", "blue", "green", "grey"] * 60), "a") for i in range(200)] + [(900, "red Blue unseen", "a")]
