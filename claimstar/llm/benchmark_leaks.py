@@ -2,16 +2,15 @@
 
 Windows as long as the items slide over each document. A window can only match
 if most of its five-word shingles occur in the benchmark, so a fixed-size bit
-filter of those picks the windows. Their SimHash fingerprints meet the items'
-through four 16-bit blocks: two fingerprints within the radius agree in one block
-up to a quarter of it, and the items list every such neighbour. The weighted
-shingles then decide exactly.
+filter of those picks the windows. Windows and items that are similar enough
+always share one of the rarest quarter of their shingles, so they meet through
+these. The weighted shingles then decide exactly.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -23,20 +22,12 @@ from claimstar.llm.text import (SHINGLE_WORDS, column_values, mix, read_document
 from claimstar.session import store_table
 
 SIMILARITY = 0.75
-#: Fingerprints differ in at most this many of their 64 bits.
-RADIUS = 15
-BLOCKS = 4
 #: Bits of the filter, whatever the size of the benchmark; it may pass too much, never too little.
 FILTER_BITS = 24
 
-_MASKS = np.array([sum(1 << b for b in bits) for r in range(RADIUS // BLOCKS + 1)
-                   for bits in combinations(range(64 // BLOCKS), r)], np.int64)
-
-
-def simhash(shingles: np.ndarray) -> int:
-    """64-bit fingerprint: what most shingles have at each hash bit."""
-    bits = np.unpackbits(mix(shingles).view(np.uint8).reshape(-1, 8), axis=1)
-    return int(np.packbits(2 * bits.sum(0, dtype=np.int64) > len(bits)).view(np.int64)[0])
+#: Shingles whose frequency among the items is known. It keeps common shingles
+#: from bringing pairs together and changes no result.
+COMMON = 1 << 16
 
 
 def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -63,9 +54,8 @@ def _item_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = [shingle_hashes(w) for w in words]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array([len(w) for w in words], pa.int32()),
-             pa.array([simhash(x) if len(x) else 0 for x in shingles], pa.int64()),
              pa.array([x.view(np.int64).tolist() for x in shingles], pa.list_(pa.int64()))],
-            ["item_id", "words", "fingerprint", "shingles"])
+            ["item_id", "words", "shingles"])
 
 
 class WindowFinder:
@@ -79,7 +69,7 @@ class WindowFinder:
         return (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1
 
     def windows(self, text: str) -> Iterator[tuple]:
-        """First word, words, fingerprint and shingles of each window."""
+        """First word, words and shingles of each window."""
         words = word_hashes(text.lower())
         n = len(words)
         whole = shingle_hashes(words) if n >= SHINGLE_WORDS else words[:0]
@@ -91,13 +81,13 @@ class WindowFinder:
                 if n >= size:
                     short = shingle_hashes(words, size)
                     for s in np.flatnonzero(self._seen(short)).tolist():
-                        yield s, size, simhash(short[s : s + 1]), short[s : s + 1].view(np.int64).tolist()
+                        yield s, size, short[s : s + 1].view(np.int64).tolist()
             elif hits.any():
                 # A shorter document is compared whole.
                 spans |= {(s, min(size, n)) for s in window_starts(hits, min(size, n) - SHINGLE_WORDS + 1).tolist()}
         for s, size in sorted(spans):
             own = whole[s : s + size - SHINGLE_WORDS + 1]
-            yield s, size, simhash(own), own.view(np.int64).tolist()
+            yield s, size, own.view(np.int64).tolist()
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,7 +98,7 @@ class WindowFinder:
 
 
 _WINDOW = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("words", pa.int32()),
-                     ("fingerprint", pa.int64()), ("shingles", pa.list_(pa.int64()))])
+                     ("shingles", pa.list_(pa.int64()))])
 
 
 def _matching(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,15 +109,40 @@ def _matching(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield out.filter(pa.array([x >= SIMILARITY for x in near.to_pylist()], pa.bool_()))
 
 
-def _block_keys(fingerprint: str, neighbours: bool):
-    """The four blocks of a fingerprint with their number, with all values
-    within a quarter of the radius if `neighbours`."""
-    width = 64 // BLOCKS
-    parts = [F.shiftrightunsigned(fingerprint, k * width).bitwiseAND(F.lit((1 << width) - 1)) + F.lit(k << width) for k in range(BLOCKS)]
-    if not neighbours:
-        return F.array(*parts)
-    masks = F.array(*[F.lit(int(m)) for m in _MASKS])
-    return F.flatten(F.transform(F.array(*parts), lambda part: F.transform(masks, part.bitwiseXOR)))
+class KeyFinder:
+    """Keys of which any two similar lists of shingles share one.
+
+    Similar lists share at least three quarters of the longer one. Whatever the
+    order of all shingles, both then hold a shared one among their first quarter.
+    """
+
+    def __init__(self, items: DataFrame):
+        common = (items.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"))
+                  .filter("n > 1").orderBy(F.desc("n")).limit(COMMON).toArrow())
+        shingles = common["shingle"].to_numpy().view(np.uint64)
+        order = np.argsort(shingles)
+        # The last entry stands for every other shingle.
+        self.shingles = np.append(shingles[order], np.uint64(2**64 - 1))
+        self.counts = np.append(common["n"].to_numpy()[order], 1)
+
+    def keys(self, shingles: np.ndarray) -> np.ndarray:
+        kinds = np.sort(shingles)
+        at = np.searchsorted(self.shingles, kinds)
+        seen = np.where(self.shingles[at] == kinds, self.counts[at], 1)
+        # Each repeat of a shingle is a key of its own.
+        keys = mix(kinds + (np.arange(len(kinds)) - np.searchsorted(kinds, kinds)).astype(np.uint64))
+        return keys[np.lexsort((keys, seen))[: len(kinds) - math.ceil(SIMILARITY * len(kinds)) + 1]]
+
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = [x.values.to_numpy().view(np.uint64) for x in batch.column(1)]
+            keys = [self.keys(x) for x in lists]
+            counts = [len(k) for k in keys]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(batch.column(0).to_numpy(zero_copy_only=False), counts), batch.column(0).type),
+                 pa.array(np.repeat([len(x) for x in lists], counts), pa.int32()),
+                 pa.array(np.concatenate([*keys, np.empty(0, np.uint64)]).view(np.int64))],
+                [batch.schema.names[0], "size", "key"])
 
 
 def _filter_bits(items: DataFrame) -> np.ndarray:
@@ -156,21 +171,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     item_id that repeats gives one row for all its texts.
     """
     items = store_table(benchmark.select(F.col("item_id").cast("long").alias("item_id"), text_or_empty().alias("text"))
-                        .mapInArrow(_item_rows, "item_id long, words int, fingerprint long, shingles array<long>")
+                        .mapInArrow(_item_rows, "item_id long, words int, shingles array<long>")
                         .filter("words > 0"), "benchmark_items")
     sizes = sorted(r[0] for r in items.select("words").distinct().collect())
     windows = store_table(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
         .mapInArrow(WindowFinder(sizes, _filter_bits(items)),
-                    "doc_id long, start long, words int, fingerprint long, shingles array<long>")
+                    "doc_id long, start long, words int, shingles array<long>")
         .withColumn("content", F.xxhash64("shingles")), "windows")
     # A passage that many documents hold is compared once.
-    contents = store_table(windows.groupBy("content").agg(
-        F.any_value("fingerprint").alias("fingerprint"), F.any_value("shingles").alias("shingles")), "window_contents")
-    near = (contents.select("content", "fingerprint", F.explode(_block_keys("fingerprint", False)).alias("block"))
-            .join(items.select("item_id", F.col("fingerprint").alias("other"),
-                               F.explode(_block_keys("fingerprint", True)).alias("block")), "block")
-            .filter(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= RADIUS)
+    contents = store_table(windows.groupBy("content").agg(F.any_value("shingles").alias("shingles")), "window_contents")
+    finder = KeyFinder(items)
+    shorter, longer = F.least("size", "item_size"), F.greatest("size", "item_size")
+    near = (contents.select("content", "shingles").mapInArrow(finder, "content long, size int, key long")
+            .join(items.select("item_id", "shingles").mapInArrow(finder, "item_id long, size int, key long")
+                  .withColumnRenamed("size", "item_size"), "key")
+            .filter(shorter >= SIMILARITY * longer)
             .select("content", "item_id").distinct())
     matches = (near.join(contents.select("content", "shingles"), "content")
                .join(items.select("item_id", F.col("shingles").alias("item_shingles")), "item_id")

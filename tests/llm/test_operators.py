@@ -161,3 +161,21 @@ def test_benchmark_items_are_found_whole_and_nearly_whole(spark, make_docs, pros
     assert set(found) == {(1, 5), (2, 5)}
     assert found[1, 5] == (50, 40, 1.0) and found[2, 5][2] >= 0.75
     assert find_leaks(docs, items.limit(0)).collect() == [] and find_leaks(docs.limit(0), items).collect() == []
+
+
+def test_edited_benchmark_items_are_found_down_to_three_quarters(spark, make_docs, prose):
+    items, rows, expected = {}, [], {}
+    for i in range(300):
+        item = prose(1000 + i, 60).split()
+        edited, at = list(item), 5 + i % 40
+        edited[at], edited[at + 1 + i % 5] = "new", "other"
+        text = prose(2000 + i, 20).split() + edited + prose(3000 + i, 20).split()
+        items[i] = " ".join(item)
+        rows.append((i, " ".join(text), "a"))
+        whole = {tuple(item[k : k + 5]) for k in range(56)}
+        shared = max(len(whole & {tuple(text[s + k : s + k + 5]) for k in range(56)}) for s in range(41))
+        if shared / (112 - shared) >= 0.75:
+            expected[i, i] = shared / (112 - shared)
+    assert len(expected) > 150
+    found = find_leaks(make_docs(rows), spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]): r["similarity"] for r in found} == pytest.approx(expected)
