@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections import deque
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstar.llm.text import WORD_PATTERN, read_documents, text_or_empty
@@ -21,8 +21,6 @@ from claimstar.session import store_table
 WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 MAX_COPIES = 2
-#: Documents from which the last words of a pattern's share are filled.
-FILL_ROWS = 200
 
 
 def capped_shares(sizes: list[int], weights: list[float], total: float, copies: int = MAX_COPIES) -> list[float]:
@@ -99,17 +97,60 @@ def route_words(patterns: list[tuple[int, list[int]]], quotas: list[int], copies
 
 
 def _fill(rows: pd.DataFrame) -> pd.DataFrame:
-    """Pick rows in their seeded order while they fit into what is left; a last
-    row may exceed it where that ends nearer to the target."""
+    """Pick rows in their seeded order while they fit into what is left."""
     rows = rows.sort_values(["pick", "doc_id", "size"], kind="stable")
-    left, extra = int(rows["left"].iloc[0]) if len(rows) else 0, []
+    left, fits = int(rows["left"].iloc[0]) if len(rows) else 0, []
     for size in rows["size"]:
-        extra.append(int(0 < size <= left))
-        left -= size if extra[-1] else 0
-    over = [(size, i) for i, size in enumerate(rows["size"]) if not extra[i] and 0 < size < 2 * left]
-    if over:
-        extra[min(over, key=lambda x: abs(x[0] - left))[1]] = 1
-    return rows[["row", "pattern"]].assign(extra=extra)
+        fits.append(size <= left)
+        left -= size if fits[-1] else 0
+    return rows.loc[fits, ["row", "pattern", "size"]]
+
+
+def pick_rows(ranged: DataFrame, rests: dict[int, int]) -> DataFrame:
+    """Pick each pattern's rows in order of range and seed while they fit into
+    its rest, until no unused row does. One more row may exceed the rest where
+    that ends nearer to it.
+
+    ranged: row, pattern, range, pick, doc_id and size. Returns the picked rows'
+    `row`. A turn takes the ranges that fit whole and fills up from the next
+    one; rows that no longer fit are left out of the later turns.
+    """
+    spark = ranged.sparkSession
+    left, begin = {p: rest for p, rest in rests.items() if rest > 0}, dict.fromkeys(rests, 0)
+    whole, parts, active = [], [], set(left)
+    while active:
+        turn = spark.createDataFrame([(p, begin[p], left[p]) for p in sorted(active)], "pattern int, begin long, most long")
+        fitting = ranged.join(F.broadcast(turn), "pattern").filter("range >= begin AND size > 0 AND size <= most")
+        sums = fitting.groupBy("pattern", "range").agg(F.sum("size").alias("words")).orderBy("pattern", "range").collect()
+        most, split = dict(left), {}
+        for p, k, words in sums:
+            if p not in split and words <= left[p]:
+                left[p] -= words
+            else:
+                split.setdefault(p, k)
+        whole += [(p, begin[p], split.get(p, 1 << 62), most[p]) for p in active]
+        active = set(split)
+        if split:
+            ends = spark.createDataFrame([(p, k, left[p]) for p, k in split.items()], "pattern int, range long, left long")
+            parts.append(store_table(fitting.join(F.broadcast(ends), ["pattern", "range"])
+                                     .select("row", "pattern", "doc_id", "size", "pick", "left")
+                                     .groupBy("pattern").applyInPandas(_fill, "row long, pattern int, size long"), "mix_fill"))
+            for p, words in parts[-1].groupBy("pattern").agg(F.sum("size")).collect():
+                left[p] -= words
+            begin |= {p: k + 1 for p, k in split.items()}
+            active = {p for p in split if left[p] > 0}
+
+    taken = spark.createDataFrame(whole, "pattern int, begin long, end long, most long")
+    picked = ranged.join(F.broadcast(taken), "pattern").filter(
+        "range >= begin AND range < end AND size > 0 AND size <= most").select("row")
+    for part in parts:
+        picked = picked.union(part.select("row"))
+    picked = store_table(picked, "mix_picked")
+    # Every unused row is longer than what is left.
+    over = spark.createDataFrame([(p, n) for p, n in left.items() if n > 0], "pattern int, left long")
+    nearest = (ranged.join(F.broadcast(over), "pattern").filter("size > left AND size < 2 * left")
+               .join(picked, "row", "left_anti").groupBy("pattern").agg(F.min(F.struct("size", "pick", "row")).alias("least")))
+    return picked.union(nearest.select("least.row"))
 
 
 def mix_sources(docs: DataFrame, members: Column | None = None, weights: tuple[float, ...] = WEIGHTS,
@@ -160,20 +201,9 @@ def mix_sources(docs: DataFrame, members: Column | None = None, weights: tuple[f
     ranged = rows.join(planned, same).drop(planned["members"]).withColumn(
         "range", F.pmod(F.shiftright("pick", 8), F.col("ranges")))
 
-    upto = Window.partitionBy("pattern").orderBy("range")
-    filled = (ranged.filter("rest > 0").groupBy("pattern", "range").agg(
-                  F.sum("size").alias("words"), F.count("*").alias("n"), F.first("rest").alias("rest"))
-              .withColumn("end", F.sum("words").over(upto))
-              .withColumn("left", F.col("rest") - F.max(F.when(F.col("end") <= F.col("rest"), F.col("end")).otherwise(0)).over(
-                  Window.partitionBy("pattern")))
-              .withColumn("open", F.sum(F.when(F.col("end") > F.col("rest"), F.col("n")).otherwise(0)).over(upto) - F.col("n"))
-              .withColumn("state", F.when(F.col("end") <= F.col("rest"), "all").when(F.col("open") < FILL_ROWS, "part"))
-              .select("pattern", "range", "left", "state"))
-    marked = ranged.join(filled, ["pattern", "range"], "left")
-    part = (marked.filter("state = 'part'").select("row", "pattern", "doc_id", "size", "pick", "left")
-            .groupBy("pattern").applyInPandas(_fill, "row long, pattern int, extra int"))
-    copies = F.col("whole") + F.when(F.col("state") == "all", 1).otherwise(F.coalesce("extra", F.lit(0)))
-    return (marked.join(part, ["row", "pattern"], "left").withColumn("copies", copies)
+    picked = pick_rows(ranged, {p[0]: p[3] for p in plan}).withColumn("extra", F.lit(1))
+    copies = F.col("whole") + F.coalesce("extra", F.lit(0))
+    return (ranged.join(picked, "row", "left").withColumn("copies", copies)
             .select("doc_id", "members", "size", "source_size", "target",
                     (F.col("size") * F.col("copies")).alias("taken"), F.col("copies").cast("int").alias("copies")))
 

@@ -145,6 +145,12 @@ def test_mix_reaches_each_target(make_docs, prose):
         assert taken[source] == pytest.approx(words, abs=20)
 
 
+def test_mix_fills_a_share_beside_a_very_long_document(make_docs):
+    rows = [(i, "word " * 300, "a") for i in range(2000)] + [(9007, "word " * 300_000, "a")]
+    found = mix_sources(make_docs(rows)).collect()
+    assert sum(r["taken"] for r in found) == pytest.approx(found[0]["target"], abs=300)
+
+
 def test_licence_rules(make_docs):
     texts = ["Intro. Licensed under CC BY 4.0. More text.", "This project is licensed under the MIT License.", "No licence here.", None]
     found = {r["doc_id"]: r["licences"] for r in scan_licences(make_docs([(i, t, "a") for i, t in enumerate(texts)])).collect()}
