@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from claimstar.llm.text import read_documents, text_or_empty
 
-#: Known licence sentences by name, as the licences print them.
+#: Known licence sentences by name, as the licences print them and `SENTENCE_END` cuts them.
 SENTENCES = {
     "mit-notice": "Released under the MIT License.",
     "mit-notice-2": "Licensed under the MIT License.",
@@ -38,8 +38,10 @@ SENTENCES = {
     "bsd-3-spdx": "SPDX-License-Identifier: BSD-3-Clause",
     "gpl-3-notice": "This work is licensed under the GNU General Public License, version 3.",
     "gpl-2-notice": "This work is licensed under the GNU General Public License, version 2.",
-    "gpl-3-grant": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    "gpl-2-grant": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    "gpl-free": "This program is free software:",
+    "gpl-3-grant": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "gpl-grant": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation;",
+    "gpl-2-version": "either version 2 of the License, or (at your option) any later version.",
     "gpl-3-spdx": "SPDX-License-Identifier: GPL-3.0-or-later",
     "mpl-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "mpl-spdx": "SPDX-License-Identifier: MPL-2.0",
@@ -63,8 +65,8 @@ RULES = {
     "BSD": [("BSD-3-Clause", ["bsd-use", "bsd-source", "bsd-binary", "bsd-names"]),
             ("BSD-2-Clause", ["bsd-use", "bsd-source", "bsd-binary"]),
             ("BSD-3-Clause", ["bsd-3-spdx"]), ("BSD-2-Clause", ["bsd-2-spdx"])],
-    "GPL": [("GPL-3.0", ["gpl-3-grant"]), ("GPL-3.0", ["gpl-3-notice"]), ("GPL-3.0", ["gpl-3-spdx"]),
-            ("GPL-2.0", ["gpl-2-grant"]), ("GPL-2.0", ["gpl-2-notice"])],
+    "GPL": [("GPL-3.0", ["gpl-free", "gpl-3-grant"]), ("GPL-3.0", ["gpl-3-notice"]), ("GPL-3.0", ["gpl-3-spdx"]),
+            ("GPL-2.0", ["gpl-free", "gpl-grant", "gpl-2-version"]), ("GPL-2.0", ["gpl-2-notice"])],
     "MPL": [("MPL-2.0", ["mpl-notice"]), ("MPL-2.0", ["mpl-spdx"])],
     "CC": [("CC-BY-NC-4.0", ["cc-by-nc-notice"]), ("CC-BY-NC-4.0", ["cc-by-nc-long"]),
            ("CC-BY-SA-4.0", ["cc-by-sa-notice"]), ("CC-BY-SA-4.0", ["cc-by-sa-long"]),
@@ -72,8 +74,8 @@ RULES = {
     "Unlicense": [("Unlicense", ["unlicense-grant"])],
 }
 
-#: A sentence ends at . ; : ! or ? before white space, or at an empty line.
-SENTENCE_END = r"(?<=[.;:!?])\s+|\n\s*\n"
+#: A sentence ends at . ; : ! or ? before white space, or at an empty line, but not inside "v. 2.0".
+SENTENCE_END = r"(?<=[.;:!?])(?!(?<=\bv\.)\s+\d)\s+|\n\s*\n"
 
 
 def normalised(text: str) -> str:

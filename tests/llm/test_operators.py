@@ -15,7 +15,7 @@ from claimstar.llm import repeated_text
 from claimstar.llm.benchmark_leaks import find_leaks
 from claimstar.llm.language import identify_languages
 from claimstar.llm.language_model import score_documents
-from claimstar.llm.licences import scan_licences
+from claimstar.llm.licences import SENTENCES, scan_licences
 from claimstar.llm.mixing import mix_sources
 from claimstar.llm.near_duplicates import near_duplicates
 from claimstar.llm.phrases import compare_with_next
@@ -151,6 +151,26 @@ def test_mix_fills_a_share_beside_a_very_long_document(make_docs):
     assert sum(r["taken"] for r in found) == pytest.approx(found[0]["target"], abs=300)
 
 
+def test_every_known_licence_sentence_is_found(make_docs):
+    names = list(SENTENCES)
+    docs = make_docs([(i, f"Some text before. {SENTENCES[n]}\nSome text after.", "a") for i, n in enumerate(names)])
+    assert {names[r["doc_id"]]: r["sentences"] for r in scan_licences(docs).collect()} == {n: [n] for n in names}
+
+
+def test_standard_file_headers_name_their_licence(make_docs):
+    gpl = """
+ * This program is free software{0} you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation{1} either version {2} of the License, or
+ * (at your option) any later version.
+ *"""
+    mpl = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"""
+    docs = make_docs([(2, gpl.format(";", ";", 2), "a"), (3, gpl.format(":", ",", 3), "a"), (4, mpl, "a")])
+    assert {r["doc_id"]: r["licences"] for r in scan_licences(docs).collect()} == {2: ["GPL-2.0"], 3: ["GPL-3.0"], 4: ["MPL-2.0"]}
+
+
 def test_licence_rules(make_docs):
     texts = ["Intro. Licensed under CC BY 4.0. More text.", "This project is licensed under the MIT License.", "No licence here.", None]
     found = {r["doc_id"]: r["licences"] for r in scan_licences(make_docs([(i, t, "a") for i, t in enumerate(texts)])).collect()}
