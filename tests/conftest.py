@@ -8,8 +8,6 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from claimstar.schemas import SERVICE_LINE_COLUMNS, STAGING_HOSPITALS, STAGING_MEDICARE
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -44,20 +42,3 @@ def sample_dir(data_root) -> str:
 @pytest.fixture()
 def tmp_dir():
     return tempfile.mkdtemp(prefix="claimstar-test-")
-
-
-LINE_DEFAULTS = {c: "" for c in SERVICE_LINE_COLUMNS}
-LINE_DEFAULTS.update({
-    "state": "IL", "country": "US", "medicare_participating": "Y", "hcpcs_drug_ind": "N",
-    "total_beneficiaries": "10", "avg_standardized_amount": "$1.00",
-})
-
-
-def make_lines(spark, rows: list[dict]):
-    """Staging service lines from partial rows; unspecified columns take defaults."""
-    full = [tuple({**LINE_DEFAULTS, **r}[c] for c in SERVICE_LINE_COLUMNS) for r in rows]
-    return spark.createDataFrame(full, STAGING_MEDICARE)
-
-
-def make_actions(spark, rows: list[tuple]):
-    return spark.createDataFrame(rows, STAGING_HOSPITALS)

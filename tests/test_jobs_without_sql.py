@@ -4,7 +4,7 @@ import bisect
 import json
 
 import pytest
-from conftest import make_actions, make_lines
+from staging_rows import make_actions, make_lines
 from pyspark.sql import functions as F
 
 from claimstar import jobs

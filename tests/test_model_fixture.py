@@ -6,7 +6,7 @@ Every job's threshold is set to 0 so that all groups count.
 from decimal import Decimal
 
 import pytest
-from conftest import make_actions, make_lines
+from staging_rows import make_actions, make_lines
 from pyspark.sql import functions as F
 
 from claimstar.plans import analytics, quality, reports
