@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 from claimstar.operators import profiling
 from claimstar.operators.joins import MAX_BROADCAST_ROWS
 from claimstar.operators.keys import assign_surrogate_keys as _number
-from claimstar.plans import analytics, quality, reports
+from claimstar.plans import analytics, publishing, quality, reconciling, reports
 from claimstar.plans import model as _model
 from claimstar.plans.model import StarSchema, build_model
-from claimstar.schemas import MEASURE_COLUMNS, MODEL_TABLES
+from claimstar.schemas import MEASURE_COLUMNS
 from claimstar.session import scratch_path, store_table
 from claimstar.sources import tables
+from claimstar.sources.lines import malformed_lines, merge_redelivered
 
 log = logging.getLogger(__name__)
 
@@ -173,6 +174,34 @@ def provider_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.provider_attribute_conflicts(staging(spark, folder).medicare)
 
 
+def reconcile_service_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Service lines with one description per provider and procedure code. The
+    replaced values are written beside them, in a folder that is logged."""
+    found = reconciling.reconcile_service_lines(staging(spark, folder).medicare, store_table)
+    target = scratch_path(spark, "replacements")
+    found.replacements.write.parquet(target)
+    log.info("replaced values: %s", target)
+    return found.lines
+
+
+def malformed_source_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered CSV lines with too few or too many fields."""
+    return malformed_lines(spark.read.parquet(f"{folder}/source_csv_lines.parquet"))
+
+
+def merge_redelivered_lines(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Lay re-delivered CSV lines over staging. Staging with the rows it lacked and
+    the malformed lines are written under `target`; one row per re-delivered row
+    tells how often it was delivered, staged and added."""
+    s = staging(spark, folder)
+    target = target or scratch_path(spark, "merged")
+    merged = merge_redelivered(spark.read.parquet(f"{folder}/source_csv_lines.parquet"),
+                               {"medicare": s.medicare, "hospitals": s.hospitals}, store_table)
+    merged.malformed.write.mode("overwrite").parquet(f"{target}/malformed_lines.parquet")
+    tables.write_staging(tables.Staging(merged.staging["medicare"], merged.staging["hospitals"], s.icd10), target)
+    return merged.rows
+
+
 def unresolved_service_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Service lines the fact build drops, per reason."""
     star = model(spark, folder)
@@ -190,32 +219,20 @@ def write_star_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_star_schema(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Build, audit and write the star schema; report each table's rows.
+    """Build, audit and publish the star schema; report each table's rows.
 
-    An earlier fact in `target` is emptied first, as its keys would point into
-    the new dimensions. The dimensions are then written and audited, and a
-    repeated provider or procedure key stops the job before the fact is written.
-    `constraint_violations` audits the fact as well. The session's model stays in
-    its own folder, so `target` can be built again or from other input.
+    The six tables of `target` are replaced together. A repeated provider or
+    procedure key stops the job before the fact is written, and readers keep the
+    version they had (see plans.publishing). The session's model stays in its own
+    folder, so `target` can be built again or from other input.
     """
-    target = target or scratch_path(spark, "star")
-    star = model(spark, folder)
-    tables.write_table(spark.createDataFrame([], MODEL_TABLES["fact_claims"]), target, "fact_claims")
-    written = tables.write_star_schema(star, target, tables=[n for n in MODEL_TABLES if n != "fact_claims"])
-    dim_audit = quality.constraint_violations(written, tables=[n for n in MODEL_TABLES if n != "fact_claims"])
-    quality.check_blocking_rules(dim_audit)
-    for r in dim_audit.where(F.col("violations") > 0).collect():
-        log.warning("constraint violation %s %s: %s", r["table_name"], r["rule"], r["violations"])
-    written = tables.write_star_schema(written, target, tables=["fact_claims"])
-    return quality.model_row_counts(written)
+    return quality.model_row_counts(publishing.publish_star_schema(
+        spark, model(spark, folder), target or scratch_path(spark, "star")))
 
 
 def read_modelled_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The written fact read back under its declared schema."""
-    target = scratch_path(spark, "star")
-    tables.write_star_schema(model(spark, folder), target,
-                             tables=["dim_doctors", "dim_procedures", "dim_departments", "fact_claims"])
-    return tables.read_modelled_table(spark, target, "fact_claims")
+    """The stored fact read back under its declared schema."""
+    return tables.conform(model(spark, folder).fact, "fact_claims")
 
 
 def model_row_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -266,7 +283,7 @@ def entry_specialty_rates(spark: SparkSession, folder: str) -> DataFrame:
     """From raw service lines alone: clean, build the claims model, then
     answer the specialty collection-rate question."""
     lines = staging(spark, folder).medicare
-    star = build_model(lines, store=store_table)
+    star = build_model(lines, store=store_table, **model_settings(spark))
     return analytics.specialty_collection_rate(star.fact, star.doctors)
 
 
@@ -448,15 +465,11 @@ def rate_cross_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def claims_quality_notebook(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the written fact back, profile it, check the amount rules, split
+    """Read the stored fact back, profile it, check the amount rules, split
     kept, removed and undecidable rows, and summarise cleaned rows by place
     of service. The profile results are logged; the summary is returned."""
-    target = scratch_path(spark, "star")
-    claims = ["dim_doctors", "dim_procedures", "dim_departments", "fact_claims"]
-    tables.write_star_schema(_claims(spark, folder), target, tables=claims)
-    fact = tables.read_modelled_table(spark, target, "fact_claims")
-    doctors = tables.read_modelled_table(spark, target, "dim_doctors")
-    procedures = tables.read_modelled_table(spark, target, "dim_procedures")
+    star = _claims(spark, folder)
+    fact, doctors, procedures = star.fact, star.doctors, star.procedures
     measures = [c for c in fact.columns if c != "claim_id"]
     clean = analytics.clean_claims(fact)
     steps = {
@@ -516,6 +529,17 @@ def city_paid_vs_rate(spark: SparkSession, folder: str) -> DataFrame:
     return reports.city_paid_vs_rate(star.fact, star.doctors)
 
 
+def hospital_compliance_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each hospital's enforcement actions over time, beside its stored status."""
+    return reports.hospital_compliance_history(staging(spark, folder).hospitals)
+
+
+def city_rates_by_provider_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Each city's payment ratio beside the one its mix of specialties would give."""
+    star = _claims(spark, folder)
+    return reports.city_rates_by_provider_mix(star.fact, star.doctors)
+
+
 def top_billers(spark: SparkSession, folder: str) -> DataFrame:
     """The ten providers paid the most overall, ties kept."""
     star = _claims(spark, folder)

@@ -44,30 +44,32 @@ def join_lookup(
     lookup: DataFrame,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
     hot_keys: DataFrame | Callable[[], DataFrame] | None = None,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner-join `lines` to a (`_lookup_key`, id) lookup on `line_key`.
+    """Join `lines` to a (`_lookup_key`, ...) lookup with unique keys on `line_key`.
 
-    The lookup is broadcast when its checked row count is within
-    `max_broadcast_rows`. Otherwise it is shuffle-joined, and when `hot_keys`
-    (a bounded one-column DataFrame of `_lookup_key` values, or a function
-    computing it only when needed) is given, lines with those keys take a
-    broadcast join against just the hot part of the lookup so that no single
-    task receives a hot key's lines.
+    how: "inner", or "left" to keep lines without a match. The lookup is
+    broadcast when its checked row count is within `max_broadcast_rows`.
+    Otherwise it is shuffle-joined, and when `hot_keys` (a bounded one-column
+    DataFrame of `_lookup_key` values, or a function computing it only when
+    needed) is given, lines with those keys take a broadcast join against just
+    the hot part of the lookup so that no single task receives a hot key's
+    lines. Lines without a key take that way too.
     """
-    cond_cols = [line_key]
     renamed = lookup.withColumnRenamed("_lookup_key", line_key)
     if lookup.count() <= max_broadcast_rows:
-        return lines.join(F.broadcast(renamed), cond_cols, "inner")
+        return lines.join(F.broadcast(renamed), line_key, how)
     if hot_keys is None:
-        return lines.join(renamed, cond_cols, "inner")
+        return lines.join(renamed, line_key, how)
     hot_frame = hot_keys() if callable(hot_keys) else hot_keys
-    hot = hot_frame.select(F.col("_lookup_key").alias(line_key))
-    hot_lookup = renamed.join(F.broadcast(hot), cond_cols, "left_semi")
-    hot_lines = lines.join(F.broadcast(hot), cond_cols, "left_semi")
-    cold_lines = lines.join(F.broadcast(hot), cond_cols, "left_anti")
-    return cold_lines.join(renamed, cond_cols, "inner").unionByName(
-        hot_lines.join(F.broadcast(hot_lookup), cond_cols, "inner")
-    )
+    hot = F.broadcast(hot_frame.select(F.col("_lookup_key").alias(line_key)))
+    hot_lookup = renamed.join(hot, line_key, "left_semi")
+    keyed = lines.where(F.col(line_key).isNotNull())
+    cold = keyed.join(hot, line_key, "left_anti").join(renamed, line_key, how)
+    out = cold.unionByName(keyed.join(hot, line_key, "left_semi").join(F.broadcast(hot_lookup), line_key, how))
+    if how == "left":
+        out = out.unionByName(lines.where(F.col(line_key).isNull()), allowMissingColumns=True)
+    return out
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

@@ -104,34 +104,48 @@ def dim_diagnoses(code_lines: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- hospitals
 
 
-def dim_hospitals(actions: DataFrame, state: str = rules.HOSPITAL_STATE,
-                  listed_actions: list[str] | None = None) -> DataFrame:
-    """Hospital dimension: facilities of one state with a listed action.
-
-    Facilities are grouped by trimmed name, address and city and the state,
-    case ignored. The compliance status is the greatest listed action received,
-    compared ignoring case and written in its listed spelling. Dates are not
-    read, so the status is not necessarily the latest action.
-    """
-    listed = listed_actions or rules.COMPLIANCE_ACTIONS
-    canonical = F.create_map(*[x for a in listed for x in (F.lit(a.lower()), F.lit(a))])
-    kept = actions.where(
-        (fold("state") == state.lower()) & fold("action").isin([a.lower() for a in listed])
-    ).select(
+def listed_actions(actions: DataFrame, state: str = rules.HOSPITAL_STATE, listed: list[str] | None = None) -> DataFrame:
+    """Enforcement actions of one state that are listed (case ignored), with
+    trimmed facility text and the case-folded action as action_key."""
+    names = [a.lower() for a in listed or rules.COMPLIANCE_ACTIONS]
+    return actions.where((fold("state") == state.lower()) & fold("action").isin(names)).select(
         trim_spaces("hosp_name").alias("name"), trim_spaces("hosp_address").alias("address"),
-        trim_spaces("city").alias("city"), F.col("state"), fold("action").alias("action_key"),
+        trim_spaces("city").alias("city"), F.col("state"), fold("action").alias("action_key"), "date_of_action",
     )
-    # Distinct spellings with their action counts first (a hash aggregate),
-    # then the largest spelling per case-folded facility over those rows.
-    spellings = kept.groupBy("name", "address", "city", "state", "action_key").agg(F.count(F.lit(1)).alias("_n"))
+
+
+def listed_spelling(action_key: Column, listed: list[str] | None = None) -> Column:
+    """A case-folded action in its listed spelling."""
+    return F.create_map(*[x for a in listed or rules.COMPLIANCE_ACTIONS for x in (F.lit(a.lower()), F.lit(a))])[action_key]
+
+
+def hospital_groups(kept: DataFrame, *more: str, **aggregates: Column) -> DataFrame:
+    """One row per facility: trimmed name, address and city and the state, case
+    ignored, each shown as its largest spelling, and its compliance status.
+
+    Actions first collapse to distinct spellings (and values of the columns in
+    `more`) in a hash aggregate; `aggregates` are taken over those few rows.
+    """
+    spellings = kept.groupBy("name", "address", "city", "state", "action_key", *more).agg(F.count(F.lit(1)).alias("_n"))
     folded = [fold(c).alias(f"_{c}") for c in ["name", "address", "city", "state"]]
-    groups = spellings.groupBy(*folded).agg(
+    return spellings.groupBy(*folded).agg(
         F.max("name").alias("hospital_name"), F.max("address").alias("address"),
         F.max("city").alias("city"), F.max("state").alias("state"),
-        F.max("action_key").alias("status_key"), F.sum("_n").alias("actions"),
-    ).select(
+        F.max("action_key").alias("status_key"), *[c.alias(name) for name, c in aggregates.items()],
+    )
+
+
+def dim_hospitals(actions: DataFrame, state: str = rules.HOSPITAL_STATE,
+                  listed: list[str] | None = None) -> DataFrame:
+    """Hospital dimension: facilities of one state with a listed action.
+
+    The compliance status is the greatest listed action received, compared
+    ignoring case and written in its listed spelling. Dates are not read, so the
+    status is not necessarily the latest action (see reports.hospital_compliance_history).
+    """
+    groups = hospital_groups(listed_actions(actions, state, listed), actions=F.sum("_n")).select(
         "hospital_name", "address", "city", "state",
-        canonical[F.col("status_key")].alias("compliance_status"), "actions",
+        listed_spelling(F.col("status_key"), listed).alias("compliance_status"), "actions",
     )
     return _select_schema(assign_surrogate_keys(groups, "hospital_id"), DIM_HOSPITALS)
 
@@ -191,7 +205,7 @@ def line_keys(lines: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- doctors
 
-_DOCTOR_TEXT = ["first_name", "last_name", "specialty", "credentials", "city", "state"]
+DOCTOR_TEXT = ["first_name", "last_name", "specialty", "credentials", "city", "state"]
 
 
 def doctor_groups(prepared: DataFrame) -> DataFrame:
@@ -202,13 +216,13 @@ def doctor_groups(prepared: DataFrame) -> DataFrame:
     side combine, count only); the largest spelling of each case-folded group
     is then taken over those few rows, so no step sorts all lines.
     """
-    variants = prepared.groupBy("npi_number", "entity_type", *_DOCTOR_TEXT).agg(F.count(F.lit(1)).alias("_n"))
-    folded = [fold(c).alias(f"_{c}") for c in _DOCTOR_TEXT]
+    variants = prepared.groupBy("npi_number", "entity_type", *DOCTOR_TEXT).agg(F.count(F.lit(1)).alias("_n"))
+    folded = [fold(c).alias(f"_{c}") for c in DOCTOR_TEXT]
     return variants.groupBy("npi_number", *folded, "entity_type").agg(
-        *[F.max(c).alias(c) for c in _DOCTOR_TEXT],
+        *[F.max(c).alias(c) for c in DOCTOR_TEXT],
         F.sum("_n").alias("service_lines"),
     ).select(
-        "npi_number", *_DOCTOR_TEXT, F.lit(None).cast("string").alias("gender"),
+        "npi_number", *DOCTOR_TEXT, F.lit(None).cast("string").alias("gender"),
         "entity_type", "service_lines",
     )
 
@@ -225,10 +239,10 @@ def dim_doctors(lines: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- procedures
 
 
-def procedure_groups(prepared: DataFrame) -> DataFrame:
+def procedure_totals(prepared: DataFrame) -> DataFrame:
     """One row per procedure code, trimmed description and drug flag, compared
-    ignoring case, with the unweighted mean paid amount per service rounded to
-    cents (exact decimal sum divided by the count of valid amounts).
+    ignoring case: the largest spellings, the folded flag as _flag, and the sum
+    and count of valid paid amounts.
 
     Distinct spellings are hash-aggregated first (sum and count only), then
     each case-folded group takes its largest spelling over those rows.
@@ -238,14 +252,26 @@ def procedure_groups(prepared: DataFrame) -> DataFrame:
     ).agg(F.sum("paid_amount").alias("_paid_sum"), F.count("paid_amount").alias("_paid_n"))
     keys = [fold("hcpcs_code").alias("_code"), fold("description").alias("_desc"),
             fold("hcpcs_drug_ind").alias("_flag")]
-    grouped = variants.groupBy(*keys).agg(
+    return variants.groupBy(*keys).agg(
         F.max("hcpcs_code").alias("hcpcs_code"), F.max("description").alias("description"),
         F.sum("_paid_sum").alias("_paid_sum"), F.sum("_paid_n").alias("_paid_n"),
-    )
-    return grouped.select(
-        "hcpcs_code", "description", drug_category(F.col("_flag")).alias("category"),
-        F.round(F.try_divide(F.col("_paid_sum"), F.col("_paid_n")), 2).cast(MONEY).alias("avg_medicare_payment"),
-    )
+    ).drop("_code", "_desc")
+
+
+def with_procedure_columns(totals: DataFrame) -> DataFrame:
+    """Add the category and the unweighted mean paid amount per service. The mean
+    is divided in whole cents, so it is rounded once, half away from zero."""
+    n = F.col("_paid_n")
+    cents = (F.abs("_paid_sum") * 100).cast("decimal(36,0)")
+    mean = F.call_function("div", cents * 2 + n, F.nullif(n * 2, F.lit(0)))
+    signed = F.when(F.col("_paid_sum") < 0, -mean).otherwise(mean).cast("decimal(14,0)")
+    return totals.withColumns({"category": drug_category(F.col("_flag")), "avg_medicare_payment": (signed / 100).cast(MONEY)})
+
+
+def procedure_groups(prepared: DataFrame) -> DataFrame:
+    """One row per procedure code, description and drug flag with its category and mean paid amount."""
+    return with_procedure_columns(procedure_totals(prepared)).select(
+        "hcpcs_code", "description", "category", "avg_medicare_payment")
 
 
 def number_procedures(groups: DataFrame) -> DataFrame:
@@ -260,20 +286,26 @@ def dim_procedures(lines: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- departments
 
 
-def department_groups(prepared: DataFrame, rule_list: list[dict] | None = None) -> DataFrame:
-    """One row per distinct raw specialty ignoring case (padding kept), shown
-    as its largest spelling and classified into a department bucket."""
+def department_names(prepared: DataFrame) -> DataFrame:
+    """One row per distinct raw specialty ignoring case (padding kept), shown as
+    its largest spelling, with the number of service lines behind it."""
     spec = F.col("provider_type")
     # Distinct spellings with their line counts first (a hash aggregate), then
     # the largest spelling per case-folded name over those few rows.
     spellings = prepared.where(spec.isNotNull()).groupBy(spec).agg(F.count(F.lit(1)).alias("_n"))
-    names = spellings.groupBy(fold(spec)).agg(F.max(spec).alias("department_name"), F.sum("_n").alias("service_lines"))
-    return names.select(
-        "department_name",
-        department_bucket(F.col("department_name"), rule_list).alias("department_type"),
-        F.lit(None).cast("int").alias("floor"),
-        "service_lines",
-    )
+    return spellings.groupBy(fold(spec).alias("_name")).agg(
+        F.max(spec).alias("department_name"), F.sum("_n").alias("service_lines")).drop("_name")
+
+
+def with_department_columns(names: DataFrame, rule_list: list[dict] | None = None) -> DataFrame:
+    """Add each specialty's department bucket."""
+    return names.withColumns({"department_type": department_bucket(F.col("department_name"), rule_list),
+                              "floor": F.lit(None).cast("int")})
+
+
+def department_groups(prepared: DataFrame, rule_list: list[dict] | None = None) -> DataFrame:
+    """One row per distinct raw specialty, classified into a department bucket."""
+    return with_department_columns(department_names(prepared), rule_list)
 
 
 def number_departments(groups: DataFrame) -> DataFrame:

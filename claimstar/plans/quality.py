@@ -210,13 +210,15 @@ def _unknown_fact_rules(star: StarSchema, with_lines: bool) -> DataFrame:
 BLOCKING_RULES = {("dim_doctors", "unique:npi_number"), ("dim_procedures", "unique:hcpcs_code")}
 
 
-def check_blocking_rules(audit: DataFrame) -> None:
-    """Raise if a provider or procedure key repeats: the fact would multiply."""
+def check_blocking_rules(audit: DataFrame) -> list:
+    """Raise ValueError if a provider or procedure key repeats: the fact would
+    multiply. Returns the other broken rules."""
     rows = audit.where(F.col("violations") > 0).collect()
     bad = [(r["table_name"], r["rule"], r["violations"]) for r in rows
            if (r["table_name"], r["rule"]) in BLOCKING_RULES]
     if bad:
         raise ValueError(f"repeated dimension keys, fact not built: {bad}")
+    return rows
 
 
 def unresolved_service_lines(lines: DataFrame, procedures: DataFrame, departments: DataFrame) -> DataFrame:
