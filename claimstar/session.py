@@ -38,6 +38,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+# Folders that store_table made in this process, by their unique names.
+_STORED: dict[str, str] = {}
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared checkpoint folder."""
     base = checkpoint_dir(spark)
@@ -55,6 +59,8 @@ def store_table(df: DataFrame, name: str = "table", spread_by: str | None = None
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
+    folder = os.path.dirname(path)
+    _STORED[os.path.basename(folder)] = folder
     out = df
     if spread_by is not None:
         out = df.repartition(partitions or spark.sparkContext.defaultParallelism, spread_by)
@@ -63,6 +69,17 @@ def store_table(df: DataFrame, name: str = "table", spread_by: str | None = None
     return spark.read.schema(out.schema).parquet(path)
 
 
+def discard_tables(*tables: DataFrame) -> None:
+    """Delete tables that store_table wrote, once nothing will read them again.
+    Anything else that a DataFrame reads is left alone."""
+    for table in tables:
+        sc = table.sparkSession.sparkContext
+        names = {part for file in table.inputFiles() for part in file.split("/") if part in _STORED}
+        for name in names:
+            path = sc._jvm.org.apache.hadoop.fs.Path(_STORED.pop(name))
+            path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def scan_is_narrow(df: DataFrame) -> bool:
     """True when a file scan has fewer splits than the session's parallelism."""
     spark = df.sparkSession
