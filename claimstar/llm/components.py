@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimstar.session import store_table
+from claimstar.session import discard_tables, store_table
 
 
 def _star(links: DataFrame, small: bool) -> DataFrame:
@@ -40,7 +40,8 @@ def components(links: DataFrame) -> DataFrame:
     state = None
     while True:
         # Both stars keep a component connected; a fixed point is one star per component.
-        links = store_table(_star(_star(links, small=False), small=True), "links")
+        before, links = links, store_table(_star(_star(links, small=False), small=True), "links")
+        discard_tables(before)
         now = tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
         if now == state:
             return links.select(F.col("a").alias("id"), F.col("b").alias("component"))

@@ -3,13 +3,14 @@
 1. Every text becomes the set of its five-word shingles and a MinHash signature.
    Texts with equal sets are one node from then on.
 2. Nodes that agree in a band of their signatures are candidates. A band's
-   bucket first compares its members with its smallest and largest id. While
-   members are still in different components, ever more of them, in a random
-   order, are compared with the whole bucket. A large group of near copies soon
-   is one component, so its pairs are never all listed.
+   bucket first compares its members with its smallest and largest id, then with
+   a few others. By then a large group of near copies mostly is one component.
+   Last, the members outside a bucket's largest component are compared with the
+   whole bucket, as any link still missing has one of them at an end.
 3. Signatures are compared batch by batch. A pair is given up once the posterior
    probability of reaching the threshold is below the chosen miss probability.
-4. The survivors' whole shingle sets decide.
+4. The survivors' whole shingle sets decide. Large buckets are compared in blocks,
+   each of which gives only links that join components, never all its pairs.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from claimstar.llm.components import components
 from claimstar.llm.text import column_values, read_documents, shingle_hashes, text_or_empty, word_hashes
-from claimstar.session import store_table
+from claimstar.session import discard_tables, store_table
 
 #: A pair at the threshold shares no band with a probability of 5 in a million.
 BANDS, BAND_ROWS = 32, 4
@@ -34,10 +35,12 @@ HASHES = BANDS * BAND_ROWS
 SHARED, OF = 75, 100
 MISS = 1e-6
 BATCH = 16
-#: Members of a bucket that one task compares with the bucket's pivots.
+#: A task compares up to about so many members of a bucket with as many others.
 BLOCK = 500
-#: Pivots of a bucket in the first turn, and the growth of their number.
+#: Members that a bucket's others are compared with first.
 PIVOTS = 8
+#: Shingles counted at once when blocks are compared.
+COLUMNS = 4096
 
 _RANDOM = np.random.default_rng(8)
 _FACTORS = _RANDOM.integers(1, 2**32, HASHES, dtype=np.uint32) | np.uint32(1)
@@ -108,15 +111,56 @@ def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.select(["a", "b"]).take(pa.array(keep))
 
 
-def _likely_with_pivots(rows: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of a pivot and a member of one bucket's block that lie in different components."""
-    signatures = _signatures(rows["signature"])
-    nodes, component, pivot = (rows[c].to_numpy() for c in ("node", "component", "pivot"))
-    members, found = np.flatnonzero(~pivot), []
-    for i in np.flatnonzero(pivot):
-        j = members[component[members] != component[i]]
-        j = j[may_match(np.broadcast_to(signatures[i], (len(j), HASHES)), signatures[j])]
-        found += [(nodes[i], n) for n in nodes[j]]
+def _shared_shingles(left: list[bytes], right: list[bytes]) -> np.ndarray:
+    """How many shingles each set of the left shares with each of the right."""
+    sets = [np.frombuffer(x, np.uint64) for x in (*left, *right)]
+    owners = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    shingles, columns, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # Shingles of a single set are shared with none.
+    number = np.cumsum(times > 1) - 1
+    keep = times[columns] > 1
+    owners, columns = owners[keep], number[columns[keep]]
+    order = np.argsort(columns, kind="stable")
+    owners, columns = owners[order], columns[order]
+    out = np.zeros((len(left), len(right)), np.float32)
+    for at in range(0, int(columns[-1]) + 1 if len(columns) else 0, COLUMNS):
+        low, high = np.searchsorted(columns, [at, at + COLUMNS])
+        held = np.zeros((len(sets), COLUMNS), np.float32)
+        held[owners[low:high], columns[low:high] - at] = 1
+        out += held[: len(left)] @ held[len(left) :].T
+    return out
+
+
+def _links_of_block(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links between pivots and members of a bucket that join different components."""
+    pivots, members = (rows[rows["pivot"] == x].reset_index(drop=True) for x in (True, False))
+    if pivots.empty or members.empty:
+        return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+    left, right = _signatures(pivots["signature"]), _signatures(members["signature"])
+    apart = pivots["component"].to_numpy()[:, None] != members["component"].to_numpy()
+    likely = np.zeros(apart.shape, bool)
+    for i, row in enumerate(left):
+        j = np.flatnonzero(apart[i])
+        likely[i, j[may_match(np.broadcast_to(row, (len(j), HASHES)), right[j])]] = True
+    some, others = np.flatnonzero(likely.any(1)), np.flatnonzero(likely.any(0))
+    found = []
+    if len(some):
+        pivots, members, likely = pivots.iloc[some], members.iloc[others], likely[np.ix_(some, others)]
+        sizes = [x["shingles"].str.len().to_numpy() // 8 for x in (pivots, members)]
+        both = _shared_shingles(pivots["shingles"].tolist(), members["shingles"].tolist())
+        linked = likely & (OF * both >= SHARED * (sizes[0][:, None] + sizes[1] - both))
+        component, joined = members["component"].to_numpy(), {}
+
+        def top(c: int) -> int:
+            while c in joined:
+                c = joined[c]
+            return c
+        for node, own, row in zip(pivots["node"], pivots["component"], linked, strict=True):
+            at = np.flatnonzero(row)
+            for c, k in zip(*np.unique(component[at], return_index=True), strict=True):
+                if top(own) != top(int(c)):
+                    joined[top(int(c))] = top(own)
+                    found.append((node, members["node"].iloc[at[k]]))
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
@@ -142,42 +186,59 @@ def _with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
 
 
+def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The whole shingle sets of the wanted nodes."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
+    # Of the rows of a repeated id, the one with the greatest set stands for it, as in the nodes.
+    return store_table(texts.join(wanted.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+                       .mapInArrow(_sets, "node long, shingles binary").groupBy("node").agg(F.max("shingles").alias("shingles")), "shingle_sets")
+
+
 def _confirm(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Pairs whose whole shingle sets reach the threshold."""
     pairs = store_table(pairs, "likely_pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
-    # A repeated id is rare; its first text in hash order stands for it, as in the sketch.
-    sets = store_table(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "node long, shingles binary")
-                       .dropDuplicates(["node"]), "shingle_sets")
-    return store_table(_with_both(pairs, sets, "shingles").mapInArrow(_linked, "a long, b long"), "links")
+    sets = _shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    links = store_table(_with_both(pairs, sets, "shingles").mapInArrow(_linked, "a long, b long"), "links")
+    discard_tables(pairs, sets)
+    return links
+
 
+def _open_buckets(shared: DataFrame, found: DataFrame) -> DataFrame:
+    """Members of buckets that may still join two components, with the bucket's
+    largest component. Up to three members were all compared with each other
+    through the smallest and the largest."""
+    waiting = (shared.filter("members > 3").join(found, shared["node"] == found["id"], "left")
+               .select("band", "members", "node", F.coalesce("component", "node").alias("component")))
+    parts = waiting.groupBy("band", "component").agg(F.count("*").alias("n")).groupBy("band").agg(
+        F.max(F.struct("n", "component")).alias("largest"), F.count("*").alias("parts")).filter("parts > 1")
+    return store_table(waiting.join(parts.select("band", "largest"), "band"), "open_buckets")
 
-def _open_buckets(shared: DataFrame, found: DataFrame, done: int) -> DataFrame:
-    """Members of buckets that may still join two components.
 
-    A member's turn is its place in a random order of its bucket. Those before
-    `done` have been compared with the whole bucket. Up to three members were all
-    compared with each other through the smallest and the largest.
+def _bucket_links(rows: DataFrame, is_pivot: F.Column, pivots: F.Column, nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between the pivots of each open bucket and all its members.
+
+    Both sides are dealt into blocks, and each block of pivots meets each of members.
     """
-    place = F.pmod(F.xxhash64("node", F.lit(1)), F.lit(1 << 30)) / (1 << 30)
-    waiting = (shared.filter("members > 3").withColumn("turn", place * F.col("members")).filter(F.col("turn") >= done)
-               .join(found, shared["node"] == found["id"], "left")
-               .select("band", "members", "node", "turn", F.coalesce("component", "node").alias("component")))
-    split = waiting.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
-    return waiting.join(split, "band", "left_semi")
-
-
-def _pivot_pairs(open_rows: DataFrame, nodes: DataFrame, upto: int) -> DataFrame:
-    """Likely pairs between the members whose turn comes before `upto` and their buckets."""
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    own = F.array(F.struct(F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block"), F.lit(False).alias("pivot")))
-    every = F.transform(F.sequence(F.lit(0), blocks - 1), lambda b: F.struct(b.alias("block"), F.lit(True).alias("pivot")))
-    dealt = (open_rows.withColumn("to", F.explode(F.when(F.col("turn") < upto, F.concat(own, every)).otherwise(own)))
-             .join(nodes.select("node", "signature"), "node")
-             .select("band", "to.block", "to.pivot", "node", "component", "signature"))
-    return (dealt.groupBy("band", "block").applyInPandas(_likely_with_pivots, "a long, b long")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    across, down = F.ceil(pivots / BLOCK).cast("int"), F.ceil(F.col("members") / BLOCK).cast("int")
+    own, other = (F.pmod(F.xxhash64("node", F.lit(i)), n).cast("int") for i, n in ((0, down), (1, across)))
+
+    def place(p, m, pivot):
+        return F.struct(p.alias("p"), m.alias("m"), F.lit(pivot).alias("pivot"))
+    as_member = F.transform(F.sequence(F.lit(0), across - 1), lambda p: place(p, own, False))
+    as_pivot = F.transform(F.sequence(F.lit(0), down - 1), lambda m: place(other, m, True))
+    dealt = rows.withColumn("to", F.explode(F.when(is_pivot, F.concat(as_member, as_pivot)).otherwise(as_member)))
+    whole = dealt.join(nodes.select("node", "signature").join(sets, "node"), "node")
+    return store_table(whole.select("band", "to.*", "node", "component", "signature", "shingles")
+                       .groupBy("band", "p", "m").applyInPandas(_links_of_block, "a long, b long"), "links")
+
+
+def _joined(found: DataFrame, links: DataFrame) -> DataFrame:
+    """The components with further links."""
+    if links.isEmpty():
+        return found
+    out = components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).union(links))
+    discard_tables(found, links)
+    return out
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -206,15 +267,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = _confirm(_with_both(pairs, nodes, "signature").mapInArrow(_likely, "a long, b long"), docs)
 
     found = components(links)
-    done, upto = 0, PIVOTS
-    while True:
-        open_rows = store_table(_open_buckets(shared, found, done), "open_buckets")
-        if open_rows.isEmpty():
-            break
-        links = _confirm(_pivot_pairs(open_rows, nodes, upto), docs)
-        if not links.isEmpty():
-            found = components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).union(links))
-        done, upto = upto, upto * PIVOTS
+    discard_tables(links, buckets)
+    rows = _open_buckets(shared, found)
+    if not rows.isEmpty():
+        sets = _shingle_sets(docs, rows.select("node").distinct())
+        turn = F.pmod(F.xxhash64("node", F.lit(2)), F.col("members"))
+        links = _bucket_links(rows, turn < PIVOTS, F.lit(PIVOTS), nodes, sets)
+        found = _joined(found, links)
+        discard_tables(rows)
+        rows = _open_buckets(shared, found)
+        links = _bucket_links(rows, F.col("component") != F.col("largest.component"),
+                              F.col("members") - F.col("largest.n"), nodes, sets)
+        found = _joined(found, links)
+        discard_tables(sets)
+    discard_tables(rows, shared)
 
     classes = nodes.select("digest", "node").join(found, nodes["node"] == found["id"], "left").select(
         "digest", F.coalesce("component", "node").alias("component"))
