@@ -259,8 +259,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     width = 4 * BAND_ROWS
     bands = nodes.select("node", F.explode(F.array(*[
         F.xxhash64(F.lit(b), F.substring("signature", b * width + 1, width)) for b in range(BANDS)])).alias("band"))
+    # Of buckets with the same members, one is enough. Two hashes of 64 bits tell them apart.
+    same = ["members", "low", "high", "one", "two"]
     buckets = store_table(bands.groupBy("band").agg(
-        F.count("*").alias("members"), F.min("node").alias("low"), F.max("node").alias("high")).filter("members > 1"), "buckets")
+        F.count("*").alias("members"), F.min("node").alias("low"), F.max("node").alias("high"),
+        F.bit_xor(F.xxhash64("node", F.lit(3))).alias("one"), F.bit_xor(F.xxhash64("node", F.lit(4))).alias("two"),
+    ).filter("members > 1").groupBy(*same).agg(F.min("band").alias("band")).drop("one", "two"), "buckets")
     shared = store_table(bands.join(buckets, "band"), "shared_bands")
     pairs = (shared.select("node", F.explode(F.array("low", "high")).alias("other")).filter("node <> other")
              .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
