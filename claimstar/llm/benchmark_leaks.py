@@ -58,6 +58,10 @@ def _item_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["item_id", "words", "shingles"])
 
 
+#: Shingles of windows that a task gives out at once.
+PIECE = 250_000
+
+
 class WindowFinder:
     """Windows of a document that may match an item."""
 
@@ -81,20 +85,35 @@ class WindowFinder:
                 if n >= size:
                     short = shingle_hashes(words, size)
                     for s in np.flatnonzero(self._seen(short)).tolist():
-                        yield s, size, short[s : s + 1].view(np.int64).tolist()
+                        yield s, size, short[s : s + 1]
             elif hits.any():
                 # A shorter document is compared whole.
                 spans |= {(s, min(size, n)) for s in window_starts(hits, min(size, n) - SHINGLE_WORDS + 1).tolist()}
         for s, size in sorted(spans):
             own = whole[s : s + size - SHINGLE_WORDS + 1]
-            yield s, size, own.view(np.int64).tolist()
+            yield s, size, own
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = [(d, *w) for d, t in zip(column_values(batch, "doc_id"), column_values(batch, "text"))
-                   for w in self.windows(t)]
-            columns = list(zip(*out)) or [[]] * len(_WINDOW)
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _WINDOW)], schema=_WINDOW)
+            rows, held = [], 0
+            for doc_id, text in zip(column_values(batch, "doc_id"), column_values(batch, "text")):
+                for window in self.windows(text):
+                    rows.append((doc_id, *window))
+                    held += len(window[2])
+                    if held >= PIECE:
+                        yield _window_batch(rows)
+                        rows, held = [], 0
+            if rows:
+                yield _window_batch(rows)
+
+
+def _window_batch(rows: list[tuple]) -> pa.RecordBatch:
+    docs, starts, words, shingles = zip(*rows)
+    ends = np.cumsum([0, *map(len, shingles)], dtype=np.int32)
+    lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(shingles).view(np.int64)))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(docs, pa.int64()), pa.array(starts, pa.int64()), pa.array(words, pa.int32()), lists.cast(_WINDOW.field(3).type)],
+        schema=_WINDOW)
 
 
 _WINDOW = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("words", pa.int32()),
