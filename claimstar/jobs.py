@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from claimstar.operators import profiling
 from claimstar.operators.joins import MAX_BROADCAST_ROWS
 from claimstar.operators.keys import assign_surrogate_keys as _number
-from claimstar.plans import analytics, publishing, quality, reconciling, reports
+from claimstar.plans import analytics, payments, publishing, quality, reconciling, reports
 from claimstar.plans import model as _model
 from claimstar.plans.model import StarSchema, build_model
 from claimstar.schemas import MEASURE_COLUMNS
@@ -63,16 +63,19 @@ def model_settings(spark: SparkSession) -> dict:
     }
 
 
-def model(spark: SparkSession, folder: str) -> StarSchema:
+def model(spark: SparkSession, folder: str, reconciled: bool = False) -> StarSchema:
     """The star schema of the raw tables in `folder`, built once per input.
 
+    reconciled: first give every provider and procedure code one description, so
+    that the fact can be built whatever the service lines say.
     The hospital and diagnosis dimensions stand alone (the fact does not
     refer to them) and stay lazy until a job reads them.
     """
     s = staging(spark, folder)
-    key = _input_key(spark, folder)
+    key = (*_input_key(spark, folder), reconciled)
     if key not in _MODELS:
-        star = build_model(s.medicare, s.hospitals, s.icd10, store=store_table, **model_settings(spark))
+        lines = reconciling.reconcile_service_lines(s.medicare, store_table).lines if reconciled else s.medicare
+        star = build_model(lines, s.hospitals, s.icd10, store=store_table, **model_settings(spark))
         # Store the fact once too, so questions scan it instead of repeating
         # the lookups. With repeated dimension keys it stays lazy: jobs that
         # need it fail by rule, and the audits can still report the keys.
@@ -540,6 +543,30 @@ def city_rates_by_provider_mix(spark: SparkSession, folder: str) -> DataFrame:
     return reports.city_rates_by_provider_mix(star.fact, star.doctors)
 
 
+def unpaid_billing_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Where valid claims lose billed dollars: denial, price reduction or the patient's share."""
+    star = model(spark, folder, reconciled=True)
+    return payments.unpaid_billing_breakdown(analytics.clean_claims(star.fact), star.procedures, star.departments)
+
+
+def provider_charge_index(spark: SparkSession, folder: str) -> DataFrame:
+    """What each provider billed against the usual charges for the same services."""
+    star = model(spark, folder, reconciled=True)
+    return payments.provider_charge_index(star.fact, star.doctors, store_table)
+
+
+def invalid_claim_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each invalid claim's amounts against those of valid claims for the same service."""
+    star = model(spark, folder, reconciled=True)
+    return payments.invalid_claim_causes(star.fact, star.doctors, star.procedures, store_table)
+
+
+def state_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """The largest provider's and city's share of each state's payments."""
+    star = model(spark, folder, reconciled=True)
+    return payments.state_concentration(star.fact, star.doctors, star.departments)
+
+
 def top_billers(spark: SparkSession, folder: str) -> DataFrame:
     """The ten providers paid the most overall, ties kept."""
     star = _claims(spark, folder)

@@ -18,7 +18,9 @@ holds a whole column.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -68,3 +70,44 @@ def exact_quantiles(df: DataFrame, columns: list[str], quantiles: list[float], r
         lo, hi = F.col("at")[F.floor(pos)], F.col("at")[F.ceil(pos)]
         out.append((lo + (pos - F.floor(pos)) * (hi - lo)).alias(f"q{i}"))
     return values.select("column_name", F.col("n").cast("long").alias("n"), *out)
+
+
+#: Width of the value ranges of group_middles. In cents, a range holds at most a million distinct amounts.
+RANGE_WIDTH = 10_000
+
+
+def group_middles(rows: DataFrame, keys: list[str], value: str, times: Column | None = None,
+                  store: Callable[..., DataFrame] = lambda df, name: df) -> DataFrame:
+    """The two middle values of a money column in every group: the keys, n, lower and upper.
+
+    Each row counts once, or `times` times (a positive whole number). Of an odd n,
+    both middle values are the same; the median is their mean. NULL keys form groups;
+    NULL values are left out.
+
+    Rows collapse to distinct amounts first. Their ranges are counted, and only the
+    ranges holding a middle are sorted, so a group with most of the rows costs no task
+    more than one range.
+    """
+    counted = store(
+        rows.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("_value"))
+        .agg(F.sum(F.lit(1) if times is None else times).alias("_n"))
+        .withColumn("_range", F.floor(F.col("_value") / RANGE_WIDTH)), "distinct_amounts")
+    group = Window.partitionBy(*keys)
+    lower, upper = F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1
+    ranges = counted.groupBy(*keys, "_range").agg(F.sum("_n").alias("_in_range")).select(
+        *keys, "_range", F.sum("_in_range").over(group).alias("n"),
+        F.sum("_in_range").over(group.orderBy("_range")).alias("_end"), "_in_range",
+    ).where((F.col("_end") >= lower) & (F.col("_end") - F.col("_in_range") < upper))
+    wanted = ranges.select(*[F.col(k).alias(f"_{k}") for k in keys], F.col("_range").alias("_wanted"), "n",
+                           (F.col("_end") - F.col("_in_range")).alias("_before"))
+    same = F.col("_range") == F.col("_wanted")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    in_order = Window.partitionBy(*keys, "_range").orderBy("_value")
+    last = counted.join(wanted, same).select(
+        *keys, "n", "_value", "_n", (F.col("_before") + F.sum("_n").over(in_order)).alias("_last"))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("_last") >= rank) & (F.col("_last") - F.col("_n") < rank), F.col("_value")))
+
+    return last.groupBy(*keys, "n").agg(at(lower).alias("lower"), at(upper).alias("upper"))
