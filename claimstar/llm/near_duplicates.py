@@ -131,25 +131,30 @@ def _shared_shingles(left: list[bytes], right: list[bytes]) -> np.ndarray:
     return out
 
 
+def _in_play(rows: pd.DataFrame) -> pd.DataFrame:
+    """Pivots and members of a block that signatures may link across components."""
+    pivots, members = (rows[rows["pivot"] == x] for x in (True, False))
+    if pivots.empty or members.empty:
+        return rows.iloc[:0].drop(columns="signature")
+    left, right = _signatures(pivots["signature"]), _signatures(members["signature"])
+    components = members["component"].to_numpy()
+    some, others = np.zeros(len(left), bool), np.zeros(len(right), bool)
+    for i, component in enumerate(pivots["component"]):
+        j = np.flatnonzero(components != component)
+        found = j[may_match(np.broadcast_to(left[i], (len(j), HASHES)), right[j])]
+        some[i], others[found] = len(found) > 0, True
+    return pd.concat([pivots[some], members[others]]).drop(columns="signature")
+
+
 def _links_of_block(rows: pd.DataFrame) -> pd.DataFrame:
     """Links between pivots and members of a bucket that join different components."""
     pivots, members = (rows[rows["pivot"] == x].reset_index(drop=True) for x in (True, False))
-    if pivots.empty or members.empty:
-        return pd.DataFrame({"a": [], "b": []}, dtype="int64")
-    left, right = _signatures(pivots["signature"]), _signatures(members["signature"])
-    apart = pivots["component"].to_numpy()[:, None] != members["component"].to_numpy()
-    likely = np.zeros(apart.shape, bool)
-    for i, row in enumerate(left):
-        j = np.flatnonzero(apart[i])
-        likely[i, j[may_match(np.broadcast_to(row, (len(j), HASHES)), right[j])]] = True
-    some, others = np.flatnonzero(likely.any(1)), np.flatnonzero(likely.any(0))
     found = []
-    if len(some):
-        pivots, members, likely = pivots.iloc[some], members.iloc[others], likely[np.ix_(some, others)]
+    if len(pivots) and len(members):
         sizes = [x["shingles"].str.len().to_numpy() // 8 for x in (pivots, members)]
         both = _shared_shingles(pivots["shingles"].tolist(), members["shingles"].tolist())
-        linked = likely & (OF * both >= SHARED * (sizes[0][:, None] + sizes[1] - both))
         component, joined = members["component"].to_numpy(), {}
+        linked = (pivots["component"].to_numpy()[:, None] != component) & (OF * both >= SHARED * (sizes[0][:, None] + sizes[1] - both))
 
         def top(c: int) -> int:
             while c in joined:
@@ -214,10 +219,11 @@ def _open_buckets(shared: DataFrame, found: DataFrame) -> DataFrame:
     return store_table(waiting.join(parts.select("band", "largest"), "band"), "open_buckets")
 
 
-def _bucket_links(rows: DataFrame, is_pivot: F.Column, pivots: F.Column, nodes: DataFrame, sets: DataFrame) -> DataFrame:
+def _bucket_links(rows: DataFrame, is_pivot: F.Column, pivots: F.Column, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """Links between the pivots of each open bucket and all its members.
 
     Both sides are dealt into blocks, and each block of pivots meets each of members.
+    Signatures meet first, so that whole sets travel only for texts still in play.
     """
     across, down = F.ceil(pivots / BLOCK).cast("int"), F.ceil(F.col("members") / BLOCK).cast("int")
     own, other = (F.pmod(F.xxhash64("node", F.lit(i)), n).cast("int") for i, n in ((0, down), (1, across)))
@@ -227,9 +233,15 @@ def _bucket_links(rows: DataFrame, is_pivot: F.Column, pivots: F.Column, nodes:
     as_member = F.transform(F.sequence(F.lit(0), across - 1), lambda p: place(p, own, False))
     as_pivot = F.transform(F.sequence(F.lit(0), down - 1), lambda m: place(other, m, True))
     dealt = rows.withColumn("to", F.explode(F.when(is_pivot, F.concat(as_member, as_pivot)).otherwise(as_member)))
-    whole = dealt.join(nodes.select("node", "signature").join(sets, "node"), "node")
-    return store_table(whole.select("band", "to.*", "node", "component", "signature", "shingles")
-                       .groupBy("band", "p", "m").applyInPandas(_links_of_block, "a long, b long"), "links")
+    block = ["band", "p", "m"]
+    in_play = store_table(
+        dealt.select("band", "to.*", "node", "component").join(nodes.select("node", "signature"), "node")
+        .select(*block, "pivot", "node", "component", "signature").groupBy(*block)
+        .applyInPandas(_in_play, "band long, p int, m int, pivot boolean, node long, component long"), "in_play")
+    sets = _shingle_sets(docs, in_play.select("node").distinct())
+    links = store_table(in_play.join(sets, "node").groupBy(*block).applyInPandas(_links_of_block, "a long, b long"), "links")
+    discard_tables(in_play, sets)
+    return links
 
 
 def _joined(found: DataFrame, links: DataFrame) -> DataFrame:
@@ -274,16 +286,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     discard_tables(links, buckets)
     rows = _open_buckets(shared, found)
     if not rows.isEmpty():
-        sets = _shingle_sets(docs, rows.select("node").distinct())
         turn = F.pmod(F.xxhash64("node", F.lit(2)), F.col("members"))
-        links = _bucket_links(rows, turn < PIVOTS, F.lit(PIVOTS), nodes, sets)
+        links = _bucket_links(rows, turn < PIVOTS, F.lit(PIVOTS), nodes, docs)
         found = _joined(found, links)
         discard_tables(rows)
         rows = _open_buckets(shared, found)
         links = _bucket_links(rows, F.col("component") != F.col("largest.component"),
-                              F.col("members") - F.col("largest.n"), nodes, sets)
+                              F.col("members") - F.col("largest.n"), nodes, docs)
         found = _joined(found, links)
-        discard_tables(sets)
     discard_tables(rows, shared)
 
     classes = nodes.select("digest", "node").join(found, nodes["node"] == found["id"], "left").select(
