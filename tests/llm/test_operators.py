@@ -171,6 +171,29 @@ def test_standard_file_headers_name_their_licence(make_docs):
     assert {r["doc_id"]: r["licences"] for r in scan_licences(docs).collect()} == {2: ["GPL-2.0"], 3: ["GPL-3.0"], 4: ["MPL-2.0"]}
 
 
+def test_licence_texts_under_a_copyright_line(make_docs):
+    bsd = f"""Copyright (c) 2001, The Regents
+{SENTENCES["bsd-use"]}
+  1. {SENTENCES["bsd-source"]}
+  2. {SENTENCES["bsd-binary"]}
+"""
+    commented = "\n".join(f"# {line}" for line in [
+        "Copyright (c) 2020 A. Body", "", *SENTENCES["mit-grant"].split(", "), "", SENTENCES["mit-keep"]])
+    texts = [
+        bsd + "  3. Neither the name of the University nor the names of its contributors may be used to endorse or\n"
+              "     promote products derived from this software without specific prior written permission.",
+        bsd,
+        commented,
+        "// Copyright 2020 A. Body\n// " + SENTENCES["isc-grant"].replace("provided that", "provided that\n//"),
+        " * This library is free software; you can redistribute it and/or\n * modify it under the terms of the GNU Lesser General Public\n"
+        " * License as published by the Free Software Foundation; either\n * version 2.1 of the License, or (at your option) any later version.",
+        "        GNU GENERAL PUBLIC LICENSE\n           Version 3, 29 June 2007\n\n Copyright (C) 2007 Free Software Foundation, Inc.",
+        "They asked neither the name of the town nor the names of its contributors.",
+    ]
+    found = {r["doc_id"]: r["licences"] for r in scan_licences(make_docs([(i, t, "a") for i, t in enumerate(texts)])).collect()}
+    assert found == {0: ["BSD-3-Clause"], 1: ["BSD-2-Clause"], 2: ["MIT"], 3: ["ISC"], 4: ["LGPL-2.1"], 5: ["GPL-3.0"], 6: []}
+
+
 def test_licence_rules(make_docs):
     texts = ["Intro. Licensed under CC BY 4.0. More text.", "This project is licensed under the MIT License.", "No licence here.", None]
     found = {r["doc_id"]: r["licences"] for r in scan_licences(make_docs([(i, t, "a") for i, t in enumerate(texts)])).collect()}
