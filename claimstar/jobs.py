@@ -302,10 +302,10 @@ def procedure_write_offs(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.procedure_write_offs(star.fact, star.procedures)
 
 
-def city_spend(spark: SparkSession, folder: str) -> DataFrame:
-    """Cities with the most paid among well-represented ones."""
+def city_spend(spark: SparkSession, folder: str, min_claims: int = 500, limit: int = 20) -> DataFrame:
+    """Cities with the most paid among those with more than `min_claims` claims."""
     star = _claims(spark, folder)
-    return analytics.city_spend(star.fact, star.doctors)
+    return analytics.city_spend(star.fact, star.doctors, min_claims=min_claims, limit=limit)
 
 
 def department_concentration(spark: SparkSession, folder: str) -> DataFrame:
@@ -410,7 +410,7 @@ def duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def describe_numeric(spark: SparkSession, folder: str) -> DataFrame:
     """Count, mean, deviation, min, exact quartiles and max of each measure."""
-    return profiling.describe_numeric(_fact(spark, folder), MEASURE_COLUMNS)
+    return profiling.describe_numeric(_fact(spark, folder), MEASURE_COLUMNS, store_table)
 
 
 def approx_describe_numeric(spark: SparkSession, folder: str) -> DataFrame:
@@ -428,10 +428,13 @@ def rule_violation_counts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.rule_violation_counts(_fact(spark, folder))
 
 
-def violation_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Fact rows paid above their billed amount, with provider and procedure codes."""
+def violation_rows(spark: SparkSession, folder: str, rule: str = "paid_gt_billed") -> DataFrame:
+    """Fact rows that break an amount rule (by default, paid above their billed
+    amount), with provider and procedure codes."""
+    if rule not in quality.AMOUNT_RULES:
+        raise ValueError(f"unknown rule {rule!r}; known: {', '.join(quality.AMOUNT_RULES)}")
     star = _claims(spark, folder)
-    return quality.violation_rows(star.fact, star.doctors, star.procedures)
+    return quality.violation_rows(star.fact, star.doctors, star.procedures, rule)
 
 
 def cleaning_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -448,7 +451,7 @@ def quarantine_invalid_claims(spark: SparkSession, folder: str) -> DataFrame:
 
 def collection_rate_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Profile of cleaned rows' paid-to-billed ratio."""
-    return quality.collection_rate_profile(clean_claims(spark, folder))
+    return quality.collection_rate_profile(clean_claims(spark, folder), store_table)
 
 
 def sentinel_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -479,11 +482,11 @@ def claims_quality_notebook(spark: SparkSession, folder: str) -> DataFrame:
         "table_profile": profiling.table_profile(fact),
         "null_counts": profiling.null_counts(fact),
         "duplicate_rows": profiling.duplicate_rows(fact, measures),
-        "describe_numeric": profiling.describe_numeric(fact, MEASURE_COLUMNS),
+        "describe_numeric": profiling.describe_numeric(fact, MEASURE_COLUMNS, store_table),
         "rule_violation_counts": quality.rule_violation_counts(fact),
         "cleaning_reconciliation": quality.cleaning_reconciliation(fact),
         "rows_by_outcome": fact.groupBy(quality.outcome().alias("outcome")).count(),
-        "collection_rate_profile": quality.collection_rate_profile(clean),
+        "collection_rate_profile": quality.collection_rate_profile(clean, store_table),
         # Placeholder-billed rows are counted here; at scale there are too
         # many to bring to the driver, and sentinel_rows lists them.
         "sentinel_rows": quality.sentinel_rows(clean, doctors, procedures).agg(F.count(F.lit(1)).alias("rows")),
@@ -508,10 +511,10 @@ def payments_by_department(spark: SparkSession, folder: str) -> DataFrame:
     return reports.payments_by_department(star.fact, star.departments)
 
 
-def department_slice(spark: SparkSession, folder: str) -> DataFrame:
-    """Fact rows of the Diagnostics bucket."""
+def department_slice(spark: SparkSession, folder: str, departments: str = "Diagnostics") -> DataFrame:
+    """Fact rows of some department buckets, separated by commas."""
     star = _claims(spark, folder)
-    return reports.department_slice(star.fact, star.departments)
+    return reports.department_slice(star.fact, star.departments, [d.strip() for d in departments.split(",")])
 
 
 def worst_collection_rates(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,8 @@ single result row is unpivoted into one row per column."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,13 +72,15 @@ def duplicate_rows(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
     return counted.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("duplicates"))
 
 
-def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
+def describe_numeric(df: DataFrame, columns: list[str],
+                     store: Callable[..., DataFrame] = lambda df, name: df) -> DataFrame:
     """Count, mean, sample standard deviation, min, interpolated quartiles and
     max of each column, as doubles. Quartile q is interpolated at position
     q*(count-1) of the sorted values; NULLs are ignored.
 
     The quartiles are exact and found by distributed selection (see
-    operators.quantiles), so no task holds a whole column.
+    operators.quantiles), so no task holds a whole column. With a `store`, the
+    table is read twice: for the moments and for the counts of values.
     """
     d = {c: F.col(c).cast("double") for c in columns}
     prof = _per_column(df, columns, {
@@ -86,7 +90,7 @@ def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
         "min": [F.min(d[c]) for c in columns],
         "max": [F.max(d[c]) for c in columns],
     })
-    quartiles = exact_quantiles(df, columns, QUARTILES).drop("n")
+    quartiles = exact_quantiles(df, columns, QUARTILES, store=store).drop("n")
     return prof.join(quartiles, "column_name", "left").select(
         "column_name",
         F.col("count").cast("long").alias("count"),

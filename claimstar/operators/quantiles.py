@@ -4,13 +4,14 @@ Quantile q of n sorted values is interpolated at position q*(n-1), between
 the values of rank floor and ceil of it. The values are found by a
 distributed selection:
 
-1. count each distinct value per column (map-side partial counts);
+1. count each distinct value per column (map-side partial counts) and store the
+   counts, so that the table itself is read once;
 2. cut each column's value range into `ranges` pieces at approximate
    quantiles (a bounded list of cut points per column);
 3. total the counts per piece and accumulate them in value order, which
    locates the pieces holding the needed ranks;
-4. sort only those pieces (each about 1/`ranges` of the distinct values) and
-   read the values at the needed ranks.
+4. sort only those pieces and read the values at the needed ranks. The number of
+   pieces grows with the distinct values, so a piece stays small.
 
 Only per-piece totals and the few needed pieces are ever ordered, so no task
 holds a whole column.
@@ -29,10 +30,22 @@ def _long_values(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(F.inline(rows)).where(F.col("v").isNotNull())
 
 
-def exact_quantiles(df: DataFrame, columns: list[str], quantiles: list[float], ranges: int = 256) -> DataFrame:
+#: Fewest ranges of a column's values, and distinct values that one range holds at most, roughly.
+RANGES, RANGE_VALUES = 256, 500_000
+
+
+def exact_quantiles(df: DataFrame, columns: list[str], quantiles: list[float], ranges: int | None = None,
+                    store: Callable[..., DataFrame] = lambda df, name: df) -> DataFrame:
     """One row per column with a non-NULL value: column_name, n and one
-    double column q0, q1, ... per entry of `quantiles` (interpolated)."""
-    counts = _long_values(df, columns).groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("c"))
+    double column q0, q1, ... per entry of `quantiles` (interpolated).
+
+    ranges: pieces of each column's values (default: as many as its distinct values
+    need). store writes the counts of values; without it they are computed for each use.
+    """
+    counts = store(_long_values(df, columns).groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("c")), "value_counts")
+    if ranges is None:
+        most = counts.groupBy("column_name").count().agg(F.max("count")).first()[0] or 0
+        ranges = max(RANGES, most // RANGE_VALUES)
     # Cut points: approximate quantiles of the distinct values, a bounded list per column.
     probs = [i / ranges for i in range(1, ranges)]
     cuts = counts.groupBy("column_name").agg(F.percentile_approx("v", probs, 10 * ranges).alias("cuts"))

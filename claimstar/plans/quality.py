@@ -7,6 +7,7 @@ Each job is one or a few aggregation passes returning a small DataFrame.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -385,7 +386,8 @@ def quarantine_invalid_claims(fact: DataFrame, doctors: DataFrame, procedures: D
     )
 
 
-def collection_rate_profile(clean: DataFrame) -> DataFrame:
+def collection_rate_profile(clean: DataFrame,
+                            store: Callable[..., DataFrame] = lambda df, name: df) -> DataFrame:
     """Profile of cleaned rows' paid / billed: count, mean, sample std, min,
     exact interpolated quartiles, max, and rows with a rate above one."""
     rates = clean.select(row_rate().alias("rate"))
@@ -394,7 +396,7 @@ def collection_rate_profile(clean: DataFrame) -> DataFrame:
         F.avg("rate").alias("mean"), F.stddev_samp("rate").alias("std"), F.min("rate").alias("min"),
         F.max("rate").alias("max"), F.count_if(F.col("rate") > 1).cast("long").alias("above_one"),
     ).withColumn("column_name", F.lit("rate"))
-    quartiles = exact_quantiles(rates, ["rate"], QUARTILES).drop("n")
+    quartiles = exact_quantiles(rates, ["rate"], QUARTILES, store=store).drop("n")
     return stats.join(quartiles, "column_name", "left").select(
         "count", "mean", "std", "min", F.col("q0").alias("p25"), F.col("q1").alias("p50"),
         F.col("q2").alias("p75"), "max", "above_one")

@@ -112,3 +112,22 @@ def test_exact_quantiles_match_brute_force_with_heavy_repeats(spark):
     assert got["n"] == len(values)
     for i, q in enumerate(qs):
         assert abs(got[f"q{i}"] - brute(q)) < 1e-9
+
+
+def test_quartiles_read_the_table_once(spark):
+    from claimstar.operators.profiling import describe_numeric
+    from claimstar.session import store_table
+
+    stored = []
+
+    def store(df, name):
+        stored.append(str(df._jdf.queryExecution().optimizedPlan()))
+        return store_table(df, name)
+
+    df = spark.range(1001).select((F.col("id") * 3).alias("x"), F.lit(7.5).alias("y"))
+    result = describe_numeric(df, ["x", "y"], store)
+    plans = [*stored, str(result._jdf.queryExecution().optimizedPlan())]
+    # One scan for the counts of values, one for the moments.
+    assert [p.count("Range (0, 1001") for p in plans] == [1, 1]
+    got = {r["column_name"]: (r["p25"], r["p50"], r["p75"]) for r in result.collect()}
+    assert got == {"x": (750.0, 1500.0, 2250.0), "y": (7.5, 7.5, 7.5)}
