@@ -36,6 +36,12 @@ def repair_windows_1252(c: Column | str) -> Column:
     return F.translate(col(c), C1_SOURCE, C1_TARGET)
 
 
+def as_latin1(c: Column | str) -> Column:
+    """The text whose ISO-8859-1 bytes are the Windows-1252 bytes of `c`, for
+    writing with Spark; reverses `repair_windows_1252`."""
+    return F.translate(col(c), C1_TARGET, C1_SOURCE)
+
+
 def decode_windows_1252(raw: Column | str) -> Column:
     """Decode a string column holding undecoded Windows-1252 bytes.
 

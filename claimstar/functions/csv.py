@@ -27,6 +27,12 @@ def _stays_open(piece: Column, inside: Column) -> Column:
     return F.when(inside, ~_closes(piece)).otherwise(piece.startswith('"') & ~_closes(F.substr(piece, F.lit(2))))
 
 
+def open_after(line: Column | str, inside: bool) -> Column:
+    """Whether a quoted field is open after a line, given whether one was before it."""
+    read = F.aggregate(F.split(col(line), ","), F.lit(inside), lambda open_, piece: _stays_open(piece, open_))
+    return F.when(F.contains(col(line), F.lit('"')), read).otherwise(inside)
+
+
 def count_fields(line: Column | str) -> Column:
     """Number of fields of a line; '' has one, NULL gives NULL."""
     start = F.struct(F.lit(0).alias("fields"), F.lit(False).alias("inside"))

@@ -8,8 +8,9 @@ and the marker \\N as NULL. Lines with too few or too many fields are kept
 
 Windows-1252 files are decoded through ISO-8859-1, the only single-byte
 charset Spark's readers accept, and then repaired (see functions.charset).
-Reading stays splittable: a file is cut into line-aligned splits unless one of
-its quoted fields holds a line break, which a first pass over the lines detects.
+Reading stays splittable: a file is cut into line-aligned splits. Where a quoted
+field holds a line break, which a first pass over the lines detects, its lines are
+joined to records first (see sources.records).
 """
 
 from __future__ import annotations
@@ -21,7 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimstar.functions.charset import decode_windows_1252, repair_windows_1252
+from claimstar.functions.csv import open_after
 from claimstar.schemas import STAGING_HOSPITALS, STAGING_ICD10, STAGING_MEDICARE
+from claimstar.sources.records import read_records
 
 NULL_MARKER = "\\N"
 CORRUPT = "_malformed_line"
@@ -68,15 +71,11 @@ def staging_columns(raw: DataFrame, schema: T.StructType, windows_1252: bool) ->
 
 
 def files_with_quoted_line_breaks(spark: SparkSession, paths: str | list[str]) -> list[str]:
-    """The files in which some quoted field spans lines.
+    """The files in which a line ends inside a quoted field.
 
-    Inside a well-formed line quotes come in pairs (a doubled quote counts
-    two), so a line with an odd number of '"' starts or ends a field that
-    holds a line break.
+    A quote sign within an unquoted field is plain text and opens none.
     """
-    line = F.col("value")
-    quotes = F.length(line) - F.length(F.translate(line, '"', ""))
-    found = spark.read.text(paths).where(quotes % 2 == 1).select("_metadata.file_path").distinct()
+    found = spark.read.text(paths).where(open_after("value", False)).select("_metadata.file_path").distinct()
     return [r[0] for r in found.collect()]
 
 
@@ -91,17 +90,23 @@ def read_text_csv(
 
     Fields may be double-quoted, with inner quotes doubled. Line ends may be
     LF or CRLF. multiline: whether quoted fields may hold line breaks; None
-    checks each file first and parses whole only those where some field does;
-    the others are split into line-aligned pieces.
+    checks each file first. All files are read in pieces, those with such fields
+    with another shuffle of their lines.
     """
-    def parsed(multiline: bool) -> DataFrame:
-        return spark.read.schema(with_malformed_column(schema)).options(**csv_options(windows_1252, multiline)).csv(paths)
-
-    whole = files_with_quoted_line_breaks(spark, paths) if multiline is None else []
-    raw = parsed(bool(multiline))
-    if whole:
-        is_whole = F.col("_metadata.file_path").isin(whole)
-        raw = raw.where(~is_whole).unionByName(parsed(True).where(is_whole))
+    def joined(chosen: Column | None = None) -> DataFrame:
+        records = read_records(spark, paths, chosen, "ISO-8859-1" if windows_1252 else "UTF-8")
+        fields = ", ".join(f"`{f.name}` string" for f in with_malformed_column(schema))
+        options = {k: v for k, v in csv_options(windows_1252, True).items() if k not in {"header", "enforceSchema", "encoding"}}
+        return records.select(F.from_csv("record", fields, options).alias("row")).select("row.*")
+
+    if multiline:
+        raw = joined()
+    else:
+        raw = spark.read.schema(with_malformed_column(schema)).options(**csv_options(windows_1252, False)).csv(paths)
+        broken = files_with_quoted_line_breaks(spark, paths) if multiline is None else []
+        if broken:
+            is_broken = F.col("_metadata.file_path").isin(broken)
+            raw = raw.where(~is_broken).unionByName(joined(is_broken))
     names = [f.name for f in schema.fields]
     table = staging_columns(raw, schema, windows_1252)
     bad_text = F.col(CORRUPT)

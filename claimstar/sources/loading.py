@@ -31,7 +31,8 @@ def load_raw_sources(
     tables under `target` (replacing earlier contents) and count their rows.
 
     Malformed CSV lines (too few or too many fields) stay in staging, as a
-    bulk loader keeps them, and are also returned with their source.
+    bulk loader keeps them. They are also listed with their source, in
+    `malformed_lines.parquet` beside the staging tables.
     """
     lines = read_service_lines_csv(spark, service_lines_path, multiline)
     actions = read_enforcement_csv(spark, enforcement_path, multiline)
@@ -39,5 +40,8 @@ def load_raw_sources(
     written = write_staging(Staging(lines.table, actions.table, codes), target)
     malformed = lines.malformed.select(F.lit("medicare").alias("source"), "line").unionByName(
         actions.malformed.select(F.lit("hospitals").alias("source"), "line"))
+    path = f"{target}/malformed_lines.parquet"
+    malformed.write.mode("overwrite").parquet(path)
+    malformed = spark.read.schema(malformed.schema).parquet(path)
     counts = staging_row_counts(written.medicare, written.hospitals, written.icd10)
     return LoadResult(written, counts, malformed)

@@ -118,6 +118,40 @@ def test_files_without_quoted_line_breaks_are_read_split(spark, tmp_dir):
     assert sorted(tuple(r) for r in read.table.collect()) == [("1", "x\ny"), ("1", 'x, "y"'), ("2", "z")]
 
 
+def test_line_breaks_are_joined_across_pieces_of_a_file(spark, tmp_dir):
+    # Made-up rows: fields with several line breaks, blank lines and quote signs at line ends.
+    texts = ["plain", "one\ntwo", 'say "hi",\n"twice"\n', "\n\nlate", "a,\r\nb", '"', 'x\n"\ny', ""]
+    rows = [(str(i), texts[i % len(texts)], texts[i * 5 % 7]) for i in range(400)]
+    path = os.path.join(tmp_dir, "pieces.csv")
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write("a,b,c\n" + "".join(_csv_line(r) + "\n" for r in rows))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    try:
+        read = read_text_csv(spark, path, StructType.fromDDL("a string, b string, c string"))
+        assert sorted(tuple(r) for r in read.table.collect()) == sorted(rows)
+        assert read.malformed.count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_a_stray_quote_spoils_its_own_line_only(spark, tmp_dir):
+    from claimstar.sources.records import read_records
+
+    path = os.path.join(tmp_dir, "stray.csv")
+    lines = [f"{i},x" for i in range(200)]
+    # Deliberately corrupted for the test: a field that never closes.
+    lines[50] = '50,"x'
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write("a,b\n" + "\n".join(lines))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    try:
+        assert sorted(r[0] for r in read_records(spark, path).collect()) == sorted(lines)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_malformed_lines_can_be_counted(spark, tmp_dir):
     path = os.path.join(tmp_dir, "short.csv")
     with open(path, "w", encoding="utf-8", newline="") as fh:
