@@ -2,7 +2,8 @@
 
 It judges a marked part of a short text: characters and the mark are embedded, a
 layer of filters slides over them, and the filters' greatest and mean answers give
-one score. Trained by Adam on labelled windows.
+one score. Trained by Adam on labelled windows. Copies trained on different windows
+can be put together as their mean and go on from there.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ import numpy as np
 #: Characters: 32-126 stand for themselves, 1 for white space, 2 for all others, 0 for nothing.
 CODES = 127
 EMBEDDED, WIDTH, FILTERS = 16, 5, 32
+#: Windows of one training step.
+BATCH = 128
 
 
 class CharNetwork:
@@ -23,6 +26,21 @@ class CharNetwork:
                   "out": (2 * FILTERS,), "bias": (1,)}
         self.weights = {k: (pick.standard_normal(s) * (0.1 if len(s) > 1 else 0)).astype(np.float32) for k, s in shapes.items()}
         self.weights["out"] += (pick.standard_normal(2 * FILTERS) * 0.1).astype(np.float32)
+        self.mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
+        self.square = {k: np.zeros_like(v) for k, v in self.weights.items()}
+        self.step = 0.0
+
+    def packed(self) -> np.ndarray:
+        """Weights and the state of their training as one vector, of which means can be taken."""
+        return np.concatenate([v.ravel() for d in (self.weights, self.mean, self.square) for v in d.values()] + [[self.step]]).astype(float)
+
+    def unpack(self, vector: np.ndarray) -> CharNetwork:
+        at = 0
+        for d in (self.weights, self.mean, self.square):
+            for k, v in d.items():
+                d[k], at = vector[at : at + v.size].reshape(v.shape).astype(np.float32), at + v.size
+        self.step = float(vector[at])
+        return self
 
     def _forward(self, codes: np.ndarray, marks: np.ndarray):
         w = self.weights
@@ -38,10 +56,10 @@ class CharNetwork:
         parts = [self._forward(codes[i : i + 512], marks[i : i + 512])[3] for i in range(0, len(codes), 512)]
         return np.concatenate(parts) if parts else np.zeros(0, np.float32)
 
-    def _gradients(self, codes, marks, labels):
+    def _gradients(self, codes, marks, labels, counts=1):
         w = self.weights
         seen, answers, pooled, scores = self._forward(codes, marks)
-        off = ((1 / (1 + np.exp(-scores))) - labels).astype(np.float32) / len(labels)
+        off = ((1 / (1 + np.exp(-scores))) - labels).astype(np.float32) * counts / len(labels)
         back = off[:, None] * w["out"]
         places = answers.shape[1]
         down = np.repeat(back[:, None, FILTERS:] / places, places, axis=1)
@@ -55,17 +73,15 @@ class CharNetwork:
         return {"embed": embed, "filters": np.tensordot(seen, down, axes=([0, 1], [0, 1])), "shift": down.sum((0, 1)),
                 "out": off @ pooled, "bias": off.sum(keepdims=True)}
 
-    def train(self, codes: np.ndarray, marks: np.ndarray, labels: np.ndarray, epochs: int = 8, batch: int = 128, rate: float = 0.004):
-        pick = np.random.default_rng(1)
-        mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        square = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        step = 0
-        for _ in range(epochs):
-            order = pick.permutation(len(codes))
-            for at in range(0, len(order), batch):
-                chosen, step = order[at : at + batch], step + 1
-                for k, g in self._gradients(codes[chosen], marks[chosen], labels[chosen]).items():
-                    mean[k] += 0.1 * (g - mean[k])
-                    square[k] += 0.01 * (g * g - square[k])
-                    self.weights[k] -= (rate * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
+    def train(self, codes: np.ndarray, marks: np.ndarray, labels: np.ndarray, counts: np.ndarray,
+              seed: tuple[int, ...], rate: float = 0.004) -> CharNetwork:
+        """Read all windows once, in an order drawn by the seed. counts: how much each one counts."""
+        order = np.random.default_rng(seed).permutation(len(codes))
+        for at in range(0, len(order), BATCH):
+            chosen, self.step = order[at : at + BATCH], self.step + 1
+            for k, g in self._gradients(codes[chosen], marks[chosen], labels[chosen], counts[chosen]).items():
+                self.mean[k] += 0.1 * (g - self.mean[k])
+                self.square[k] += 0.01 * (g * g - self.square[k])
+                self.weights[k] -= (rate * (self.mean[k] / (1 - 0.9**self.step))
+                                    / (np.sqrt(self.square[k] / (1 - 0.99**self.step)) + 1e-8)).astype(np.float32)
         return self

@@ -7,6 +7,9 @@ import random
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
+from claimstar.llm import secrets
 from claimstar.llm.char_network import CharNetwork
 from claimstar.llm.secrets import find_secrets, pattern_spans
 
@@ -65,3 +68,20 @@ def test_network_adds_secrets_that_patterns_miss(make_docs, prose):
     assert [found[i][0][4:6] for i in (900, 901)] == [(empty, "")] * 2
     assert sorted(r["spans"] for r in found[902]) == ["", "assign:100000:100016"]
     assert find_secrets(make_docs([])).collect() == []
+
+
+def test_every_different_candidate_is_learned_from(spark, monkeypatch):
+    # Made-up windows, more than one copy of the network reads. The last 50 secrets have a form of their own.
+    monkeypatch.setattr(secrets, "PART", 700)
+    windows = spark.range(1800).select(
+        F.encode(F.rpad(F.concat(F.lit(" " * secrets.BEFORE), F.when(F.col("id") % 2 == 0, F.concat(F.lit("mail."), F.col("id")))
+                                 .when(F.col("id") < 1700, F.sha2(F.col("id").cast("string"), 256))
+                                 .otherwise(F.upper(F.sha2(F.col("id").cast("string"), 256)))), secrets.WINDOW, " "), "UTF-8").alias("window"),
+        F.when(F.col("id") % 2 == 0, -1).when(F.col("id") < 1700, 0).otherwise(1).alias("kind"), (F.col("id") % 3).cast("int").alias("fold"))
+    counted, count = [], secrets._counted
+    monkeypatch.setattr(secrets, "_counted", lambda scored: counted.append(count(scored)) or counted[-1])
+    judge = secrets.train_judge(windows)
+    # Calibration counts every window that was kept out: 300 others and 300 secrets.
+    assert counted[-1][2].sum() == 600
+    shown = [bytes(r["window"]) for r in windows.where("kind = 1").collect()]
+    assert (judge.probabilities(shown) >= judge.threshold).mean() >= 0.9
