@@ -153,8 +153,12 @@ def dim_hospitals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_doctors(spark: SparkSession, folder: str) -> DataFrame:
-    """The provider dimension."""
-    return model(spark, folder).doctors
+    """The provider dimension: that of the model if it is built, else built alone."""
+    star = _MODELS.get((*_input_key(spark, folder), False))
+    if star:
+        return star.doctors
+    prepared = _model.store_prepared(staging(spark, folder).medicare, store_table)
+    return tables.conform(store_table(_model.number_doctors(_model.doctor_groups(prepared)), "dim_doctors"), "dim_doctors")
 
 
 def dim_procedures(spark: SparkSession, folder: str) -> DataFrame:

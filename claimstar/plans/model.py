@@ -192,6 +192,17 @@ def prepare_lines(lines: DataFrame, spread: int | None = None) -> DataFrame:
     )
 
 
+def store_prepared(lines: DataFrame, store: Callable[..., DataFrame]) -> DataFrame:
+    """Parse the staging lines and store them once.
+
+    A narrow scan (a single large row group) is spread over the session's cores
+    first, so parsing and every later step run in parallel; a scan with enough
+    splits is parsed where it is read.
+    """
+    spread = lines.sparkSession.sparkContext.defaultParallelism if scan_is_narrow(lines) else None
+    return store(prepare_lines(lines, spread), "prepared_lines")
+
+
 def line_keys(lines: DataFrame) -> DataFrame:
     """Staging lines with their lookup keys: NPI number, folded procedure code
     and folded trimmed specialty."""
@@ -410,11 +421,7 @@ def build_model(
     The hospital and diagnosis dimensions stay lazy; they do not feed the fact.
     """
     if store is not None:
-        # A narrow scan (a single large row group) is spread over the
-        # session's cores once, so parsing and every later step run in
-        # parallel; a scan with enough splits is parsed where it is read.
-        spread = lines.sparkSession.sparkContext.defaultParallelism if scan_is_narrow(lines) else None
-        prepared = store(prepare_lines(lines, spread), "prepared_lines")
+        prepared = store_prepared(lines, store)
         # The three dimensions are independent jobs over the stored lines;
         # submitting them together lets Spark fill idle cores.
         with ThreadPoolExecutor(max_workers=3) as pool:

@@ -23,3 +23,10 @@ def test_rebuild_and_changed_input(spark, sample_dir, tmp_dir):
     before = jobs.model(spark, source).fact.count()
     _copy(spark, sample_dir, source, lines=1000)
     assert 0 < jobs.model(spark, source).fact.count() < before
+
+
+def test_provider_dimension_alone_builds_no_claims(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(jobs, "_MODELS", {})
+    alone = jobs.dim_doctors(spark, sample_dir)
+    assert not jobs._MODELS
+    assert set(alone.collect()) == set(jobs.model(spark, sample_dir).doctors.collect())
