@@ -75,7 +75,7 @@ def model(spark: SparkSession, folder: str, reconciled: bool = False) -> StarSch
     key = (*_input_key(spark, folder), reconciled)
     if key not in _MODELS:
         lines = reconciling.reconcile_service_lines(s.medicare, store_table).lines if reconciled else s.medicare
-        star = build_model(lines, s.hospitals, s.icd10, store=store_table, **model_settings(spark))
+        star = build_model(lines, s.hospitals, s.icd10, store=store_table, scan=s.medicare, **model_settings(spark))
         # Store the fact once too, so questions scan it instead of repeating
         # the lookups. With repeated dimension keys it stays lazy: jobs that
         # need it fail by rule, and the audits can still report the keys.

@@ -192,14 +192,16 @@ def prepare_lines(lines: DataFrame, spread: int | None = None) -> DataFrame:
     )
 
 
-def store_prepared(lines: DataFrame, store: Callable[..., DataFrame]) -> DataFrame:
+def store_prepared(lines: DataFrame, store: Callable[..., DataFrame], scan: DataFrame | None = None) -> DataFrame:
     """Parse the staging lines and store them once.
 
+    scan: the table that `lines` come from, where they were joined since.
+
     A narrow scan (a single large row group) is spread over the session's cores
     first, so parsing and every later step run in parallel; a scan with enough
     splits is parsed where it is read.
     """
-    spread = lines.sparkSession.sparkContext.defaultParallelism if scan_is_narrow(lines) else None
+    spread = lines.sparkSession.sparkContext.defaultParallelism if scan_is_narrow(lines if scan is None else scan) else None
     return store(prepare_lines(lines, spread), "prepared_lines")
 
 
@@ -408,6 +410,7 @@ def build_model(
     store: Callable[[DataFrame], DataFrame] | None = None,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
     hot_share: float = 0.001,
+    scan: DataFrame | None = None,
 ) -> StarSchema:
     """Build the star schema from staging.
 
@@ -418,10 +421,11 @@ def build_model(
     everything lazy.
     hot_share: providers above this share of all lines are joined by broadcast
     when the provider lookup is too large to broadcast whole.
+    scan: the stored table that `lines` come from, where they were joined since.
     The hospital and diagnosis dimensions stay lazy; they do not feed the fact.
     """
     if store is not None:
-        prepared = store_prepared(lines, store)
+        prepared = store_prepared(lines, store, scan)
         # The three dimensions are independent jobs over the stored lines;
         # submitting them together lets Spark fill idle cores.
         with ThreadPoolExecutor(max_workers=3) as pool:
