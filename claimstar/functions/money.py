@@ -17,17 +17,21 @@ from pyspark.sql import functions as F
 from claimstar.functions.text import col
 from claimstar.schemas import MONEY
 
-# Text is a number when, once separators are removed and surrounding spaces
-# ignored, it holds only these characters and parses: that is an optionally
-# signed decimal number (digits with at most one point). Exponents, inner
-# spaces and other symbols are rejected; the parser rejects misplaced signs
-# and points. Deleting characters with translate is cheaper than a regex.
-NUMBER_CHARS = "0123456789.+-"
-WHOLE_CHARS = "0123456789+-"
+# Text is a number when it holds only number signs, spaces and separators and,
+# without the separators, parses: that is an optionally signed decimal number
+# (digits with at most one point). This rejects exponents and other symbols; the
+# parser ignores surrounding spaces and rejects inner ones and misplaced signs
+# and points. One search for a foreign character is much cheaper than translate.
 
 
-def _only(s: Column, chars: str) -> Column:
-    return F.translate(s, chars, "") == ""
+def _only(c: Column, chars: str) -> Column:
+    return ~c.rlike(f"[^0-9{chars} +-]")
+
+
+def _without(c: Column, separators: str) -> Column:
+    for sign in separators:
+        c = F.replace(c, F.lit(sign), F.lit(""))
+    return c
 
 
 def _strictly(raw: Column, parsed: Column, what: str) -> Column:
@@ -42,8 +46,7 @@ def parse_amount(c: Column | str, strict: bool = False) -> Column:
     NULL for text that is not a number and for amounts beyond decimal(12,2);
     with `strict`, such text (empty included) fails the job instead.
     """
-    s = F.trim(F.translate(col(c), "$,", ""))
-    parsed = F.when(_only(s, NUMBER_CHARS), s.try_cast(MONEY))
+    parsed = F.when(_only(col(c), "$,."), _without(col(c), "$,").try_cast(MONEY))
     return _strictly(col(c), parsed, "an amount") if strict else parsed
 
 
@@ -54,17 +57,17 @@ def parse_count(c: Column | str, strict: bool = False) -> Column:
     NULL for text that is not a number and for results outside the int range;
     with `strict`, such text (empty included) fails the job instead.
     """
-    s = F.trim(F.translate(col(c), ",", ""))
-    two_places = s.try_cast("decimal(38,2)")
-    parsed = F.when(_only(s, NUMBER_CHARS), F.round(two_places, 0).try_cast("int"))
+    s = _without(col(c), ",")
+    # Only text with a point needs rounding.
+    rounded = F.round(s.try_cast("decimal(38,2)"), 0).try_cast("int")
+    parsed = F.when(_only(col(c), ",."), F.when(F.contains(s, F.lit(".")), rounded).otherwise(s.try_cast("int")))
     return _strictly(col(c), parsed, "a count") if strict else parsed
 
 
 def parse_whole_number(c: Column | str) -> Column:
     """Identifier text such as an NPI to bigint; surrounding spaces ignored,
     NULL when the text is not a whole number."""
-    s = F.trim(col(c))
-    return F.when(_only(s, WHOLE_CHARS), s.try_cast("bigint"))
+    return F.when(_only(col(c), ""), col(c).try_cast("bigint"))
 
 
 def weighted(amount: Column | str, services: Column | str = "total_services") -> Column:

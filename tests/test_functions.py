@@ -131,3 +131,15 @@ def test_quartiles_read_the_table_once(spark):
     assert [p.count("Range (0, 1001") for p in plans] == [1, 1]
     got = {r["column_name"]: (r["p25"], r["p50"], r["p75"]) for r in result.collect()}
     assert got == {"x": (750.0, 1500.0, 2250.0), "y": (7.5, 7.5, 7.5)}
+
+
+def test_numbers_are_parsed_without_translate(spark):
+    # Made-up texts with signs, separators and spaces in odd places.
+    texts = [" $1,2 ", "$ 7.005", "1 2", "1e3", "+,5", "-$3", "\t4", "٣", "2147483647.5", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    found = df.select(parse_amount("t").cast("string"), parse_count("t"), parse_whole_number("t"))
+    assert [tuple(r) for r in found.collect()] == [
+        ("12.00", None, None), ("7.01", None, None), (None, None, None), (None, None, None), ("5.00", 5, None),
+        ("-3.00", None, None), (None, None, None), (None, None, None), ("2147483647.50", None, None), (None, None, None),
+        (None, None, None)]
+    assert "translate(" not in found._jdf.queryExecution().optimizedPlan().toString()
