@@ -10,7 +10,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimstar.functions.csv import count_fields, split_fields
@@ -33,6 +33,17 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     return with_field_count(lines).where("fields != expected").select("source", "fields", "raw_line")
 
 
+def _row_hashes(source: str, values: list[Column]) -> list[Column]:
+    """Two 64-bit hashes of a source's row, from its values in order and in reverse.
+
+    Together they tell rows apart: among a billion rows, the odds that any two different
+    ones agree in both are below one in 10^20. The hash passes over NULL, so the places
+    of the NULLs are hashed too.
+    """
+    nulls = F.concat(F.lit(source), *[F.when(v.isNull(), F.lit("-")).otherwise(F.lit("+")) for v in values])
+    return [F.xxhash64(nulls, *values).alias("_hash"), F.xxhash64(*reversed(values), nulls).alias("_other_hash")]
+
+
 @dataclass
 class Merged:
     """A re-delivery laid over staging: how often each distinct re-delivered row was
@@ -50,15 +61,20 @@ def merge_redelivered(lines: DataFrame, staging: dict[str, DataFrame],
     staging: each source's all-text table, its columns in the order of the files.
     Rows are equal if all values agree exactly, NULL with NULL. A row delivered n
     times and staged m times gains n - m copies, so a second run adds nothing.
+    Staging may be far larger than the re-delivery: only hashes of its rows are moved.
     """
     counted = with_field_count(lines)
-    delivered = counted.where("fields = expected").select(
-        "source", split_fields("raw_line").alias("fields"), F.lit(1).alias("delivered"), F.lit(0).alias("staged"))
-    held = [df.select(F.lit(source).alias("source"), F.array(*df.columns).alias("fields"),
-                      F.lit(0).alias("delivered"), F.lit(1).alias("staged")) for source, df in staging.items()]
-    sums = reduce(DataFrame.unionAll, held, delivered).groupBy("source", "fields").agg(
-        F.sum("delivered").alias("delivered"), F.sum("staged").alias("staged")).where("delivered > 0")
-    rows = store(sums.withColumn("added", F.greatest(F.col("delivered") - F.col("staged"), F.lit(0).cast("long"))), "redelivered")
+    delivered = counted.where("fields = expected").select("source", split_fields("raw_line").alias("fields")).groupBy(
+        "source", "fields").agg(F.count(F.lit(1)).alias("delivered"))
+    hashed = reduce(DataFrame.unionAll, [delivered.where(F.col("source") == source).select(
+        "*", *_row_hashes(source, [F.col("fields")[i] for i in range(n)])) for source, n in FIELDS.items()])
+    keys = ["_hash", "_other_hash"]
+    held = [df.select(*_row_hashes(source, [F.col(c) for c in df.columns])) for source, df in staging.items()]
+    staged = reduce(DataFrame.unionAll, held).groupBy(*keys).agg(F.count(F.lit(1)).alias("staged"))
+    # Rows of two numbers look small to the planner, but there is one for every row of staging: no broadcast.
+    both = hashed.join(staged.hint("merge"), keys, "left").select(
+        "source", "fields", "delivered", F.coalesce("staged", F.lit(0).cast("long")).alias("staged"))
+    rows = store(both.withColumn("added", F.greatest(F.col("delivered") - F.col("staged"), F.lit(0).cast("long"))), "redelivered")
 
     def enlarged(source: str, df: DataFrame) -> DataFrame:
         copies = rows.where((F.col("source") == source) & (F.col("added") > 0)).select(

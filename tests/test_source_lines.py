@@ -73,3 +73,14 @@ def test_redelivery_adds_only_what_staging_lacks(spark):
     enlarged = merged.staging["hospitals"]
     assert Counter(map(tuple, enlarged.collect())) == Counter({ROW: 3, OTHER: 2, ("C3", *OTHER[1:]): 1})
     assert merge_redelivered(lines, {"hospitals": enlarged}).rows.agg(F.sum("added")).first()[0] == 0
+
+
+def test_merging_moves_hashes_of_staging_not_its_text(spark):
+    # Made-up rows that differ only in where a value or a NULL stands.
+    lines = spark.createDataFrame([("hospitals", "a,\\N,,,,,"), ("hospitals", "\\N,a,,,,,"), ("hospitals", ",a,,,,,")],
+                                  "source string, raw_line string")
+    staged = spark.createDataFrame([("a", None, "", "", "", "", ""), ("", "", "a", "", "", "", "")], STAGING_HOSPITALS)
+    rows = merge_redelivered(lines, {"hospitals": staged}).rows
+    assert {tuple(r["fields"][:2]): r["staged"] for r in rows.collect()} == {("a", None): 1, (None, "a"): 0, ("", "a"): 0}
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "array(case_id" not in plan and "xxhash64" in plan
