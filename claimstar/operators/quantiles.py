@@ -30,6 +30,14 @@ def _long_values(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(F.inline(rows)).where(F.col("v").isNotNull())
 
 
+def _count_below(cuts: Column, value: Column, most: int) -> Column:
+    """How many of the sorted `cuts`, `most` of them at most, lie below `value`: a
+    binary search, as it runs for every distinct value."""
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(max(1, most.bit_length())))])
+    return F.aggregate(steps, F.lit(0), lambda found, step: F.when(
+        F.get(cuts, found + step - 1) < value, found + step).otherwise(found))
+
+
 #: Fewest ranges of a column's values, and distinct values that one range holds at most, roughly.
 RANGES, RANGE_VALUES = 256, 500_000
 
@@ -51,7 +59,7 @@ def exact_quantiles(df: DataFrame, columns: list[str], quantiles: list[float], r
     cuts = counts.groupBy("column_name").agg(F.percentile_approx("v", probs, 10 * ranges).alias("cuts"))
     # The piece of a value: how many cut points lie below it.
     pieced = counts.join(F.broadcast(cuts), "column_name").select(
-        "column_name", "v", "c", F.size(F.filter("cuts", lambda b: b < F.col("v"))).alias("piece"))
+        "column_name", "v", "c", _count_below(F.col("cuts"), F.col("v"), ranges - 1).alias("piece"))
     per_piece = pieced.groupBy("column_name", "piece").agg(F.sum("c").alias("piece_n"))
     in_order = Window.partitionBy("column_name").orderBy("piece")
     pieces = per_piece.select(
