@@ -135,8 +135,9 @@ def clean_counts(spark: SparkSession, folder: str) -> DataFrame:
 def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Dense keys 1..n for the procedure groups, independent of partitioning."""
     prepared = _model.prepare_lines(staging(spark, folder).medicare)
-    groups = _model.procedure_groups(prepared).select("hcpcs_code", "description")
-    return _number(groups, "procedure_id")
+    # Numbered with their mean payments: without these, Spark drops the first, hashed
+    # grouping and sorts all lines to find the largest spellings.
+    return _number(_model.procedure_groups(prepared), "procedure_id").select("hcpcs_code", "description", "procedure_id")
 
 
 # ---------------------------------------------------------------- dimensions and fact

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from claimstar import jobs
 from claimstar.operators.keys import assign_surrogate_keys
 from claimstar.plans.model import prepare_lines
 from claimstar.schemas import STAGING_MEDICARE
@@ -29,3 +30,9 @@ def test_claim_ids_come_from_one_scan(spark):
     lines = spark.createDataFrame([], STAGING_MEDICARE)
     plan = prepare_lines(lines).select("claim_id")._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan
+
+
+def test_lines_are_hashed_to_groups_before_any_sort(spark, sample_dir):
+    keyed = jobs.assign_surrogate_keys(spark, sample_dir)
+    assert _keys(keyed, "procedure_id") == list(range(1, keyed.count() + 1))
+    assert "_paid_n" in keyed._jdf.queryExecution().optimizedPlan().toString()
