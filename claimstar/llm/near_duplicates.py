@@ -278,23 +278,26 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.bit_xor(F.xxhash64("node", F.lit(3))).alias("one"), F.bit_xor(F.xxhash64("node", F.lit(4))).alias("two"),
     ).filter("members > 1").groupBy(*same).agg(F.min("band").alias("band")).drop("one", "two"), "buckets")
     shared = store_table(bands.join(buckets, "band"), "shared_bands")
+    # Only texts that share a bucket are ever compared. Taken out once, they spare each
+    # later step a shuffle of all texts.
+    compared = store_table(texts.join(shared.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"), "compared_texts")
     pairs = (shared.select("node", F.explode(F.array("low", "high")).alias("other")).filter("node <> other")
              .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
-    links = _confirm(_with_both(pairs, nodes, "signature").mapInArrow(_likely, "a long, b long"), docs)
+    links = _confirm(_with_both(pairs, nodes, "signature").mapInArrow(_likely, "a long, b long"), compared)
 
     found = components(links)
     discard_tables(links, buckets)
     rows = _open_buckets(shared, found)
     if not rows.isEmpty():
         turn = F.pmod(F.xxhash64("node", F.lit(2)), F.col("members"))
-        links = _bucket_links(rows, turn < PIVOTS, F.lit(PIVOTS), nodes, docs)
+        links = _bucket_links(rows, turn < PIVOTS, F.lit(PIVOTS), nodes, compared)
         found = _joined(found, links)
         discard_tables(rows)
         rows = _open_buckets(shared, found)
         links = _bucket_links(rows, F.col("component") != F.col("largest.component"),
-                              F.col("members") - F.col("largest.n"), nodes, docs)
+                              F.col("members") - F.col("largest.n"), nodes, compared)
         found = _joined(found, links)
-    discard_tables(rows, shared)
+    discard_tables(rows, shared, compared)
 
     classes = nodes.select("digest", "node").join(found, nodes["node"] == found["id"], "left").select(
         "digest", F.coalesce("component", "node").alias("component"))
